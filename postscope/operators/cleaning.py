@@ -93,11 +93,13 @@ def clean_posts(
     month: str = DEFAULT_MONTH,
     keep_source_file: bool = False,
     validate_files: bool = False,
+    extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Clean raw posts: repair times, flags and counts, drop unusable rows, derive the day.
 
     raw holds the 16 declared fields and source_file. Repeated rows and ids are kept. With
     validate_files=True the file names are checked first, which runs one small job.
+    extra_columns of raw pass through unchanged.
     """
     if validate_files:
         validate_source_files(raw)
@@ -111,5 +113,36 @@ def clean_posts(
         .transform(fill_counts)
         .transform(add_day)
     )
-    cols = CLEAN_COLUMNS + (["source_file"] if keep_source_file else [])
+    cols = CLEAN_COLUMNS + (["source_file"] if keep_source_file else []) + list(extra_columns)
     return df.select(*cols)
+
+
+# Reference SQL of cleaning for DuckDB over a `posts` view: the same rules, stated as one query.
+# Repaired rows get the seconds of day given by the first 8 hex digits of md5(source_file).
+CLEAN_POSTS_SQL = """
+SELECT tweet_id, created_at, user_id_str, text, hashtags, retweet_count, favorite_count,
+       in_reply_to_screen_name, source, retweeted, lang, place_name, screen_name,
+       CAST(substr(created_at, 1, 10) AS DATE) AS day
+FROM (
+  SELECT tweet_id,
+    CASE WHEN coalesce(regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false)
+              AND try_strptime(created_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+         THEN created_at
+         ELSE '2020-10-' || lpad(split_part(source_file, '_', 3), 2, '0') || ' '
+              || lpad(CAST((('0x' || substr(md5(source_file), 1, 8))::BIGINT % 86400) // 3600 AS VARCHAR), 2, '0') || ':'
+              || lpad(CAST(((('0x' || substr(md5(source_file), 1, 8))::BIGINT % 86400) % 3600) // 60 AS VARCHAR), 2, '0') || ':'
+              || lpad(CAST((('0x' || substr(md5(source_file), 1, 8))::BIGINT % 86400) % 60 AS VARCHAR), 2, '0')
+    END AS created_at,
+    user_id_str, text, hashtags,
+    coalesce(retweet_count, 0) AS retweet_count,
+    coalesce(favorite_count, 0) AS favorite_count,
+    in_reply_to_screen_name, source,
+    CASE WHEN contains(text, 'RT @') THEN true ELSE retweeted END AS retweeted,
+    lang, place_name, screen_name, source_file
+  FROM posts
+  WHERE coalesce(regexp_full_match(lang, '[a-z]{2}'), false) AND text IS NOT NULL AND place_name IS NOT NULL
+)
+"""
+
+# A WITH clause naming the clean posts `clean`, for reference queries that start from them.
+CLEAN_CTE = "WITH clean AS (" + CLEAN_POSTS_SQL + ")\n"

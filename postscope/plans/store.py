@@ -1,0 +1,59 @@
+"""Materialising tables and models once under the shared folder.
+
+A table is written to a staging path and renamed into place, so a reader never sees a partial
+table and a job that dies half-way leaves nothing a later run mistakes for a result.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def publish(spark: SparkSession, staging: str, target: str) -> None:
+    """Move a finished staging folder into place unless another run already did."""
+    fs, jstaging = _fs(spark, staging)
+    _, jtarget = _fs(spark, target)
+    parent = jtarget.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.exists(jtarget):
+        fs.rename(jstaging, jtarget)
+
+
+def stored_table(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], write: Callable[[DataFrame, str], None] | None = None
+) -> DataFrame:
+    """The Parquet table at path, building and writing it first when absent."""
+    if not exists(spark, path + "/_SUCCESS"):
+        staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+        df = build()
+        if write is None:
+            df.write.mode("overwrite").parquet(staging)
+        else:
+            write(df, staging)
+        publish(spark, staging, path)
+    return spark.read.parquet(path)
+
+
+def stored_model(spark: SparkSession, path: str, fit: Callable[[], object], load: Callable[[str], object]):
+    """The MLlib model saved at path, fitting and saving it first when absent."""
+    if not exists(spark, path + "/metadata"):
+        staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+        model = fit()
+        model.write().overwrite().save(staging)
+        publish(spark, staging, path)
+    return load(path)

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from postscope.schema import RAW_COLUMNS, RAW_FIELDS, RAW_SCHEMA
 
+# Marker the CSV parser gives an unquoted empty field. No export value equals it, so such a
+# field reads as null while a quoted empty field ("") reads as the empty string.
+NULL_MARKER = "\u0000"
+
 # CSV options of a daily export: a header line, '"' as quote and escape, fields spanning lines.
-# White space is never trimmed and 'NA' is never read as null.
+# White space is never trimmed, 'NA' is never read as null, and "" stays an empty string.
 EXPORT_CSV_OPTIONS = {
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
     "header": "true",
     "multiLine": "true",
     "quote": '"',
