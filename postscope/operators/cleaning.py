@@ -119,10 +119,10 @@ def clean_posts(
 
 # Reference SQL of cleaning for DuckDB over a `posts` view: the same rules, stated as one query.
 # Repaired rows get the seconds of day given by the first 8 hex digits of md5(source_file).
-CLEAN_POSTS_SQL = """
+CLEAN_WITH_FILE_SQL = """
 SELECT tweet_id, created_at, user_id_str, text, hashtags, retweet_count, favorite_count,
        in_reply_to_screen_name, source, retweeted, lang, place_name, screen_name,
-       CAST(substr(created_at, 1, 10) AS DATE) AS day
+       CAST(substr(created_at, 1, 10) AS DATE) AS day, source_file
 FROM (
   SELECT tweet_id,
     CASE WHEN coalesce(regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false)
@@ -144,5 +144,12 @@ FROM (
 )
 """
 
+CLEAN_POSTS_SQL = (
+    "SELECT tweet_id, created_at, user_id_str, text, hashtags, retweet_count, favorite_count,"
+    " in_reply_to_screen_name, source, retweeted, lang, place_name, screen_name, day FROM ("
+    + CLEAN_WITH_FILE_SQL
+    + ")"
+)
+
 # A WITH clause naming the clean posts `clean`, for reference queries that start from them.
 CLEAN_CTE = "WITH clean AS (" + CLEAN_POSTS_SQL + ")\n"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.functions.text import hashtag_pieces, hashtag_tags
+from postscope.operators.cleaning import CLEAN_CTE
 from postscope.operators.search import posts_between, posts_on_day
 
 
@@ -101,3 +102,43 @@ def overview(df: DataFrame) -> DataFrame:
         F.lit("total_unique_hashtags").alias("metric"), F.col("pieces").cast("bigint").alias("value")
     )
     return totals.unionByName(pieces)
+
+
+# Reference SQL for DuckDB (views posts, ...), one statement per query.
+
+COUNT_POSTS_SQL = CLEAN_CTE + "SELECT count(*)::BIGINT AS posts FROM clean"
+COUNT_USERS_SQL = CLEAN_CTE + (
+    "SELECT (count(DISTINCT user_id_str) + CASE WHEN count(*) FILTER (WHERE user_id_str IS NULL) > 0"
+    " THEN 1 ELSE 0 END)::BIGINT AS users FROM clean"
+)
+COUNT_HASHTAG_PIECES_SQL = CLEAN_CTE + (
+    "SELECT count(DISTINCT piece)::BIGINT AS pieces FROM"
+    " (SELECT unnest(string_split(hashtags, ' ')) AS piece FROM clean WHERE hashtags IS NOT NULL)"
+)
+COUNT_PLACES_SQL = CLEAN_CTE + "SELECT count(DISTINCT place_name)::BIGINT AS places FROM clean"
+COUNT_ON_DAY_SQL = CLEAN_CTE + (
+    "SELECT DATE '2020-10-15' AS day, count(*) FILTER (WHERE day = DATE '2020-10-15')::BIGINT AS posts FROM clean"
+)
+COUNT_BETWEEN_SQL = CLEAN_CTE + (
+    "SELECT DATE '2020-10-10' AS start_day, DATE '2020-10-20' AS end_day,"
+    " count(*) FILTER (WHERE day BETWEEN DATE '2020-10-10' AND DATE '2020-10-20')::BIGINT AS posts FROM clean"
+)
+DAILY_COUNTS_SQL = CLEAN_CTE + "SELECT day AS date, count(*)::BIGINT AS total_tweets FROM clean GROUP BY day"
+DAILY_CALENDAR_SQL = CLEAN_CTE + (
+    "SELECT CAST(d AS DATE) AS date, coalesce(n, 0)::BIGINT AS total_tweets"
+    " FROM range(DATE '2020-10-01', DATE '2020-11-01', INTERVAL 1 DAY) AS cal(d)"
+    " LEFT JOIN (SELECT day, count(*) AS n FROM clean GROUP BY day) c ON c.day = CAST(cal.d AS DATE)"
+)
+LANGUAGE_DAY_COUNTS_SQL = CLEAN_CTE + (
+    "SELECT day, lang, count(*)::BIGINT AS posts,"
+    " count(*) FILTER (WHERE retweeted = false)::BIGINT AS originals,"
+    " count(*) FILTER (WHERE retweeted = true)::BIGINT AS reposts FROM clean GROUP BY day, lang"
+)
+OVERVIEW_SQL = CLEAN_CTE + (
+    "SELECT 'total_tweets' AS metric, count(*)::BIGINT AS value FROM clean"
+    " UNION ALL SELECT 'total_unique_users', (count(DISTINCT user_id_str) + CASE WHEN count(*) FILTER"
+    " (WHERE user_id_str IS NULL) > 0 THEN 1 ELSE 0 END)::BIGINT FROM clean"
+    " UNION ALL SELECT 'total_unique_hashtags', count(DISTINCT piece)::BIGINT FROM"
+    " (SELECT unnest(string_split(hashtags, ' ')) AS piece FROM clean WHERE hashtags IS NOT NULL)"
+    " UNION ALL SELECT 'total_locations', count(DISTINCT place_name)::BIGINT FROM clean"
+)

@@ -64,3 +64,39 @@ def duplicate_posts_report(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("files"),
     )
     return per_id.filter(F.col("copies") >= 2)
+
+
+# Reference SQL for DuckDB over the raw `posts` view.
+_VALID_TIME_SQL = (
+    "(coalesce(regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false)"
+    " AND try_strptime(created_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
+)
+_FILE_DAY_SQL = (
+    "CASE WHEN regexp_full_match(split_part(source_file, '_', 3), '[0-9]{1,2}')"
+    " AND CAST(split_part(source_file, '_', 3) AS INT) BETWEEN 1 AND 31"
+    " THEN make_date(2020, 10, CAST(split_part(source_file, '_', 3) AS INT)) END"
+)
+CLEANING_AUDIT_SQL = (
+    "SELECT source_file, count(*)::BIGINT AS rows_read, count(*) FILTER (WHERE"
+    " coalesce(regexp_full_match(lang, '[a-z]{2}'), false) AND text IS NOT NULL AND place_name IS NOT NULL)::BIGINT"
+    " AS rows_kept FROM posts GROUP BY source_file"
+)
+INGEST_QUALITY_REPORT_SQL = (
+    "SELECT source_file, count(*)::BIGINT AS rows,"
+    f" count(*) FILTER (WHERE NOT {_VALID_TIME_SQL})::BIGINT AS bad_time,"
+    " count(*) FILTER (WHERE text IS NULL)::BIGINT AS no_text,"
+    " count(*) FILTER (WHERE NOT coalesce(regexp_full_match(lang, '[a-z]{2}'), false))::BIGINT AS bad_lang,"
+    " count(*) FILTER (WHERE place_name IS NULL)::BIGINT AS no_place,"
+    " count(*) FILTER (WHERE retweet_count IS NULL)::BIGINT AS null_reposts,"
+    " count(*) FILTER (WHERE favorite_count IS NULL)::BIGINT AS null_likes,"
+    " count(*) FILTER (WHERE coalesce(contains(text, 'RT @'), false) AND NOT coalesce(retweeted, false))::BIGINT"
+    " AS flag_fixed,"
+    f" count(*) FILTER (WHERE {_VALID_TIME_SQL} AND TRY_CAST(substr(created_at, 1, 10) AS DATE) <> {_FILE_DAY_SQL})::BIGINT"
+    " AS late FROM posts GROUP BY source_file"
+)
+DEDUP_POSTS_SQL = "SELECT DISTINCT * FROM posts"
+DUPLICATE_POSTS_REPORT_SQL = (
+    "SELECT tweet_id, count(*)::BIGINT AS copies, (SELECT count(*) FROM (SELECT DISTINCT * FROM posts q"
+    " WHERE q.tweet_id = p.tweet_id))::BIGINT AS versions, count(DISTINCT source_file)::BIGINT AS files"
+    " FROM posts p GROUP BY tweet_id HAVING count(*) >= 2"
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postscope.operators.cleaning import CLEAN_CTE
 from postscope.operators.ranking import grouped_top_k, per_group_top_k, top_k
 from postscope.operators.search import originals, reposts
 
@@ -84,3 +85,64 @@ def user_activity_summary(df: DataFrame) -> DataFrame:
         F.max("day").alias("last_day"),
         F.count_distinct("day").alias("active_days"),
     )
+
+
+# Reference SQL for DuckDB. A ranking orders by its measure descending, ties by key ascending.
+def _ranked_sql(inner: str, key: str, measure: str, k: int) -> str:
+    return CLEAN_CTE + (
+        f"SELECT CAST(row_number() OVER (ORDER BY {measure} DESC, {key}) AS INT) AS rank, {key}, {measure}"
+        f" FROM ({inner}) ORDER BY {measure} DESC, {key} LIMIT {k}"
+    )
+
+
+TOP_LANGUAGES_SQL = _ranked_sql("SELECT lang, count(*)::BIGINT AS posts FROM clean GROUP BY lang", "lang", "posts", 5)
+TOP_POSTERS_SQL = _ranked_sql(
+    "SELECT screen_name, count(*)::BIGINT AS posts FROM clean WHERE retweeted = false GROUP BY screen_name",
+    "screen_name", "posts", 10,
+)
+TOP_REPOSTERS_SQL = _ranked_sql(
+    "SELECT screen_name, count(*)::BIGINT AS posts FROM clean WHERE retweeted = true GROUP BY screen_name",
+    "screen_name", "posts", 10,
+)
+TOP_ACTIVE_USERS_SQL = _ranked_sql(
+    "SELECT screen_name, count(*)::BIGINT AS posts FROM clean GROUP BY screen_name", "screen_name", "posts", 10
+)
+TOP_USERS_BY_LIKES_SQL = _ranked_sql(
+    "SELECT screen_name, sum(favorite_count)::BIGINT AS likes FROM clean GROUP BY screen_name",
+    "screen_name", "likes", 10,
+)
+TOP_USERS_BY_REPOSTS_SQL = _ranked_sql(
+    "SELECT screen_name, sum(retweet_count)::BIGINT AS reposts FROM clean GROUP BY screen_name",
+    "screen_name", "reposts", 10,
+)
+TOP_PLACES_SQL = _ranked_sql(
+    "SELECT place_name, count(*)::BIGINT AS posts FROM clean GROUP BY place_name", "place_name", "posts", 10
+)
+
+
+def _top_posts_sql(measure: str) -> str:
+    return CLEAN_CTE + (
+        f"SELECT CAST(row_number() OVER (ORDER BY {measure} DESC, tweet_id) AS INT) AS rank, *"
+        f" FROM clean WHERE retweeted = false ORDER BY {measure} DESC, tweet_id LIMIT 10"
+    )
+
+
+TOP_POSTS_BY_LIKES_SQL = _top_posts_sql("favorite_count")
+TOP_POSTS_BY_REPOSTS_SQL = _top_posts_sql("retweet_count")
+TOP_POSTS_BY_ENGAGEMENT_SQL = _top_posts_sql("(favorite_count::BIGINT + retweet_count::BIGINT)")
+TOP_POSTS_PER_DAY_SQL = CLEAN_CTE + (
+    "SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY favorite_count DESC, tweet_id) AS INT) AS rank,"
+    " tweet_id, screen_name, favorite_count, text FROM clean WHERE retweeted = false"
+    " QUALIFY row_number() OVER (PARTITION BY day ORDER BY favorite_count DESC, tweet_id) <= 3"
+)
+USER_ACTIVITY_SUMMARY_SQL = CLEAN_CTE + (
+    "SELECT screen_name, count(*)::BIGINT AS posts, count(*) FILTER (WHERE retweeted = false)::BIGINT AS originals,"
+    " count(*) FILTER (WHERE retweeted = true)::BIGINT AS reposts, sum(favorite_count)::BIGINT AS likes,"
+    " sum(retweet_count)::BIGINT AS reposts_received, min(day) AS first_day, max(day) AS last_day,"
+    " count(DISTINCT day)::BIGINT AS active_days FROM clean GROUP BY screen_name"
+)
+REPORT_VIEW_SQL = CLEAN_CTE + (
+    "SELECT CAST(row_number() OVER (ORDER BY favorite_count DESC, tweet_id) AS INT) AS rank, text, screen_name,"
+    " favorite_count::DOUBLE AS measure FROM clean WHERE retweeted = false"
+    " ORDER BY favorite_count DESC, tweet_id LIMIT 10"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postscope.functions.timestamps import day_of
+from postscope.operators.cleaning import CLEAN_CTE
 
 
 def _day(df: DataFrame) -> Column:
@@ -110,3 +111,18 @@ def search_posts(
     if end is not None:
         cond = cond & (_day(df) <= _date(end))
     return df.filter(cond)
+
+
+# Reference SQL for DuckDB: the filters with their default parameters.
+
+POSTS_ON_DAY_SQL = CLEAN_CTE + "SELECT * FROM clean WHERE day = DATE '2020-10-15'"
+POSTS_BETWEEN_SQL = CLEAN_CTE + "SELECT * FROM clean WHERE day BETWEEN DATE '2020-10-10' AND DATE '2020-10-20'"
+POSTS_BY_USER_SQL = CLEAN_CTE + "SELECT * FROM clean WHERE screen_name = 'ballotwirebot'"
+POSTS_BY_KEYWORD_SQL = CLEAN_CTE + "SELECT * FROM clean WHERE contains(text, 'vote')"
+POSTS_BY_HASHTAG_SQL = CLEAN_CTE + "SELECT * FROM clean WHERE contains(lower(hashtags), 'vote')"
+POSTS_BY_KIND_SQL = CLEAN_CTE + "SELECT * FROM clean WHERE retweeted = false"
+POSTS_IN_LANGUAGE_SQL = CLEAN_CTE + "SELECT * FROM clean WHERE lang = 'en'"
+SEARCH_POSTS_SQL = CLEAN_CTE + (
+    "SELECT * FROM clean WHERE contains(text, 'vote') AND contains(lower(hashtags), 'vote')"
+    " AND day BETWEEN DATE '2020-10-05' AND DATE '2020-10-25'"
+)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postscope.functions.text import hashtag_tags, strip_mentions_and_links
+from postscope.operators.cleaning import CLEAN_CTE
 from postscope.operators.ranking import top_k
 from postscope.operators.search import originals
 
@@ -237,3 +238,13 @@ def hashtag_sentiment(scored: DataFrame) -> DataFrame:
     return tags.groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("mean_sentiment")
     )
+
+
+# Reference SQL for DuckDB: the normalised originals.
+
+PREPARE_SENTIMENT_TEXT_SQL = CLEAN_CTE + (
+    "SELECT tweet_id, created_at, user_id_str,"
+    " regexp_replace(regexp_replace(lower(regexp_replace(text, '@[A-Za-z0-9_]+', '', 'g')), 'http\\S+', '', 'g'),"
+    " 'www\\S+', '', 'g') AS text, hashtags, retweet_count, favorite_count, in_reply_to_screen_name, source,"
+    " retweeted, lang, place_name, screen_name, day FROM clean WHERE retweeted = false"
+)

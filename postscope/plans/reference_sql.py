@@ -2,16 +2,73 @@
 
 Each statement runs in DuckDB over views named after the tables (posts, landings, lexicon,
 modifiers, stopwords) and returns the same rows the query returns. The statements live beside
-the operators they describe.
+the operators they describe; streams and sinks share the SQL of the batch result they equal.
 """
 
 from __future__ import annotations
 
-from postscope.operators import cleaning
+from postscope.operators import cleaning as C
+from postscope.operators import hashtags as H
+from postscope.operators import metrics as M
+from postscope.operators import quality as Q
+from postscope.operators import rankings as R
+from postscope.operators import search as S
+from postscope.operators import sentiment as N
+from postscope.sources import landing as L
+from postscope.streaming import jobs as SJ
 
 
 def reference_sql() -> dict[str, str]:
-    out = {
-        "clean_posts": cleaning.CLEAN_POSTS_SQL,
+    return {
+        "ingest_raw_posts": "SELECT * FROM posts",
+        "clean_posts": C.CLEAN_POSTS_SQL,
+        "export_tables_csv": C.CLEAN_POSTS_SQL,
+        "stream_clean_posts": C.CLEAN_POSTS_SQL,
+        "cleaning_audit": Q.CLEANING_AUDIT_SQL,
+        "ingest_quality_report": Q.INGEST_QUALITY_REPORT_SQL,
+        "dedup_posts": Q.DEDUP_POSTS_SQL,
+        "duplicate_posts_report": Q.DUPLICATE_POSTS_REPORT_SQL,
+        "incremental_ingest": L.INCREMENTAL_INGEST_SQL,
+        "count_posts": M.COUNT_POSTS_SQL,
+        "count_users": M.COUNT_USERS_SQL,
+        "count_hashtag_pieces": M.COUNT_HASHTAG_PIECES_SQL,
+        "count_places": M.COUNT_PLACES_SQL,
+        "count_on_day": M.COUNT_ON_DAY_SQL,
+        "count_between": M.COUNT_BETWEEN_SQL,
+        "daily_counts": M.DAILY_COUNTS_SQL,
+        "stream_daily_counts": M.DAILY_COUNTS_SQL,
+        "daily_calendar": M.DAILY_CALENDAR_SQL,
+        "language_day_counts": M.LANGUAGE_DAY_COUNTS_SQL,
+        "overview": M.OVERVIEW_SQL,
+        "posts_on_day": S.POSTS_ON_DAY_SQL,
+        "posts_between": S.POSTS_BETWEEN_SQL,
+        "posts_by_user": S.POSTS_BY_USER_SQL,
+        "posts_by_keyword": S.POSTS_BY_KEYWORD_SQL,
+        "posts_by_hashtag": S.POSTS_BY_HASHTAG_SQL,
+        "posts_by_kind": S.POSTS_BY_KIND_SQL,
+        "posts_in_language": S.POSTS_IN_LANGUAGE_SQL,
+        "search_posts": S.SEARCH_POSTS_SQL,
+        "top_languages": R.TOP_LANGUAGES_SQL,
+        "top_posters": R.TOP_POSTERS_SQL,
+        "top_reposters": R.TOP_REPOSTERS_SQL,
+        "top_active_users": R.TOP_ACTIVE_USERS_SQL,
+        "top_users_by_likes": R.TOP_USERS_BY_LIKES_SQL,
+        "top_users_by_reposts": R.TOP_USERS_BY_REPOSTS_SQL,
+        "top_places": R.TOP_PLACES_SQL,
+        "top_posts_by_likes": R.TOP_POSTS_BY_LIKES_SQL,
+        "top_posts_by_reposts": R.TOP_POSTS_BY_REPOSTS_SQL,
+        "top_posts_by_engagement": R.TOP_POSTS_BY_ENGAGEMENT_SQL,
+        "top_posts_per_day": R.TOP_POSTS_PER_DAY_SQL,
+        "user_activity_summary": R.USER_ACTIVITY_SUMMARY_SQL,
+        "stream_user_activity": SJ.STREAM_USER_ACTIVITY_SQL,
+        "extract_hashtags": H.EXTRACT_HASHTAGS_SQL,
+        "extract_mentions": H.EXTRACT_MENTIONS_SQL,
+        "top_hashtags": H.TOP_HASHTAGS_SQL,
+        "top_mentions": H.TOP_MENTIONS_SQL,
+        "hashtag_daily_trend": H.HASHTAG_DAILY_TREND_SQL,
+        "hashtag_cooccurrence": H.HASHTAG_COOCCURRENCE_SQL,
+        "stream_hourly_hashtags": SJ.STREAM_HOURLY_HASHTAGS_SQL,
+        "stream_trending_hashtags": SJ.STREAM_TRENDING_HASHTAGS_SQL,
+        "prepare_sentiment_text": N.PREPARE_SENTIMENT_TEXT_SQL,
+        "report_view": R.REPORT_VIEW_SQL,
     }
-    return out

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.functions.timestamps import has_file_day
-from postscope.operators.cleaning import clean_posts
+from postscope.operators.cleaning import CLEAN_WITH_FILE_SQL, clean_posts
 from postscope.plans.store import exists
 from postscope.schema import CLEAN_COLUMNS, DEFAULT_MONTH
 
@@ -126,3 +126,14 @@ def current_clean_table(spark: SparkSession, target: str) -> DataFrame:
     latest = _latest_per_file(committed)
     current = data.join(F.broadcast(latest), ["source_file", "landing_id"], "left_semi")
     return current.select(*CLEAN_COLUMNS, "source_file", F.col("landing_id").cast("bigint"))
+
+
+# Reference SQL for DuckDB (views posts, landings): clean rows of every loadable file with the
+# landing id of its latest delivery.
+
+INCREMENTAL_INGEST_SQL = (
+    "WITH latest AS (SELECT file_name, arg_max(landing_id, (landed_at, landing_id)) AS landing_id FROM landings"
+    " WHERE ends_with(file_name, '.csv') AND regexp_full_match(split_part(file_name, '_', 3), '[0-9]{1,2}')"
+    " AND CAST(split_part(file_name, '_', 3) AS INT) BETWEEN 1 AND 31 GROUP BY file_name)"
+    " SELECT c.*, latest.landing_id FROM (" + CLEAN_WITH_FILE_SQL + ") c JOIN latest ON c.source_file = latest.file_name"
+)

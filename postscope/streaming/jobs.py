@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postscope.functions.text import hashtag_tags
 from postscope.functions.timestamps import utc_instant
 from postscope.operators import sentiment as N
-from postscope.operators.cleaning import clean_posts
+from postscope.operators.cleaning import CLEAN_CTE, clean_posts
+from postscope.operators.hashtags import TAGS_SQL
 from postscope.operators.search import originals
 from postscope.schema import DEFAULT_MONTH
 
@@ -174,3 +175,27 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 StartFn = Callable[..., StreamingQuery]
+
+
+# Reference SQL for DuckDB: the final result of each stream equals a batch query.
+
+STREAM_USER_ACTIVITY_SQL = CLEAN_CTE + (
+    "SELECT screen_name, count(*)::BIGINT AS posts, count(*) FILTER (WHERE retweeted = false)::BIGINT AS originals,"
+    " count(*) FILTER (WHERE retweeted = true)::BIGINT AS reposts, sum(favorite_count)::BIGINT AS likes"
+    " FROM clean GROUP BY screen_name"
+)
+_HOURLY_TAGS = (
+    "WITH raw AS (SELECT *, CASE WHEN coalesce(regexp_full_match(created_at,"
+    " '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false) THEN try_strptime(created_at,"
+    " '%Y-%m-%d %H:%M:%S') END AS posted_at FROM posts"
+    " WHERE coalesce(regexp_full_match(lang, '[a-z]{2}'), false) AND text IS NOT NULL AND place_name IS NOT NULL),"
+    f" hourly AS (SELECT date_trunc('hour', posted_at) AS window_start, hashtag, count(*)::BIGINT AS occurrences"
+    f" FROM (SELECT posted_at, unnest({TAGS_SQL}) AS hashtag FROM raw WHERE posted_at IS NOT NULL"
+    " AND hashtags IS NOT NULL) GROUP BY 1, 2)\n"
+)
+STREAM_HOURLY_HASHTAGS_SQL = _HOURLY_TAGS + "SELECT * FROM hourly"
+STREAM_TRENDING_HASHTAGS_SQL = _HOURLY_TAGS + (
+    "SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY occurrences DESC, hashtag)"
+    " AS INT) AS rank, hashtag, occurrences FROM hourly"
+    " QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY occurrences DESC, hashtag) <= 5"
+)
