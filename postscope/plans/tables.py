@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postscope.functions.timestamps import has_file_day
 from postscope.operators.cleaning import clean_posts, keep_condition, validate_source_files
 from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DEFAULT_MONTH
 from postscope.sources.posts import load_posts_table, load_table
@@ -63,12 +64,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -> dict:
     """Clean raw posts into target, partitioned by day; return rows read and rows kept.
 
-    Both counts are gathered while writing, so the input is scanned once.
+    Row counts and the number of rows from files without a day of the month are observed while
+    writing, so the input is scanned once. When any file lacks a day, the job fails after the
+    write and the caller publishes nothing. An input with fewer splits than cores (a single
+    large file) is spread round-robin first so cleaning runs on every core.
     """
-    validate_source_files(raw)
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        raw = raw.repartition(cores)
     read_obs = Observation("rows_read")
     kept_obs = Observation("rows_kept")
-    observed = raw.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
+    observed = raw.observe(
+        read_obs,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(~has_file_day(F.col("source_file")) | F.col("source_file").isNull()).alias("bad_file_rows"),
+    )
     clean = clean_posts(observed, month=month, keep_source_file=True).observe(
         kept_obs, F.count(F.lit(1)).alias("rows_kept")
     )
@@ -79,6 +90,8 @@ def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -
         .partitionBy("day")
         .parquet(target)
     )
+    if read_obs.get["bad_file_rows"]:
+        validate_source_files(raw)
     return {"rows_read": read_obs.get["rows_read"], "rows_kept": kept_obs.get["rows_kept"]}
 
 
