@@ -178,14 +178,23 @@ def score_sentiment(prepared: DataFrame, lexicon: DataFrame, modifiers: DataFram
     return joined.select(*cols, emphasised_score(F.col("s"), F.col("text")).alias("sentiment"))
 
 
+# Tie-breakers after tweet_id: copies of one post share its id, text and score, so later keys
+# make the choice at the cut repeatable.
+POST_TIE_KEYS = ["tweet_id", "favorite_count", "retweet_count", "created_at", "text", "screen_name", "hashtags", "source"]
+
+
+def _ties(df: DataFrame) -> list[str]:
+    return [c for c in POST_TIE_KEYS if c in df.columns]
+
+
 def most_positive(scored: DataFrame, cap: float = 0.9, k: int = 10) -> DataFrame:
     """The k highest scores at or below cap; the sign is not tested."""
-    return top_k(scored.filter(F.col("sentiment") <= cap), "sentiment", ["tweet_id"], k)
+    return top_k(scored.filter(F.col("sentiment") <= cap), "sentiment", _ties(scored), k)
 
 
 def most_negative(scored: DataFrame, floor: float = -0.9, k: int = 10) -> DataFrame:
     """The k lowest scores at or above floor."""
-    return top_k(scored.filter(F.col("sentiment") >= floor), "sentiment", ["tweet_id"], k, ascending=True)
+    return top_k(scored.filter(F.col("sentiment") >= floor), "sentiment", _ties(scored), k, ascending=True)
 
 
 def neutral_examples(scored: DataFrame, bound: float = 0.1, k: int = 10) -> DataFrame:
@@ -248,3 +257,75 @@ PREPARE_SENTIMENT_TEXT_SQL = CLEAN_CTE + (
     " 'www\\S+', '', 'g') AS text, hashtags, retweet_count, favorite_count, in_reply_to_screen_name, source,"
     " retweeted, lang, place_name, screen_name, day FROM clean WHERE retweeted = false"
 )
+
+
+def _adjust_sql(val: str, kind: str, scale: str) -> str:
+    step = f"CAST(0.293 * {scale} AS DECIMAL(24,9)) * sign(v)"
+    return (
+        f"CAST(CASE WHEN {kind} = 'booster' THEN ({val}) + {step} WHEN {kind} = 'dampener' THEN ({val}) - {step}"
+        f" WHEN {kind} = 'negator' THEN ({val}) * -0.74 ELSE ({val}) END AS DECIMAL(24,9))"
+    )
+
+
+_STRIP = r"'^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$'"
+
+# Reference SQL for DuckDB (views posts, lexicon, modifiers): the scoring rules as one query;
+# `scored` holds the normalised originals with their sentiment.
+SCORED_CTE = (
+    CLEAN_CTE[:-1]
+    + ", prep AS ("
+    + PREPARE_SENTIMENT_TEXT_SQL[len(CLEAN_CTE):]
+    + "), texts AS (SELECT DISTINCT text FROM prep),"
+    " tok AS (SELECT text, list_filter(list_transform(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+'),"
+    f" lambda w: CASE WHEN length(regexp_replace(w, {_STRIP}, '', 'g')) >= 2"
+    f" THEN regexp_replace(w, {_STRIP}, '', 'g') ELSE w END), lambda w: length(w) >= 2) AS tk FROM texts),"
+    " pos AS (SELECT text, tk, unnest(range(1, len(tk) + 1)) AS i FROM tok),"
+    " hits AS (SELECT p.text, p.i, l.valence AS v,"
+    " CASE WHEN p.i > 1 THEN p.tk[p.i - 1] END AS p1, CASE WHEN p.i > 2 THEN p.tk[p.i - 2] END AS p2,"
+    " CASE WHEN p.i > 3 THEN p.tk[p.i - 3] END AS p3 FROM pos p JOIN lexicon l ON l.token = p.tk[p.i]),"
+    " contrast AS (SELECT p.text, min(p.i) AS c FROM pos p JOIN modifiers m ON m.kind = 'contrast'"
+    " AND m.token = p.tk[p.i] GROUP BY p.text),"
+    " mods AS (SELECT token, kind FROM modifiers WHERE kind IN ('booster', 'dampener', 'negator')),"
+    " valued AS (SELECT h.text, h.i, h.v, m1.kind AS k1, m2.kind AS k2, m3.kind AS k3 FROM hits h"
+    " LEFT JOIN mods m1 ON m1.token = h.p1 LEFT JOIN mods m2 ON m2.token = h.p2 LEFT JOIN mods m3 ON m3.token = h.p3),"
+    f" a1 AS (SELECT *, {_adjust_sql('CAST(v AS DECIMAL(24,9))', 'k1', '1')} AS a FROM valued),"
+    f" a2 AS (SELECT text, i, v, k2, k3, {_adjust_sql('a', 'k2', '0.95')} AS a FROM a1),"
+    f" a3 AS (SELECT text, i, v, {_adjust_sql('a', 'k3', '0.9')} AS a FROM a2),"
+    " sums AS (SELECT x.text, sum(CAST(x.a * CASE WHEN c.c IS NULL THEN 1 WHEN x.i < c.c THEN 0.5"
+    " WHEN x.i > c.c THEN 1.5 ELSE 1 END AS DECIMAL(24,9))) AS s FROM a3 x LEFT JOIN contrast c ON c.text = x.text"
+    " GROUP BY x.text),"
+    " marked AS (SELECT p.*, coalesce(s.s, 0) AS s0, length(p.text) - length(replace(p.text, '!', '')) AS excl,"
+    " length(p.text) - length(replace(p.text, '?', '')) AS ques FROM prep p LEFT JOIN sums s ON s.text = p.text),"
+    " emphasised AS (SELECT *, CAST(CASE WHEN s0 <> 0 THEN s0 + sign(s0) * (least(excl, 4) * 0.292"
+    " + CASE WHEN ques > 3 THEN 0.96 WHEN ques >= 2 THEN ques * 0.18 ELSE 0 END) ELSE s0 END AS DOUBLE) AS t"
+    " FROM marked),"
+    " scored AS (SELECT tweet_id, created_at, user_id_str, text, hashtags, retweet_count, favorite_count,"
+    " in_reply_to_screen_name, source, retweeted, lang, place_name, screen_name, day,"
+    " round(t / sqrt(t * t + 15), 4) AS sentiment FROM emphasised)\n"
+)
+_TIES_SQL = ", ".join(POST_TIE_KEYS)
+SCORE_SENTIMENT_SQL = SCORED_CTE + "SELECT * FROM scored"
+MOST_POSITIVE_SQL = SCORED_CTE + (
+    f"SELECT CAST(row_number() OVER (ORDER BY sentiment DESC, {_TIES_SQL}) AS INT) AS rank, * FROM scored"
+    f" WHERE sentiment <= 0.9 ORDER BY sentiment DESC, {_TIES_SQL} LIMIT 10"
+)
+MOST_NEGATIVE_SQL = SCORED_CTE + (
+    f"SELECT CAST(row_number() OVER (ORDER BY sentiment, {_TIES_SQL}) AS INT) AS rank, * FROM scored"
+    f" WHERE sentiment >= -0.9 ORDER BY sentiment, {_TIES_SQL} LIMIT 10"
+)
+_CLASSES_SQL = (
+    "count(*) FILTER (WHERE sentiment < -0.3333)::BIGINT AS negative,"
+    " count(*) FILTER (WHERE sentiment >= -0.3333 AND sentiment <= 0.3333)::BIGINT AS neutral,"
+    " count(*) FILTER (WHERE sentiment > 0.3333)::BIGINT AS positive"
+)
+SENTIMENT_DISTRIBUTION_SQL = SCORED_CTE + (
+    "SELECT 'negative' AS sentiment_class, count(*) FILTER (WHERE sentiment < -0.3333)::BIGINT AS posts FROM scored"
+    " UNION ALL SELECT 'neutral', count(*) FILTER (WHERE sentiment >= -0.3333 AND sentiment <= 0.3333)::BIGINT FROM scored"
+    " UNION ALL SELECT 'positive', count(*) FILTER (WHERE sentiment > 0.3333)::BIGINT FROM scored"
+)
+DAILY_SENTIMENT_SQL = SCORED_CTE + (
+    f"SELECT day, count(*)::BIGINT AS posts, {_CLASSES_SQL}, avg(sentiment) AS mean_sentiment FROM scored GROUP BY day"
+)
+SENTIMENT_BY_LANGUAGE_SQL = SCORED_CTE + (
+    f"SELECT lang, count(*)::BIGINT AS posts, {_CLASSES_SQL}, avg(sentiment) AS mean_sentiment FROM scored GROUP BY lang"
+)

@@ -70,5 +70,11 @@ def reference_sql() -> dict[str, str]:
         "stream_hourly_hashtags": SJ.STREAM_HOURLY_HASHTAGS_SQL,
         "stream_trending_hashtags": SJ.STREAM_TRENDING_HASHTAGS_SQL,
         "prepare_sentiment_text": N.PREPARE_SENTIMENT_TEXT_SQL,
+        "score_sentiment": N.SCORE_SENTIMENT_SQL,
+        "most_positive": N.MOST_POSITIVE_SQL,
+        "most_negative": N.MOST_NEGATIVE_SQL,
+        "sentiment_distribution": N.SENTIMENT_DISTRIBUTION_SQL,
+        "daily_sentiment": N.DAILY_SENTIMENT_SQL,
+        "sentiment_by_language": N.SENTIMENT_BY_LANGUAGE_SQL,
         "report_view": R.REPORT_VIEW_SQL,
     }
