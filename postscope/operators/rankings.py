@@ -48,10 +48,15 @@ def top_places(df: DataFrame, k: int = 10) -> DataFrame:
     return grouped_top_k(df, "place_name", k)
 
 
+# Tie-breakers after tweet_id: copies of one post share its id, so later keys make the choice
+# at the cut repeatable.
+POST_TIE_KEYS = ["tweet_id", "favorite_count", "retweet_count", "created_at", "text", "screen_name", "hashtags", "source"]
+
+
 def _top_posts(df: DataFrame, measure, k: int) -> DataFrame:
     cols = df.columns
     scored = originals(df).withColumn("_measure", measure)
-    return top_k(scored, "_measure", ["tweet_id"], k).select("rank", *cols)
+    return top_k(scored, "_measure", [c for c in POST_TIE_KEYS if c in cols], k).select("rank", *cols)
 
 
 def top_posts_by_likes(df: DataFrame, k: int = 10) -> DataFrame:
@@ -121,9 +126,10 @@ TOP_PLACES_SQL = _ranked_sql(
 
 
 def _top_posts_sql(measure: str) -> str:
+    ties = ", ".join(POST_TIE_KEYS)
     return CLEAN_CTE + (
-        f"SELECT CAST(row_number() OVER (ORDER BY {measure} DESC, tweet_id) AS INT) AS rank, *"
-        f" FROM clean WHERE retweeted = false ORDER BY {measure} DESC, tweet_id LIMIT 10"
+        f"SELECT CAST(row_number() OVER (ORDER BY {measure} DESC, {ties}) AS INT) AS rank, *"
+        f" FROM clean WHERE retweeted = false ORDER BY {measure} DESC, {ties} LIMIT 10"
     )
 
 
@@ -141,8 +147,8 @@ USER_ACTIVITY_SUMMARY_SQL = CLEAN_CTE + (
     " sum(retweet_count)::BIGINT AS reposts_received, min(day) AS first_day, max(day) AS last_day,"
     " count(DISTINCT day)::BIGINT AS active_days FROM clean GROUP BY screen_name"
 )
-REPORT_VIEW_SQL = CLEAN_CTE + (
-    "SELECT CAST(row_number() OVER (ORDER BY favorite_count DESC, tweet_id) AS INT) AS rank, text, screen_name,"
-    " favorite_count::DOUBLE AS measure FROM clean WHERE retweeted = false"
-    " ORDER BY favorite_count DESC, tweet_id LIMIT 10"
+REPORT_VIEW_SQL = (
+    "SELECT rank, text, screen_name, favorite_count::DOUBLE AS measure FROM ("
+    + TOP_POSTS_BY_LIKES_SQL
+    + ")"
 )

@@ -329,3 +329,8 @@ DAILY_SENTIMENT_SQL = SCORED_CTE + (
 SENTIMENT_BY_LANGUAGE_SQL = SCORED_CTE + (
     f"SELECT lang, count(*)::BIGINT AS posts, {_CLASSES_SQL}, avg(sentiment) AS mean_sentiment FROM scored GROUP BY lang"
 )
+HASHTAG_SENTIMENT_SQL = SCORED_CTE + (
+    "SELECT hashtag, count(*)::BIGINT AS posts, avg(sentiment) AS mean_sentiment FROM (SELECT sentiment,"
+    " unnest(list_transform(list_filter(string_split(hashtags, ' '), lambda p: p <> '' AND p <> 'NA'),"
+    " lambda p: '#' || translate(p, '\"[],', ''))) AS hashtag FROM scored WHERE hashtags IS NOT NULL) GROUP BY hashtag"
+)

@@ -18,6 +18,40 @@ from postscope.sources import landing as L
 from postscope.streaming import jobs as SJ
 
 
+def _metrics_sql() -> str:
+    overview = M.OVERVIEW_SQL[len(C.CLEAN_CTE):]
+    classes = N.SENTIMENT_DISTRIBUTION_SQL[len(N.SCORED_CTE):]
+    return (
+        N.SCORED_CTE
+        + overview
+        + " UNION ALL SELECT sentiment_class || '_comments_count', posts FROM ("
+        + classes
+        + ")"
+    )
+
+
+def _rankings_sql() -> str:
+    parts = [
+        ("top_languages", R.TOP_LANGUAGES_SQL, "lang", "posts"),
+        ("top_posters", R.TOP_POSTERS_SQL, "screen_name", "posts"),
+        ("top_reposters", R.TOP_REPOSTERS_SQL, "screen_name", "posts"),
+        ("top_active_users", R.TOP_ACTIVE_USERS_SQL, "screen_name", "posts"),
+        ("top_users_by_likes", R.TOP_USERS_BY_LIKES_SQL, "screen_name", "likes"),
+        ("top_users_by_reposts", R.TOP_USERS_BY_REPOSTS_SQL, "screen_name", "reposts"),
+        ("top_hashtags", H.TOP_HASHTAGS_SQL, "hashtag", "count"),
+        ("top_mentions", H.TOP_MENTIONS_SQL, "mention", "count"),
+    ]
+    body = " UNION ALL ".join(
+        f"SELECT '{name}' AS ranking, rank, {key} AS name, {measure}::BIGINT AS value FROM ({sql[len(C.CLEAN_CTE):]})"
+        for name, sql, key, measure in parts
+    )
+    return C.CLEAN_CTE + body
+
+
+WRITE_METRICS_SQL = _metrics_sql()
+WRITE_RANKINGS_SQL = _rankings_sql()
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "ingest_raw_posts": "SELECT * FROM posts",
@@ -76,5 +110,8 @@ def reference_sql() -> dict[str, str]:
         "sentiment_distribution": N.SENTIMENT_DISTRIBUTION_SQL,
         "daily_sentiment": N.DAILY_SENTIMENT_SQL,
         "sentiment_by_language": N.SENTIMENT_BY_LANGUAGE_SQL,
+        "hashtag_sentiment": N.HASHTAG_SENTIMENT_SQL,
+        "write_metrics": WRITE_METRICS_SQL,
+        "write_rankings": WRITE_RANKINGS_SQL,
         "report_view": R.REPORT_VIEW_SQL,
     }
