@@ -91,6 +91,11 @@ def language_day_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def place_daily_counts(df: DataFrame) -> DataFrame:
+    """Posts per (day, place_name); 'NA' is a place like any other."""
+    return df.groupBy("day", "place_name").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def overview(df: DataFrame) -> DataFrame:
     """The four headline totals as (metric, value) rows."""
     totals = df.agg(
@@ -142,3 +147,4 @@ OVERVIEW_SQL = CLEAN_CTE + (
     " (SELECT unnest(string_split(hashtags, ' ')) AS piece FROM clean WHERE hashtags IS NOT NULL)"
     " UNION ALL SELECT 'total_locations', count(DISTINCT place_name)::BIGINT FROM clean"
 )
+PLACE_DAILY_COUNTS_SQL = CLEAN_CTE + "SELECT day, place_name, count(*)::BIGINT AS posts FROM clean GROUP BY day, place_name"

@@ -53,6 +53,12 @@ def top_places(df: DataFrame, k: int = 10) -> DataFrame:
 POST_TIE_KEYS = ["tweet_id", "favorite_count", "retweet_count", "created_at", "text", "screen_name", "hashtags", "source"]
 
 
+def top_reply_targets(df: DataFrame, k: int = 10) -> DataFrame:
+    """The k handles most replied to; 'NA' (not a reply) and null do not count."""
+    replies = df.filter(F.col("in_reply_to_screen_name").isNotNull() & (F.col("in_reply_to_screen_name") != "NA"))
+    return grouped_top_k(replies.select(F.col("in_reply_to_screen_name").alias("handle")), "handle", k, "replies")
+
+
 def _top_posts(df: DataFrame, measure, k: int) -> DataFrame:
     cols = df.columns
     scored = originals(df).withColumn("_measure", measure)
@@ -141,6 +147,11 @@ TOP_POSTS_PER_DAY_SQL = CLEAN_CTE + (
     " tweet_id, screen_name, favorite_count, text FROM clean WHERE retweeted = false"
     " QUALIFY row_number() OVER (PARTITION BY day ORDER BY favorite_count DESC, tweet_id) <= 3"
 )
+TOP_REPLY_TARGETS_SQL = _ranked_sql(
+    "SELECT in_reply_to_screen_name AS handle, count(*)::BIGINT AS replies FROM clean"
+    " WHERE in_reply_to_screen_name IS NOT NULL AND in_reply_to_screen_name <> 'NA' GROUP BY 1",
+    "handle", "replies", 10,
+)
 USER_ACTIVITY_SUMMARY_SQL = CLEAN_CTE + (
     "SELECT screen_name, count(*)::BIGINT AS posts, count(*) FILTER (WHERE retweeted = false)::BIGINT AS originals,"
     " count(*) FILTER (WHERE retweeted = true)::BIGINT AS reposts, sum(favorite_count)::BIGINT AS likes,"

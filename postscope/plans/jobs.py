@@ -169,6 +169,14 @@ def top_posts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_posts_per_day(_clean(spark, tables_dir))
 
 
+def top_reply_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.top_reply_targets(_clean(spark, tables_dir))
+
+
+def place_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.place_daily_counts(_clean(spark, tables_dir))
+
+
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.user_activity_summary(_clean(spark, tables_dir))
 
@@ -258,7 +266,9 @@ def _study(spark: SparkSession, tables_dir: str):
 
 
 def topic_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _study(spark, tables_dir).corpus
+    from postscope.plans.topic_study import stored_corpus
+
+    return stored_corpus(spark, tables_dir)
 
 
 def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +278,9 @@ def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vectorize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscope.operators.topics import vectorize_terms as vt
 
-    return vt(_study(spark, tables_dir).corpus)
+    from postscope.plans.topic_study import stored_corpus
+
+    return vt(stored_corpus(spark, tables_dir))
 
 
 def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

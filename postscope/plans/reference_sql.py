@@ -94,6 +94,8 @@ def reference_sql() -> dict[str, str]:
         "top_posts_by_engagement": R.TOP_POSTS_BY_ENGAGEMENT_SQL,
         "top_posts_per_day": R.TOP_POSTS_PER_DAY_SQL,
         "user_activity_summary": R.USER_ACTIVITY_SUMMARY_SQL,
+        "top_reply_targets": R.TOP_REPLY_TARGETS_SQL,
+        "place_daily_counts": M.PLACE_DAILY_COUNTS_SQL,
         "stream_user_activity": SJ.STREAM_USER_ACTIVITY_SQL,
         "extract_hashtags": H.EXTRACT_HASHTAGS_SQL,
         "extract_mentions": H.EXTRACT_MENTIONS_SQL,

@@ -49,6 +49,22 @@ class TopicStudy:
         return TP.describe_topics(self.term_weights(), self.sample_vocab)
 
 
+def _study_base(spark: SparkSession, tables_dir: str) -> str:
+    stop_path = f"{tables_dir.rstrip('/')}/stopwords.parquet"
+    key = input_fingerprint(spark, posts_path(tables_dir), extra=input_fingerprint(spark, stop_path))
+    return job_dir(spark, "topics", key)
+
+
+def stored_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic corpus of tables_dir, written once per input."""
+    stop_words = TP.stop_word_list(word_table(spark, tables_dir, "stopwords"))
+    return stored_table(
+        spark,
+        f"{_study_base(spark, tables_dir)}/corpus",
+        lambda: TP.topic_corpus(stored_clean_posts(spark, tables_dir), stop_words),
+    )
+
+
 def topic_study(
     spark: SparkSession,
     tables_dir: str,
@@ -59,15 +75,9 @@ def topic_study(
     min_posts: int = TP.DEFAULT_MIN_POSTS,
     cap: int = TP.DEFAULT_VOCAB_CAP,
 ) -> TopicStudy:
-    stop_path = f"{tables_dir.rstrip('/')}/stopwords.parquet"
-    key = input_fingerprint(spark, posts_path(tables_dir), extra=input_fingerprint(spark, stop_path))
-    base = job_dir(spark, "topics", key)
+    base = _study_base(spark, tables_dir)
     params = f"n{n}-s{seed}"
-    stop_words = TP.stop_word_list(word_table(spark, tables_dir, "stopwords"))
-
-    corpus = stored_table(
-        spark, f"{base}/corpus", lambda: TP.topic_corpus(stored_clean_posts(spark, tables_dir), stop_words)
-    )
+    corpus = stored_corpus(spark, tables_dir)
 
     def draw() -> DataFrame:
         return TP.sample_posts(corpus, n, seed)
