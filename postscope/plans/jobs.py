@@ -359,17 +359,13 @@ def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def mention_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscope.operators import graph as G
-    from postscope.workspace import shared_dir
 
-    shared_dir(spark)
     return G.mention_influence_rank(_clean(spark, tables_dir))
 
 
 def mention_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscope.operators import graph as G
-    from postscope.workspace import shared_dir
 
-    shared_dir(spark)
     return G.mention_communities(_clean(spark, tables_dir))
 
 

@@ -2,7 +2,8 @@
 
 On a cluster, spark.checkpoint.dir names a folder every executor can reach. Jobs write their
 materialised tables below it and cut lineage with checkpoint(). When the session names none, a
-fresh local folder is made and set, which suits a single machine only.
+fresh local folder is made and set, but only for a local master: on a cluster a machine-local
+folder would not be shared, so the setting is required there.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="postscope-")
     sc.setCheckpointDir(local)
     return local
