@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postscope.functions.text import strip_mentions_and_links, topic_text, whitespace_tokens
+from postscope.operators.cleaning import CLEAN_CTE as _CLEAN_CTE
 from postscope.operators.ranking import per_group_top_k, top_k
 from postscope.operators.search import originals, posts_in_language
 
@@ -249,3 +250,26 @@ def topic_sentiment(inferred_scored: DataFrame) -> DataFrame:
 
 def load_model(path: str) -> LocalLDAModel:
     return LocalLDAModel.load(path)
+
+
+# Reference SQL for DuckDB (views posts, stopwords): the corpus and its vocabulary rule.
+
+TOPIC_CORPUS_SQL = _CLEAN_CTE[:-1] + (
+    ", sw AS (SELECT list(word) AS words FROM stopwords),"
+    " base AS (SELECT tweet_id, day, regexp_replace(regexp_replace(regexp_replace(lower(regexp_replace(text,"
+    " '@[A-Za-z0-9_]+', '', 'g')), 'http\\S+', '', 'g'), 'www\\S+', '', 'g'), '[^A-Za-z_ \\t\\n\\x0B\\f\\r]', '', 'g')"
+    " AS text FROM clean WHERE lang = 'en' AND retweeted = false),"
+    " toks AS (SELECT tweet_id, day, text, regexp_extract_all(text, '[^ \\t\\n\\x0B\\f\\r]+') AS tokens FROM base),"
+    " corpus AS (SELECT tweet_id, day, text, tokens, list_filter(tokens, lambda t: NOT list_contains(sw.words, t))"
+    " AS filtered_tokens FROM toks, sw)\n"
+    "SELECT * FROM corpus WHERE len(filtered_tokens) >= 5"
+)
+VECTORIZE_TERMS_SQL = TOPIC_CORPUS_SQL.replace(
+    "SELECT * FROM corpus WHERE len(filtered_tokens) >= 5",
+    ", kept AS (SELECT row_number() OVER () AS rid, filtered_tokens FROM corpus WHERE len(filtered_tokens) >= 5),"
+    " terms AS (SELECT rid, unnest(filtered_tokens) AS term FROM kept),"
+    " counts AS (SELECT term, count(*)::BIGINT AS term_count, count(DISTINCT rid)::BIGINT AS doc_count FROM terms"
+    " GROUP BY term HAVING count(DISTINCT rid) >= 10)\n"
+    "SELECT CAST(row_number() OVER (ORDER BY term_count DESC, term) - 1 AS INT) AS term_index, term, term_count,"
+    " doc_count FROM counts ORDER BY term_count DESC, term LIMIT 134892",
+)

@@ -14,6 +14,7 @@ from postscope.operators import quality as Q
 from postscope.operators import rankings as R
 from postscope.operators import search as S
 from postscope.operators import sentiment as N
+from postscope.operators import topics as TP
 from postscope.sources import landing as L
 from postscope.streaming import jobs as SJ
 
@@ -116,4 +117,6 @@ def reference_sql() -> dict[str, str]:
         "write_metrics": WRITE_METRICS_SQL,
         "write_rankings": WRITE_RANKINGS_SQL,
         "report_view": R.REPORT_VIEW_SQL,
+        "topic_corpus": TP.TOPIC_CORPUS_SQL,
+        "vectorize_terms": TP.VECTORIZE_TERMS_SQL,
     }
