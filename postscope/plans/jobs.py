@@ -543,3 +543,11 @@ def topic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscope.workspace import fresh_dir
 
     return tr(spark, tables_dir, fresh_dir(spark, "topic_report"))
+
+
+def full_rule_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Originals scored with every heuristic of the published method, case kept."""
+    from postscope.operators import full_sentiment as FS
+
+    prepared = FS.prepare_full_text(_clean(spark, tables_dir))
+    return FS.full_rule_sentiment(prepared, word_table(spark, tables_dir, "lexicon"), word_table(spark, tables_dir, "modifiers"))
