@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postscope.functions.timestamps import day_of, file_date, is_valid_timestamp
@@ -48,13 +48,25 @@ def dedup_posts(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).distinct()
 
 
+def row_hash(columns: list[str]) -> list[Column]:
+    """A 128-bit identity of a row: two 64-bit hashes over every value and its null flag.
+
+    The null flags keep (a, null) and (null, a) apart, which a hash skipping nulls would merge.
+    """
+    parts = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit("r1"), *parts).alias("h1"), F.xxhash64(F.lit("r2"), *parts).alias("h2")]
+
+
 def duplicate_posts_report(raw: DataFrame) -> DataFrame:
     """Post ids occurring in two or more rows, with copies, distinct versions and files.
 
     Three grouped steps, each combined map-side: distinct rows, then per (id, file), then per id.
-    A version differs in some column, and source_file is a column, so versions add up over files.
+    Rows are compared by a 128-bit hash of all columns, so a shuffle moves about 40 bytes per
+    row rather than whole posts. A version differs in some column, and source_file is a column,
+    so versions add up over files.
     """
-    versions = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    keyed = raw.select("tweet_id", "source_file", *row_hash(RAW_COLUMNS))
+    versions = keyed.groupBy("tweet_id", "source_file", "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
     per_file = versions.groupBy("tweet_id", "source_file").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
