@@ -17,6 +17,8 @@ re-delivered file replaces its earlier rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,10 +68,18 @@ def _arrival_order() -> list[Column]:
     return [F.col("landed_at").asc(), F.col("landing_id").asc()]
 
 
+def landed_file_reader(spark: SparkSession, folder: str) -> Callable[[list[str]], DataFrame]:
+    """Rows of named export files in a landing folder, read by path with the export reader."""
+    from postscope.sources.posts import read_post_files
+
+    base = folder.rstrip("/")
+    return lambda names: read_post_files(spark, [f"{base}/{n}" for n in names])
+
+
 def ingest_landings(
     spark: SparkSession,
     landings: DataFrame,
-    raw: DataFrame,
+    raw: DataFrame | Callable[[list[str]], DataFrame],
     target: str,
     max_deliveries_per_batch: int | None = None,
     max_batches: int | None = None,
@@ -77,9 +87,13 @@ def ingest_landings(
 ) -> int:
     """Load pending deliveries into target; return the number of batches committed by this call.
 
-    raw holds the rows of delivered files with their source_file. max_batches stops early,
-    as a stopped job would; a later call resumes after the last committed batch.
+    raw is either a table of raw rows carrying source_file, filtered to each batch's files with
+    a pushed-down IN filter, or a function reading the rows of named files (such as
+    landed_file_reader), so a batch reads only its own files. max_batches stops early, as a
+    stopped job would; a later call resumes after the last committed batch.
     """
+    if callable(raw) and (max_deliveries_per_batch is None or max_deliveries_per_batch > BROADCAST_FILES):
+        raise ValueError(f"reading files by name needs max_deliveries_per_batch of at most {BROADCAST_FILES}")
     done = 0
     while max_batches is None or done < max_batches:
         committed = committed_deliveries(spark, target)
@@ -98,11 +112,14 @@ def ingest_landings(
             break
         latest = _latest_per_file(batch)
         if max_deliveries_per_batch is not None and max_deliveries_per_batch <= BROADCAST_FILES:
-            # At most max_deliveries_per_batch files, so the file list is small to broadcast.
-            latest = F.broadcast(latest)
-        rows = clean_posts(
-            raw.join(latest, "source_file"), month=month, extra_columns=("source_file", "landing_id")
-        )
+            # At most max_deliveries_per_batch files: the names are a small list, read to pick
+            # the batch's files by a pushed-down filter, and the list is small to broadcast.
+            names = [r[0] for r in latest.select("source_file").collect()]
+            source = raw(names) if callable(raw) else raw.filter(F.col("source_file").isin(names))
+            picked = source.join(F.broadcast(latest), "source_file")
+        else:
+            picked = raw.join(latest, "source_file")
+        rows = clean_posts(picked, month=month, extra_columns=("source_file", "landing_id"))
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{target}/data/batch={next_batch}")
         batch.write.mode("overwrite").parquet(f"{target}/deliveries/batch={next_batch}")
         done += 1

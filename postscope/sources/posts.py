@@ -43,6 +43,12 @@ def read_posts(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFra
     return df.select(*RAW_FIELDS, F.col("_metadata.file_name").alias("source_file"))
 
 
+def read_post_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read the named export files by the declared schema, with each row's file name."""
+    df = spark.read.schema(RAW_SCHEMA).options(**EXPORT_CSV_OPTIONS).csv(paths)
+    return df.select(*RAW_FIELDS, F.col("_metadata.file_name").alias("source_file"))
+
+
 def union_posts(*frames: DataFrame) -> DataFrame:
     """Union of raw post frames by column name, duplicates kept."""
     out = frames[0]

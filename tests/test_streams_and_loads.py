@@ -154,3 +154,18 @@ def test_current_posts_merge(spark, scratch):
     first = merge_current_posts(spark, table, rows(old))
     got = {r.tweet_id: (r.favorite_count, r.captured_day) for r in first.collect()}
     assert got == {"1": (9, dt.date(2020, 10, 5)), "2": (1, dt.date(2020, 10, 3))}
+
+
+def test_landing_loads_read_only_their_files(spark, scratch):
+    from postscope.sources.landing import landed_file_reader
+
+    folder = os.path.join(scratch, "landing")
+    _stage(folder, list(FILES))
+    landings, raw = _landings(spark), _raw_table(spark)
+    by_path = os.path.join(scratch, "by_path")
+    ingest_landings(spark, landings, landed_file_reader(spark, folder), by_path, max_deliveries_per_batch=3)
+    by_table = os.path.join(scratch, "by_table")
+    ingest_landings(spark, landings, raw, by_table, max_deliveries_per_batch=3)
+    a, b = current_clean_table(spark, by_path), current_clean_table(spark, by_table)
+    assert a.count() == b.count() == 6
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
