@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,11 +62,11 @@ def _start_updates(agg: DataFrame, output: str, checkpoint: str, **trigger) -> S
 
 
 def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest batch that changed it."""
+    """Per key, the row of the latest batch that changed it; combined map-side with max_by."""
     updates = spark.read.parquet(f"{output}/{UPDATES}")
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    latest = updates.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-    return latest.drop("_n", "batch")
+    values = [c for c in updates.columns if c not in keys and c != "batch"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def daily_counts_aggregate(raw: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
