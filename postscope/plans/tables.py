@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DEFAULT_MONTH
 from postscope.sources.posts import load_posts_table, load_table
 from postscope.workspace import job_dir
 
+LOG = logging.getLogger("postscope.clean")
+
 STORED_CLEAN_SCHEMA = T.StructType(
     [f for f in CLEAN_SCHEMA.fields if f.name != "day"]
     + [T.StructField("source_file", T.StringType()), T.StructField("day", T.DateType())]
@@ -109,6 +112,10 @@ def stored_clean_posts(
     if not path_exists(spark, target + "/_SUCCESS"):
         staging = f"{target}.staging-{hashlib.sha1(str(id(spark)).encode()).hexdigest()[:8]}"
         audit = write_clean_table(load_posts_table(spark, source), staging, month)
+        LOG.info(
+            "cleaned %s: %d rows read, %d kept, %d removed",
+            source, audit["rows_read"], audit["rows_kept"], audit["rows_read"] - audit["rows_kept"],
+        )
         fs, jstaging = _hadoop_fs(spark, staging)
         out = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging + "/_AUDIT.json"), True)
         out.write(bytearray(json.dumps(audit).encode()))
