@@ -27,7 +27,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postscope.functions.text import strip_mentions_and_links
 from postscope.operators.search import originals
 from postscope.operators.sentiment import (
     BOOSTER_INCREMENT,

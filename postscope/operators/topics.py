@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postscope.functions.text import strip_mentions_and_links, topic_text, whitespace_tokens
+from postscope.functions.text import strip_mentions_and_links, whitespace_tokens
 from postscope.operators.cleaning import CLEAN_CTE as _CLEAN_CTE
 from postscope.operators.ranking import per_group_top_k, top_k
 from postscope.operators.search import originals, posts_in_language
@@ -67,10 +67,6 @@ def topic_corpus(clean: DataFrame, stop_words: list[str], min_tokens: int = MIN_
     return corpus_from_prepared(prepared, stop_words, min_tokens).select(*CORPUS_COLUMNS)
 
 
-def topic_text_column(text: Column) -> Column:
-    return topic_text(text)
-
-
 def sample_keys(corpus: DataFrame, seed: int) -> DataFrame:
     """The corpus with a unique uniform key per row occurrence: (_u, _id).
 

@@ -469,15 +469,9 @@ def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven headline numbers: the overview totals and the three sentiment class counts."""
-    from pyspark.sql import functions as F
+    from postscope.plans.study import sentiment_metrics
 
-    names = {"negative": "negative_comments_count", "neutral": "neutral_comments_count", "positive": "positive_comments_count"}
-    dist = N.sentiment_distribution(_scored(spark, tables_dir))
-    mapped = dist.select(
-        F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])[F.col("sentiment_class")].alias("metric"),
-        F.col("posts").alias("value"),
-    )
-    return M.overview(_clean(spark, tables_dir)).unionByName(mapped)
+    return M.overview(_clean(spark, tables_dir)).unionByName(sentiment_metrics(_scored(spark, tables_dir)))
 
 
 def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

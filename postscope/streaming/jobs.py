@@ -10,8 +10,6 @@ its own output. The current result is, per key, the row of the latest batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +19,6 @@ from postscope.functions.timestamps import utc_instant
 from postscope.operators import sentiment as N
 from postscope.operators.cleaning import CLEAN_CTE, clean_posts
 from postscope.operators.hashtags import TAGS_SQL
-from postscope.operators.search import originals
 from postscope.schema import DEFAULT_MONTH
 
 UPDATES = "updates"
@@ -174,8 +171,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise exc
 
 
-StartFn = Callable[..., StreamingQuery]
-
 
 # Reference SQL for DuckDB: the final result of each stream equals a batch query.
 

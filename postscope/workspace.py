@@ -8,7 +8,6 @@ folder would not be shared, so the setting is required there.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,12 +40,3 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder, for one run of a job."""
     return job_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def to_local(path: str) -> str | None:
-    """The local file-system path of a file: URI or plain path, else None."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from builders import raw_rows
 from csvfiles import write_export
-from postscope.operators import hashtags as H
 from postscope.operators import metrics as M
 from postscope.operators.cleaning import clean_posts
 from postscope.operators.current import merge_current_posts, with_capture_day
