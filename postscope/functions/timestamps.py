@@ -69,8 +69,8 @@ def repaired_created_at(created_at: Column, file_name: Column, month: str) -> Co
 
 
 def day_of(created_at: Column) -> Column:
-    """The date part of a repaired created_at."""
-    return F.to_date(F.substring(created_at, 1, 10), "yyyy-MM-dd")
+    """The date part of a repaired created_at; null, never an error, for text that is no date."""
+    return F.try_to_date(F.substring(created_at, 1, 10), "yyyy-MM-dd")
 
 
 def utc_instant(created_at: Column) -> Column:

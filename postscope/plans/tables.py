@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ def stored_clean_posts(
     key = input_fingerprint(spark, source, extra=month)
     target = job_dir(spark, "clean", key)
     if not path_exists(spark, target + "/_SUCCESS"):
-        staging = f"{target}.staging-{hashlib.sha1(str(id(spark)).encode()).hexdigest()[:8]}"
+        staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
         audit = write_clean_table(load_posts_table(spark, source), staging, month)
         LOG.info(
             "cleaned %s: %d rows read, %d kept, %d removed",
