@@ -35,6 +35,7 @@ from postscope.operators.sentiment import (
     _d,
     emphasised_score,
     sentiment_tokens,
+    small_table,
     text_key,
 )
 
@@ -92,11 +93,12 @@ def full_valence_sums(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame
         .agg(F.max("v").alias("v"), F.max("contrast").alias("contrast"))
     )
     kinds = modifiers.filter(F.col("kind").isin("booster", "dampener", "negator")).select("token", "kind")
-    hits = exploded.join(F.broadcast(words), F.lower(exploded.tok) == words.token, "inner").drop("token")
+    words, kinds = small_table(words), small_table(kinds)
+    hits = exploded.join(words, F.lower(exploded.tok) == words.token, "inner").drop("token")
     hits = hits.filter(~((F.lower("tok") == "kind") & (F.lower(F.coalesce("nxt", F.lit(""))) == "of")))
     for n in (1, 2, 3):
         kn = kinds.select(F.col("token").alias(f"t{n}"), F.col("kind").alias(f"kind{n}"))
-        hits = hits.join(F.broadcast(kn), F.lower(hits[f"p{n}"]) == kn[f"t{n}"], "left").drop(f"t{n}")
+        hits = hits.join(kn, F.lower(hits[f"p{n}"]) == kn[f"t{n}"], "left").drop(f"t{n}")
     sign = F.signum(F.col("v")).cast(_DEC)
     caps = _d(CAPS_INCREMENT) * sign
     value = F.col("v") + F.when(_is_caps(F.col("tok")) & F.col("mixed"), caps).otherwise(_d(Decimal(0)))

@@ -48,6 +48,15 @@ POSITIVE_ABOVE = 0.3333
 
 _DEC = "decimal(24,9)"
 
+# Word tables up to this many rows are broadcast to the token joins; larger ones are joined by
+# shuffle, as Spark chooses.
+MAX_BROADCAST_WORDS = 2_000_000
+
+
+def small_table(df: DataFrame, limit: int = MAX_BROADCAST_WORDS) -> DataFrame:
+    """df with a broadcast hint when it provably has at most limit rows, else unchanged."""
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
 
 def _d(x: Decimal) -> Column:
     return F.lit(x).cast(_DEC)
@@ -106,9 +115,11 @@ def _adjust(value: Column, sign: Column, kind: Column, scale: Decimal) -> Column
 def text_valence_sums(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Per text key (k1, k2), the weighted valence sum s before emphasis; texts without hits are absent.
 
-    texts holds k1, k2 and text. The word tables are small dictionaries and are broadcast.
+    texts holds k1, k2 and text. The word tables are dictionaries; when a bounded count shows
+    them small they are broadcast, so the token joins run without a shuffle.
     """
     words, kinds = _lookup_tables(lexicon, modifiers)
+    words, kinds = small_table(words), small_table(kinds)
     toks = F.col("toks")
     windows = F.transform(
         toks,
@@ -122,10 +133,10 @@ def text_valence_sums(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     )
     with_tokens = texts.select("k1", "k2", sentiment_tokens(F.col("text")).alias("toks"))
     exploded = with_tokens.select("k1", "k2", F.explode(windows).alias("w")).select("k1", "k2", "w.*")
-    hits = exploded.join(F.broadcast(words), exploded.tok == words.token, "inner").drop("token")
+    hits = exploded.join(words, exploded.tok == words.token, "inner").drop("token")
     for n in (1, 2, 3):
         kn = kinds.select(F.col("token").alias(f"t{n}"), F.col("kind").alias(f"kind{n}"))
-        hits = hits.join(F.broadcast(kn), hits[f"p{n}"] == kn[f"t{n}"], "left").drop(f"t{n}")
+        hits = hits.join(kn, hits[f"p{n}"] == kn[f"t{n}"], "left").drop(f"t{n}")
     sign = F.signum(F.col("v")).cast(_DEC)
     value = F.col("v")
     for n, scale in zip((1, 2, 3), DISTANCE_SCALES):
