@@ -1,13 +1,18 @@
 """A current-posts table: one row per post id, the most recently captured version.
 
-The table is kept as numbered versions under one folder. A merge reads the latest version,
-unions the new rows and keeps, per id, the row of the latest capture day, then the most likes,
-then the most reposts. The reduction is a max_by aggregate, combined map-side, so an id with
-many captures costs one row per partition before the shuffle.
+The table is partitioned by the post's day, and each day keeps numbered versions:
+table/day=D/v=N. A merge rewrites only the days it touches: the days of the new rows, plus
+the days that already hold one of their ids, found from the id and day columns alone. For
+each touched day it writes version N+1 of the rows chosen per id: latest capture day, then
+most likes, then most reposts. The choice is a max_by aggregate combined map-side, so an id
+with many captures costs one row per partition before the shuffle. Readers take the latest
+complete version of every day, and earlier versions stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,39 +36,75 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
-def _version_paths(spark: SparkSession, table_dir: str) -> list[int]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def day_versions(spark: SparkSession, table_dir: str) -> dict[str, int]:
+    """The latest complete version of every day partition: {'2020-10-01': 3, ...}."""
+    fs, root, jvm = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return {}
+    out: dict[str, int] = {}
+    for day_dir in fs.listStatus(root):
+        name = day_dir.getPath().getName()
+        if not name.startswith("day="):
+            continue
+        done = [
+            int(v.getPath().getName()[2:])
+            for v in fs.listStatus(day_dir.getPath())
+            if v.getPath().getName().startswith("v=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(v.getPath(), "_SUCCESS"))
+        ]
+        if done:
+            out[name[4:]] = max(done)
+    return out
+
+
+def _paths(table_dir: str, versions: dict[str, int], days=None) -> list[str]:
+    return [f"{table_dir}/day={d}/v={v}" for d, v in sorted(versions.items()) if days is None or d in days]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = _version_paths(spark, table_dir)
+    versions = day_versions(spark, table_dir)
     if not versions:
         return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}").select(*CURRENT_COLUMNS)
+    return spark.read.parquet(*_paths(table_dir, versions)).select(*CURRENT_COLUMNS)
 
 
 def merge_current_posts(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
-    """Merge update rows (current-table columns) into the table; return the new version.
+    """Merge update rows (current-table columns) into the table; return the current table.
 
     A newer capture replaces the stored row and an older one is ignored, so merging the same
-    rows again changes nothing. Each merge writes a new version; earlier ones stay readable.
+    rows again changes nothing.
     """
-    versions = _version_paths(spark, table_dir)
+    updates = updates.select(*CURRENT_COLUMNS)
+    versions = day_versions(spark, table_dir)
     current = read_current(spark, table_dir)
-    merged_input = updates.select(*CURRENT_COLUMNS)
+    touched = updates.select("day")
     if current is not None:
-        merged_input = current.unionByName(merged_input)
-    nxt = (versions[-1] + 1) if versions else 0
-    target = f"{table_dir}/v={nxt}"
-    latest_versions(merged_input).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*CURRENT_COLUMNS)
+        holding = current.select("tweet_id", "day").join(updates.select("tweet_id").distinct(), "tweet_id", "left_semi")
+        touched = touched.unionByName(holding.select("day"))
+    # Days are a short list: one entry per calendar day present.
+    days = sorted(str(r[0]) for r in touched.distinct().collect())
+    merged_input = updates
+    old_paths = _paths(table_dir, versions, set(days))
+    if old_paths:
+        merged_input = spark.read.parquet(*old_paths).select(*CURRENT_COLUMNS).unionByName(updates)
+    staging = f"{table_dir}/_merge-{uuid.uuid4().hex[:12]}"
+    latest_versions(merged_input).withColumn("_day", F.col("day")).write.partitionBy("_day").parquet(staging)
+    fs, _, jvm = _fs(spark, table_dir)
+    Path = jvm.org.apache.hadoop.fs.Path
+    written = {st.getPath().getName()[len("_day="):]: st.getPath() for st in fs.listStatus(Path(staging)) if st.getPath().getName().startswith("_day=")}
+    for d in days:
+        target = Path(f"{table_dir}/day={d}/v={versions.get(d, -1) + 1}")
+        fs.mkdirs(target.getParent())
+        if d in written:
+            fs.rename(written[d], target)
+        else:
+            # Every row of this day moved to another day: an empty version replaces it.
+            fs.mkdirs(target)
+        fs.create(Path(target, "_SUCCESS"), True).close()
+    return read_current(spark, table_dir)

@@ -168,3 +168,31 @@ def test_landing_loads_read_only_their_files(spark, scratch):
     a, b = current_clean_table(spark, by_path), current_clean_table(spark, by_table)
     assert a.count() == b.count() == 6
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_current_posts_rewrite_only_touched_days(spark, scratch):
+    from postscope.operators.current import day_versions
+
+    table = os.path.join(scratch, "current_days")
+
+    def rows(r):
+        return with_capture_day(clean_posts(raw_rows(spark, r), keep_source_file=True))
+
+    merge_current_posts(spark, table, rows([
+        {"tweet_id": "1", "created_at": "2020-10-01 10:00:00", "source_file": "posts_oct_1_a.csv"},
+        {"tweet_id": "2", "created_at": "2020-10-02 10:00:00", "source_file": "posts_oct_2_a.csv"},
+        {"tweet_id": "3", "created_at": None, "source_file": "posts_oct_3_a.csv"},
+    ]))
+    assert day_versions(spark, table) == {"2020-10-01": 0, "2020-10-02": 0, "2020-10-03": 0}
+    # A later capture of 2, and a capture of 3 whose repaired time now falls on day 5.
+    current = merge_current_posts(spark, table, rows([
+        {"tweet_id": "2", "created_at": "2020-10-02 10:00:00", "favorite_count": 4, "source_file": "posts_oct_4_a.csv"},
+        {"tweet_id": "3", "created_at": None, "favorite_count": 1, "source_file": "posts_oct_5_a.csv"},
+    ]))
+    assert day_versions(spark, table) == {"2020-10-01": 0, "2020-10-02": 1, "2020-10-03": 1, "2020-10-05": 0}
+    got = {r.tweet_id: (r.favorite_count, str(r.day), str(r.captured_day)) for r in current.collect()}
+    assert got == {
+        "1": (0, "2020-10-01", "2020-10-01"),
+        "2": (4, "2020-10-02", "2020-10-04"),
+        "3": (1, "2020-10-05", "2020-10-05"),
+    }
