@@ -22,6 +22,10 @@ from postscope.operators.hashtags import TAGS_SQL
 from postscope.schema import DEFAULT_MONTH
 
 UPDATES = "updates"
+SNAPSHOTS = "snapshots"
+# Batches between snapshots of a running result; readers combine the latest snapshot with the
+# batches after it, so reading stays bounded however long the stream runs.
+COMPACT_EVERY = 50
 
 
 def _clean_stream(raw: DataFrame, month: str = DEFAULT_MONTH, with_instant: bool = False) -> DataFrame:
@@ -43,11 +47,77 @@ def start_clean_posts(raw: DataFrame, output: str, checkpoint: str, month: str =
     return writer.trigger(**(trigger or {"availableNow": True})).start(output)
 
 
-def _start_updates(agg: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Run an update-mode aggregate, writing each batch's changed rows to output/updates/batch=N."""
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def latest_snapshot(spark: SparkSession, output: str, before: int | None = None) -> int | None:
+    """The batch up to which the newest complete snapshot reaches (below `before`), if any."""
+    fs, root, jvm = _fs(spark, f"{output}/{SNAPSHOTS}")
+    if not fs.exists(root):
+        return None
+    done = [
+        int(st.getPath().getName()[len("upto="):])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    done = [d for d in done if before is None or d < before]
+    return max(done) if done else None
+
+
+def _updates_since_snapshot(
+    spark: SparkSession, output: str, before: int | None = None
+) -> tuple[DataFrame, int | None]:
+    upto = latest_snapshot(spark, output, before)
+    updates = spark.read.parquet(f"{output}/{UPDATES}")
+    if before is not None:
+        updates = updates.filter(F.col("batch") <= before)
+    if upto is None:
+        return updates, None
+    later = updates.filter(F.col("batch") > upto)
+    snap = spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={upto}").withColumn("batch", F.lit(upto))
+    return later.unionByName(snap.select(*later.columns)), upto
+
+
+def current_rows(spark: SparkSession, output: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Per key, the row of the latest batch that changed it; combined map-side with max_by.
+
+    With upto, only batches up to it count and only snapshots older than it are used.
+    """
+    updates, _ = _updates_since_snapshot(spark, output, upto)
+    values = [c for c in updates.columns if c not in keys and c != "batch"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def summed_rows(spark: SparkSession, output: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Per key, the sum of every batch's partial values (up to batch upto when given)."""
+    updates, _ = _updates_since_snapshot(spark, output, upto)
+    values = [c for c in updates.columns if c not in keys and c != "batch"]
+    return updates.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def write_snapshot(spark: SparkSession, output: str, upto: int, rows: DataFrame) -> None:
+    """Store the result up to batch `upto`; a replay of that batch rewrites the same snapshot."""
+    rows.write.mode("overwrite").parquet(f"{output}/{SNAPSHOTS}/upto={upto}")
+
+
+def _start_updates(
+    agg: DataFrame, output: str, checkpoint: str, keys: list[str], compact_every: int = COMPACT_EVERY, **trigger
+) -> StreamingQuery:
+    """Run an update-mode aggregate, writing each batch's changed rows to output/updates/batch=N.
+
+    Every compact_every batches the current result is also stored as a snapshot.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/{UPDATES}/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            write_snapshot(spark, output, batch_id, current_rows(spark, output, keys, upto=batch_id))
 
     return (
         agg.writeStream.outputMode("update")
@@ -58,14 +128,6 @@ def _start_updates(agg: DataFrame, output: str, checkpoint: str, **trigger) -> S
     )
 
 
-def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest batch that changed it; combined map-side with max_by."""
-    updates = spark.read.parquet(f"{output}/{UPDATES}")
-    values = [c for c in updates.columns if c not in keys and c != "batch"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def daily_counts_aggregate(raw: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
     return _clean_stream(raw, month).groupBy(F.col("day").alias("date")).agg(
         F.count(F.lit(1)).alias("total_tweets")
@@ -96,16 +158,18 @@ def user_activity_aggregate(raw: DataFrame, month: str = DEFAULT_MONTH) -> DataF
     )
 
 
-def start_daily_counts(raw: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return _start_updates(daily_counts_aggregate(raw), output, checkpoint, **trigger)
+def start_daily_counts(raw: DataFrame, output: str, checkpoint: str, compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
+    return _start_updates(daily_counts_aggregate(raw), output, checkpoint, ["date"], compact_every, **trigger)
 
 
-def start_hourly_hashtags(raw: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return _start_updates(hourly_hashtags_aggregate(raw), output, checkpoint, **trigger)
+def start_hourly_hashtags(raw: DataFrame, output: str, checkpoint: str, compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
+    return _start_updates(
+        hourly_hashtags_aggregate(raw), output, checkpoint, ["window_start", "hashtag"], compact_every, **trigger
+    )
 
 
-def start_user_activity(raw: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return _start_updates(user_activity_aggregate(raw), output, checkpoint, **trigger)
+def start_user_activity(raw: DataFrame, output: str, checkpoint: str, compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
+    return _start_updates(user_activity_aggregate(raw), output, checkpoint, ["screen_name"], compact_every, **trigger)
 
 
 def daily_counts_result(spark: SparkSession, output: str) -> DataFrame:
@@ -130,7 +194,14 @@ def user_activity_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_sentiment_hourly(
-    raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame, output: str, checkpoint: str, month: str = DEFAULT_MONTH, **trigger
+    raw: DataFrame,
+    lexicon: DataFrame,
+    modifiers: DataFrame,
+    output: str,
+    checkpoint: str,
+    month: str = DEFAULT_MONTH,
+    compact_every: int = COMPACT_EVERY,
+    **trigger,
 ) -> StreamingQuery:
     """Hourly count and sentiment sum of scored originals with a valid original time.
 
@@ -146,6 +217,9 @@ def start_sentiment_hourly(
             F.sum(F.col("sentiment").cast("decimal(20,4)")).alias("sentiment_sum"),
         )
         partial.write.mode("overwrite").parquet(f"{output}/{UPDATES}/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            write_snapshot(spark, output, batch_id, summed_rows(spark, output, ["window_start"], upto=batch_id))
 
     return (
         clean.writeStream.option("checkpointLocation", checkpoint)
@@ -156,10 +230,11 @@ def start_sentiment_hourly(
 
 
 def sentiment_hourly_result(spark: SparkSession, output: str) -> DataFrame:
-    parts = spark.read.parquet(f"{output}/{UPDATES}")
-    return parts.groupBy("window_start").agg(
-        F.sum("posts").cast("bigint").alias("posts"),
-        (F.sum("sentiment_sum").cast("double") / F.sum("posts")).alias("mean_sentiment"),
+    sums = summed_rows(spark, output, ["window_start"])
+    return sums.select(
+        "window_start",
+        F.col("posts").cast("bigint").alias("posts"),
+        (F.col("sentiment_sum").cast("double") / F.col("posts")).alias("mean_sentiment"),
     )
 
 

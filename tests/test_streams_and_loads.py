@@ -196,3 +196,27 @@ def test_current_posts_rewrite_only_touched_days(spark, scratch):
         "2": (4, "2020-10-02", "2020-10-04"),
         "3": (1, "2020-10-05", "2020-10-05"),
     }
+
+
+def test_snapshots_keep_results(spark, scratch, data_root):
+    from postscope.operators import sentiment as N
+    from postscope.plans.tables import word_table
+
+    src = os.path.join(scratch, "src")
+    _stage(src, list(FILES))
+    SJ.run_to_end(SJ.start_daily_counts(post_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/d", f"{scratch}/d-ck", compact_every=1))
+    assert SJ.latest_snapshot(spark, f"{scratch}/d") == 2
+    clean = clean_posts(read_posts(spark, src))
+    daily = {r.date: r.total_tweets for r in SJ.daily_counts_result(spark, f"{scratch}/d").collect()}
+    assert daily == {r.date: r.total_tweets for r in M.daily_counts(clean).collect()}
+    lex, mods = word_table(spark, f"{data_root}/sf0.01", "lexicon"), word_table(spark, f"{data_root}/sf0.01", "modifiers")
+    stream = post_file_stream(spark, src, max_files_per_trigger=1)
+    SJ.run_to_end(SJ.start_sentiment_hourly(stream, lex, mods, f"{scratch}/s", f"{scratch}/s-ck", compact_every=1))
+    assert SJ.latest_snapshot(spark, f"{scratch}/s") == 2
+    total = SJ.sentiment_hourly_result(spark, f"{scratch}/s").agg(F.sum("posts")).first()[0]
+    # Writing a snapshot again, as a replayed batch would, reads only older snapshots.
+    SJ.write_snapshot(spark, f"{scratch}/d", 2, SJ.current_rows(spark, f"{scratch}/d", ["date"], upto=2))
+    again = {r.date: r.total_tweets for r in SJ.daily_counts_result(spark, f"{scratch}/d").collect()}
+    assert again == daily
+    scored = N.score_sentiment(N.prepare_sentiment_text(clean), lex, mods).filter(F.col("tweet_id") != "6")
+    assert total == scored.count()
