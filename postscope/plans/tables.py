@@ -134,5 +134,13 @@ def clean_audit(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH
     stored_clean_posts(spark, tables_dir, month)
     key = input_fingerprint(spark, posts_path(tables_dir), extra=month)
     path = job_dir(spark, "clean", key) + "/_AUDIT.json"
-    text = spark.read.text(path, wholetext=True).first()[0]
+    fs, jpath = _hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        text = reader.readLine()
+    finally:
+        stream.close()
     return json.loads(text)
