@@ -8,13 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postscope.operators import approx as A
+from postscope.operators import full_sentiment as FS
+from postscope.operators import graph as G
 from postscope.operators import hashtags as H
 from postscope.operators import metrics as M
 from postscope.operators import quality as Q
 from postscope.operators import rankings as R
 from postscope.operators import search as S
 from postscope.operators import sentiment as N
+from postscope.operators import topics as TP
+from postscope.operators.current import merge_current_posts, with_capture_day
+from postscope.operators.report import report_view as view_of_ranked
+from postscope.plans import study as ST
+from postscope.plans import topic_study as TS
 from postscope.plans.tables import raw_posts, stored_clean_posts, word_table
+from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from postscope.sources import landing as L
+from postscope.sources import sinks as SK
+from postscope.streaming import jobs as SJ
+from postscope.streaming.sources import post_file_stream
+from postscope.workspace import fresh_dir
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,9 +231,7 @@ def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored originals, stored once per input and shared by every sentiment query."""
-    from postscope.plans.study import stored_scores
-
-    return stored_scores(spark, tables_dir)
+    return ST.stored_scores(spark, tables_dir)
 
 
 def prepare_sentiment_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,15 +276,11 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, tables_dir: str):
-    from postscope.plans.topic_study import topic_study
-
-    return topic_study(spark, tables_dir)
+    return TS.topic_study(spark, tables_dir)
 
 
 def topic_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.plans.topic_study import stored_corpus
-
-    return stored_corpus(spark, tables_dir)
+    return TS.stored_corpus(spark, tables_dir)
 
 
 def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,11 +288,7 @@ def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vectorize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators.topics import vectorize_terms as vt
-
-    from postscope.plans.topic_study import stored_corpus
-
-    return vt(stored_corpus(spark, tables_dir))
+    return TP.vectorize_terms(TS.stored_corpus(spark, tables_dir))
 
 
 def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,75 +305,52 @@ def infer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import topics as TP
-
     study = _study(spark, tables_dir)
     return TP.top_topics(study.infer(study.sample), study.described())
 
 
 def top_topic_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import topics as TP
-
     study = _study(spark, tables_dir)
     return TP.top_topic_examples(study.infer(study.sample))
 
 
 def topic_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import topics as TP
-
     study = _study(spark, tables_dir)
     return TP.topic_daily_trend(study.infer(study.corpus))
 
 
 def topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import topics as TP
-    from postscope.plans.topic_study import scored_topic_rows
-
-    return TP.topic_sentiment(scored_topic_rows(_study(spark, tables_dir)))
+    return TP.topic_sentiment(TS.scored_topic_rows(_study(spark, tables_dir)))
 
 
 # Approximate and graph queries ---------------------------------------------------------------
 
 
 def approx_count_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import approx as A
-
     return A.approx_count_users(_clean(spark, tables_dir))
 
 
 def approx_count_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import approx as A
-
     return A.approx_count_hashtags(_clean(spark, tables_dir))
 
 
 def approx_daily_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import approx as A
-
     return A.approx_daily_distinct_users(_clean(spark, tables_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import approx as A
-
     return A.approx_top_hashtags(_clean(spark, tables_dir))
 
 
 def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import approx as A
-
     return A.approx_engagement_quantiles(_clean(spark, tables_dir))
 
 
 def mention_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import graph as G
-
     return G.mention_influence_rank(_clean(spark, tables_dir))
 
 
 def mention_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators import graph as G
-
     return G.mention_communities(_clean(spark, tables_dir))
 
 
@@ -381,20 +362,13 @@ def _run_stream(spark: SparkSession, tables_dir: str, name: str, start, result):
 
     Each call is a fresh run with its own checkpoint below the shared folder.
     """
-    from postscope.streaming.jobs import run_to_end
-    from postscope.streaming.sources import post_file_stream
-    from postscope.workspace import fresh_dir
-
     run = fresh_dir(spark, name)
     raw = post_file_stream(spark, tables_dir, fmt="parquet", glob="posts.parquet")
-    run_to_end(start(raw, f"{run}/table", f"{run}/checkpoint"))
+    SJ.run_to_end(start(raw, f"{run}/table", f"{run}/checkpoint"))
     return result(spark, f"{run}/table")
 
 
 def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.schema import CLEAN_COLUMNS
-    from postscope.streaming import jobs as SJ
-
     return _run_stream(
         spark, tables_dir, "stream_clean_posts", SJ.start_clean_posts,
         lambda s, p: s.read.parquet(p).select(*CLEAN_COLUMNS),
@@ -402,32 +376,22 @@ def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.streaming import jobs as SJ
-
     return _run_stream(spark, tables_dir, "stream_daily_counts", SJ.start_daily_counts, SJ.daily_counts_result)
 
 
 def stream_hourly_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.streaming import jobs as SJ
-
     return _run_stream(spark, tables_dir, "stream_hourly_hashtags", SJ.start_hourly_hashtags, SJ.hourly_hashtags_result)
 
 
 def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.streaming import jobs as SJ
-
     return _run_stream(spark, tables_dir, "stream_trending_hashtags", SJ.start_hourly_hashtags, SJ.trending_hashtags_result)
 
 
 def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.streaming import jobs as SJ
-
     return _run_stream(spark, tables_dir, "stream_user_activity", SJ.start_user_activity, SJ.user_activity_result)
 
 
 def stream_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.streaming import jobs as SJ
-
     lexicon = word_table(spark, tables_dir, "lexicon")
     modifiers = word_table(spark, tables_dir, "modifiers")
     return _run_stream(
@@ -442,63 +406,46 @@ def stream_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivery of the landing log, 100 deliveries per batch, into a fresh table."""
-    from postscope.sources.landing import current_clean_table, ingest_landings
-    from postscope.workspace import fresh_dir
-
     target = fresh_dir(spark, "incremental_ingest")
     landings = word_table(spark, tables_dir, "landings")
-    ingest_landings(spark, landings, raw_posts(spark, tables_dir), target, max_deliveries_per_batch=100)
-    return current_clean_table(spark, target)
+    L.ingest_landings(spark, landings, raw_posts(spark, tables_dir), target, max_deliveries_per_batch=100)
+    return L.current_clean_table(spark, target)
 
 
 def upsert_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all clean posts into a fresh current-posts table."""
-    from postscope.operators.current import merge_current_posts, with_capture_day
-    from postscope.workspace import fresh_dir
-
     updates = with_capture_day(stored_clean_posts(spark, tables_dir, with_source_file=True))
     return merge_current_posts(spark, fresh_dir(spark, "current_posts"), updates)
 
 
 def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean posts as CSV into a fresh folder and read them back."""
-    from postscope.schema import CLEAN_SCHEMA
-    from postscope.sources.sinks import read_table_csv, write_table_csv
-    from postscope.workspace import fresh_dir
-
     folder = fresh_dir(spark, "export_tables_csv")
-    write_table_csv(_clean(spark, tables_dir), folder)
-    return read_table_csv(spark, folder, CLEAN_SCHEMA)
+    SK.write_table_csv(_clean(spark, tables_dir), folder)
+    return SK.read_table_csv(spark, folder, CLEAN_SCHEMA)
 
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven headline numbers: the overview totals and the three sentiment class counts."""
-    from postscope.plans.study import sentiment_metrics
-
-    return M.overview(_clean(spark, tables_dir)).unionByName(sentiment_metrics(_scored(spark, tables_dir)))
+    return M.overview(_clean(spark, tables_dir)).unionByName(ST.sentiment_metrics(_scored(spark, tables_dir)))
 
 
 def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.sources.sinks import write_metrics as wm
-    from postscope.workspace import fresh_dir
-
-    return wm(spark, headline_metrics(spark, tables_dir), fresh_dir(spark, "write_metrics"))
+    return SK.write_metrics(spark, headline_metrics(spark, tables_dir), fresh_dir(spark, "write_metrics"))
 
 
 def study_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight rankings of the study as (ranking, rank, name, value) rows."""
-    from postscope.sources.sinks import ranking_rows
-
     clean = _clean(spark, tables_dir)
     parts = [
-        ranking_rows("top_languages", R.top_languages(clean), "lang", "posts"),
-        ranking_rows("top_posters", R.top_posters(clean), "screen_name", "posts"),
-        ranking_rows("top_reposters", R.top_reposters(clean), "screen_name", "posts"),
-        ranking_rows("top_active_users", R.top_active_users(clean), "screen_name", "posts"),
-        ranking_rows("top_users_by_likes", R.top_users_by_likes(clean), "screen_name", "likes"),
-        ranking_rows("top_users_by_reposts", R.top_users_by_reposts(clean), "screen_name", "reposts"),
-        ranking_rows("top_hashtags", H.top_hashtags(clean), "hashtag", "count"),
-        ranking_rows("top_mentions", H.top_mentions(clean), "mention", "count"),
+        SK.ranking_rows("top_languages", R.top_languages(clean), "lang", "posts"),
+        SK.ranking_rows("top_posters", R.top_posters(clean), "screen_name", "posts"),
+        SK.ranking_rows("top_reposters", R.top_reposters(clean), "screen_name", "posts"),
+        SK.ranking_rows("top_active_users", R.top_active_users(clean), "screen_name", "posts"),
+        SK.ranking_rows("top_users_by_likes", R.top_users_by_likes(clean), "screen_name", "likes"),
+        SK.ranking_rows("top_users_by_reposts", R.top_users_by_reposts(clean), "screen_name", "reposts"),
+        SK.ranking_rows("top_hashtags", H.top_hashtags(clean), "hashtag", "count"),
+        SK.ranking_rows("top_mentions", H.top_mentions(clean), "mention", "count"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -507,45 +454,29 @@ def study_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.sources.sinks import write_rankings as wr
-    from postscope.workspace import fresh_dir
-
-    return wr(spark, study_rankings(spark, tables_dir), fresh_dir(spark, "write_rankings"))
+    return SK.write_rankings(spark, study_rankings(spark, tables_dir), fresh_dir(spark, "write_rankings"))
 
 
 def report_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.operators.report import report_view as rv
-
-    return rv(R.top_posts_by_likes(_clean(spark, tables_dir)), "top_posts_by_likes")
+    return view_of_ranked(R.top_posts_by_likes(_clean(spark, tables_dir)), "top_posts_by_likes")
 
 
 # Reports -------------------------------------------------------------------------------------
 
 
 def study_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.plans.study import study_report as sr
-    from postscope.workspace import fresh_dir
-
-    return sr(spark, tables_dir, fresh_dir(spark, "study_report"))
+    return ST.study_report(spark, tables_dir, fresh_dir(spark, "study_report"))
 
 
 def sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.plans.study import sentiment_report as sr
-    from postscope.workspace import fresh_dir
-
-    return sr(spark, tables_dir, fresh_dir(spark, "sentiment_report"))
+    return ST.sentiment_report(spark, tables_dir, fresh_dir(spark, "sentiment_report"))
 
 
 def topic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscope.plans.study import topic_report as tr
-    from postscope.workspace import fresh_dir
-
-    return tr(spark, tables_dir, fresh_dir(spark, "topic_report"))
+    return ST.topic_report(spark, tables_dir, fresh_dir(spark, "topic_report"))
 
 
 def full_rule_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Originals scored with every heuristic of the published method, case kept."""
-    from postscope.operators import full_sentiment as FS
-
     prepared = FS.prepare_full_text(_clean(spark, tables_dir))
     return FS.full_rule_sentiment(prepared, word_table(spark, tables_dir, "lexicon"), word_table(spark, tables_dir, "modifiers"))
