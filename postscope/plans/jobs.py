@@ -222,6 +222,10 @@ def hashtag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hashtag_first_seen(_clean(spark, tables_dir))
 
 
+def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.hashtag_bursts(_clean(spark, tables_dir))
+
+
 def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hashtag_cooccurrence(_clean(spark, tables_dir))
 

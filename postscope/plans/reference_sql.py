@@ -105,6 +105,7 @@ def reference_sql() -> dict[str, str]:
         "hashtag_daily_trend": H.HASHTAG_DAILY_TREND_SQL,
         "hashtag_cooccurrence": H.HASHTAG_COOCCURRENCE_SQL,
         "hashtag_first_seen": H.HASHTAG_FIRST_SEEN_SQL,
+        "hashtag_bursts": H.HASHTAG_BURSTS_SQL,
         "stream_hourly_hashtags": SJ.STREAM_HOURLY_HASHTAGS_SQL,
         "stream_trending_hashtags": SJ.STREAM_TRENDING_HASHTAGS_SQL,
         "prepare_sentiment_text": N.PREPARE_SENTIMENT_TEXT_SQL,

@@ -138,3 +138,57 @@ def test_study_invariants(spark, data_root):
         assert r.retweeted is False
     audit = jobs.cleaning_audit(spark, tables).agg(F.sum("rows_read"), F.sum("rows_kept")).first()
     assert audit[1] == total and audit[0] >= audit[1]
+
+
+def _bursts_by_brute_force(rows, window_hours=24, factor=3.0, min_uses=3):
+    """Every (tag, hour) pair compared with every earlier hour of the same tag, in plain Python."""
+    uses = {}
+    for r in rows:
+        for tag in r["tags"]:
+            hour = dt.datetime.strptime(r["created_at"][:13], "%Y-%m-%d %H")
+            uses[(tag, hour)] = uses.get((tag, hour), 0) + 1
+    out = set()
+    for (tag, hour), n in uses.items():
+        trailing = sum(
+            m
+            for (t, h), m in uses.items()
+            if t == tag and dt.timedelta(hours=1) <= hour - h <= dt.timedelta(hours=window_hours)
+        )
+        burst = n >= min_uses and n * window_hours >= factor * trailing
+        out.add((tag, hour.strftime("%Y-%m-%d %H:00:00"), n, trailing, burst))
+    return out
+
+
+def test_hashtag_bursts_match_brute_force(spark):
+    # Made-up posts: one tag that is steady and then spikes, one that spikes on first use,
+    # hours exactly 24 and 25 hours apart, a midnight crossing, and rows without tags.
+    plan = [
+        ("2020-10-05 10:15:00", ["a"]),
+        ("2020-10-05 11:00:00", ["a"]),
+        ("2020-10-05 23:59:59", ["a", "b"]),
+        ("2020-10-06 00:00:00", ["a", "b"]),
+        ("2020-10-06 00:30:00", ["b"]),
+        ("2020-10-06 10:00:00", ["a"]),
+        ("2020-10-06 10:10:00", ["a"]),
+        ("2020-10-06 10:20:00", ["a"]),
+        ("2020-10-06 10:30:00", ["a"]),
+        ("2020-10-06 11:05:00", ["a", "a"]),
+        ("2020-10-07 12:00:00", ["c"]),
+        ("2020-10-07 12:01:00", ["c"]),
+        ("2020-10-07 12:02:00", ["c"]),
+        ("2020-10-07 12:03:00", []),
+    ]
+    rows = [
+        {"tweet_id": str(i), "created_at": ts, "hashtags": "[" + ", ".join(f'"{t}"' for t in tags) + "]" if tags else "NA"}
+        for i, (ts, tags) in enumerate(plan)
+    ]
+    rows.append({"tweet_id": "99", "created_at": "2020-10-07 13:00:00", "hashtags": None})
+    df = _clean(spark, rows)
+    got = {(r.hashtag, r.hour, r.uses, r.trailing_uses, r.burst) for r in H.hashtag_bursts(df).collect()}
+    expected = _bursts_by_brute_force(
+        [{"created_at": ts, "tags": ["#" + t for t in tags]} for ts, tags in plan]
+    )
+    assert got == expected
+    # The hour exactly 24 hours before is inside the window: 10:00, 11:00, 23:00 and 00:00.
+    assert ("#a", "2020-10-06 10:00:00", 4, 4, True) in got
+    assert ("#c", "2020-10-07 12:00:00", 3, 0, True) in got
