@@ -1,0 +1,44 @@
+import re
+from collections import Counter
+
+import pytest
+
+from postscope.llm.quality import MEASURES, judge_documents
+
+
+def expected(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    often = {w for w, n in Counter(windows).items() if n > 1}
+    covered = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    n = len(words)
+    failed = n < 50 or 100 * len(covered) > 50 * n
+    return n, sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered), failed
+
+
+ODD = ["", None, " \t\r\n\x0b\x0c ", "one", "a b c a b c", "a a a a a", "a b c d a b c\n\na b c d a b c\n", "\u00a0x\u2028y \U0001f600 é ###|<>", "x" * 100_000, "a b c " * 20_000, "x y\n" * 3]
+
+
+def test_measures(make_docs):
+    docs = make_docs([(i, t, None, "s", 0) for i, t in enumerate(ODD + ODD)])
+    got = {r["doc_id"]: tuple(r[c] for c in (*MEASURES, "base_failed")) for r in judge_documents(docs.selectExpr("*", "1 words", "2 n_words", "3 host_rate")).collect()}
+    assert got == {i: expected(t) for i, t in enumerate(ODD + ODD)}
+    assert judge_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_document(docs_in, folder):
+    docs = docs_in(folder)
+    got = sorted(tuple(r[c] for c in ("doc_id", *MEASURES, "base_failed")) for r in judge_documents(docs).collect())
+    assert got == sorted((r["doc_id"], *expected(r["text"])) for r in docs.collect())
+
+
+def test_bad_hosts_go_and_small_ones_are_shrunk(make_docs):
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, good, None, f"good{i % 9}", 0) for i in range(900)]
+    rows += [(1000 + i, good if i % 10 == 0 else "# " * 60, None, "bad", 0) for i in range(200)]
+    rows += [(2000, "short", None, "tiny", 0), (2001, good, None, None, 0)]
+    got = {r["doc_id"]: r for r in judge_documents(make_docs(rows)).collect()}
+    assert all(got[i]["kept"] for i in range(900)) and not any(got[1000 + i]["kept"] for i in range(200))
+    assert got[2000]["host_rate"] < 1 and got[2001]["kept"] and got[2001]["host_rate"] is None
