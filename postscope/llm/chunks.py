@@ -1,65 +1,71 @@
-"""Encoding texts chunk by chunk, where a tokenizer never joins characters across chunks.
+"""Encoding texts word by word, where a tokenizer never joins characters across words.
 
-Most chunks are words that come again and again. Each distinct one is encoded once, kept in a
-table, and its ids are joined back by position.
+Most words come again and again. Each distinct one is encoded once, kept in a table, and the
+results are joined back by position. A text with a word that cannot stand alone, as after a double
+space, is encoded whole.
 """
 
 from __future__ import annotations
 
-import os
-import re
+import base64
+from array import array
 from collections.abc import Callable
 from functools import cache
 from typing import Generic, TypeVar
 
 T = TypeVar("T")
-#: Entries a worker keeps; rarer chunks beyond them are encoded anew in each batch of texts.
+#: Entries a worker keeps; rarer words beyond them are encoded anew in each batch of texts.
 MOST_ENTRIES = 400_000
 
 
 class ChunkTable(Generic[T]):
-    """What each distinct chunk encodes to."""
+    """What each distinct word encodes to: None where it cannot stand alone."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[T]]):
-        self.split, self.encode, self.table = split, encode, {}
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[T | None]], whole: Callable[[str], list[T]]):
+        self.split, self.encode, self.whole, self.table = split, encode, whole, {}
 
     def __call__(self, texts: list[str]) -> list[list[T]]:
-        """The encoded chunks of each text, in order."""
+        """The encoded parts of each text, in order."""
         chunks = [self.split(text) for text in texts]
-        new = list({c for own in chunks for c in own if c not in self.table})
-        if len(self.table) + len(new) > MOST_ENTRIES and len(self.table) > MOST_ENTRIES // 2:
-            known = self.table | dict(zip(new, self.encode(new), strict=True))
+        new = [c for c in set().union(*chunks) if c not in self.table]
+        found = dict(zip(new, self.encode(new), strict=True))
+        if len(self.table) + len(new) <= MOST_ENTRIES:
+            self.table.update(found)
+            found = self.table
+        elif found:
+            found = {c: self.table[c] if c in self.table else found[c] for c in set().union(*chunks)}
         else:
-            self.table.update(zip(new, self.encode(new), strict=True))
-            known = self.table
-        return [[known[c] for c in own] for own in chunks]
+            found = self.table
+        parts = [list(map(found.__getitem__, own)) for own in chunks]
+        return [self.whole(text) if None in own else own for text, own in zip(texts, parts, strict=True)]
 
 
-#: A space between two characters that are no white space begins a new chunk in byte-level BPE.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level BPE cuts a text before it merges bytes.
+BYTE_PAIR_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @cache
-def byte_pair_ids(tokenizer_path: str) -> ChunkTable[bytes]:
-    """A table to the ids of a byte-level BPE file, as little-endian unsigned 32-bit numbers.
+def byte_pair_ids(ranks_path: str) -> ChunkTable[bytes]:
+    """A table to the ids of a byte-level BPE vocabulary, as little-endian unsigned 32-bit numbers.
 
-    Strings of special tokens count as ordinary text.
+    The file has a token in base64 and its id on each line. Strings of special tokens count as
+    ordinary text. A single space between two characters that are no white space begins a word.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-    import numpy as np
-    from tokenizers import Tokenizer
+    import tiktoken
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
+    with open(ranks_path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("byte pairs", pat_str=BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(text: str) -> bytes:
+        return array("I", encoding.encode_ordinary(text)).tobytes()
 
     def split(text: str) -> list[str]:
-        first, *rest = BETWEEN_WORDS.split(text)
-        return [first, *[" " + word for word in rest]]
+        words = text.split(" ")
+        words[0] = " " + words[0]  # marks the one word without a space before it
+        return words
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = []
-        for i in range(0, len(chunks), 10_000):
-            found += [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(chunks[i : i + 10_000], add_special_tokens=False)]
-        return found
+    def encode(words: list[str]) -> list[bytes | None]:
+        return [ids(w[1:]) if w[:1] == " " and w[1:] == w.strip() else ids(" " + w) if w and w == w.strip() else None for w in words]
 
-    return ChunkTable(split, encode)
+    return ChunkTable(split, encode, lambda text: [ids(text)])

@@ -28,7 +28,7 @@ TEXTS_AT_ONCE = 500
 RANK_GROUPS = 64
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Pieces of the documents' token ids, each document closed by end_id; null texts count as empty.
 
     Only a document longer than capacity is cut, and only its first piece is shorter. ids_crc32 is
@@ -36,7 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = byte_pair_ids(tokenizer_path), end_id.to_bytes(4, "little")
+        table, end = byte_pair_ids(ranks_path), end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -121,8 +121,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*pieces.columns, (F.col("first_sequence") + F.col("_rank") - F.col("first_rank")).alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
     """The documents' pieces with their places in sequences; pieces are written once to the shared folder."""
     path = fresh_dir(docs.sparkSession, "pieces")
-    cut_into_pieces(docs, tokenizer_path, capacity, with_ids=with_ids).write.parquet(path)
+    cut_into_pieces(docs, ranks_path, capacity, with_ids=with_ids).write.parquet(path)
     return pack(docs.sparkSession.read.parquet(path), capacity)

@@ -8,7 +8,6 @@ results are joined back by position. Other models encode whole texts.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from postscope.llm.chunks import ChunkTable
 
 MARK = "▁"
-MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 TEXTS_AT_ONCE = 500
 
 
@@ -52,17 +50,16 @@ def segments(model_path: str) -> ChunkTable[Segment]:
     """A table to the segments of a model, by marked word where the model allows it."""
     model, by_word = _processor(model_path), splits_at_marks(model_path)
 
-    def split(text: str) -> list[str]:
-        if not text:
-            return []
-        return MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if by_word else [MARK + text]
+    def segment(ids: list[int]) -> Segment:
+        return Segment(" ".join(map(str, ids)), len(ids), model.decode(ids))
 
-    def encode(chunks: list[str]) -> list[Segment]:
-        # the model sets the first marker itself, but not for an empty text
-        found = [ids or [model.piece_to_id(MARK)] for ids in model.encode([c[1:] for c in chunks], num_threads=1)]
-        return [Segment(" ".join(map(str, ids)), len(ids), model.decode(ids)) for ids in found]
+    def encode(words: list[str]) -> list[Segment | None]:
+        if not by_word:
+            return [None] * len(words)
+        found = model.encode(words, num_threads=1)  # the model sets the marker before each
+        return [segment(ids) if word and MARK not in word else None for word, ids in zip(words, found, strict=True)]
 
-    return ChunkTable(split, encode)
+    return ChunkTable(lambda text: text.split(" "), encode, lambda text: [segment(model.encode(text, num_threads=1))] if text else [])
 
 
 def encode_and_decode(docs: DataFrame, model_path: str, end_id: int = 2, with_text: bool = False) -> DataFrame:

@@ -69,7 +69,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as pieces of token ids with their places in sequences of 2048."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(_table(spark, tables_dir, "documents"), path)
 
 
