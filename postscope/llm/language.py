@@ -31,11 +31,11 @@ SCRIPT_OF = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 NEVER = -1e6
 
 
-def word_features(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Words, each word's script, and the trigram buckets with each one's word."""
+def word_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's length and script, and the trigram buckets with each one's word."""
     words = WORD.findall(text.lower())
     if not words:
-        return words, np.empty(0, int), np.empty(0, int), np.empty(0, int)
+        return np.empty(0, int), np.empty(0, int), np.empty(0, int), np.empty(0, int)
     letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     space = letters == 32
     first = np.flatnonzero(space[:-1])  # each word's trigrams begin at the space before it
@@ -44,7 +44,8 @@ def word_features(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndar
     mixed = (letters[:-2] * np.uint64(0x9E3779B97F4A7C15)) ^ (letters[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (letters[2:] * np.uint64(0x165667B19E3779F9))
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     buckets = (mixed[inside] >> np.uint64(49)).astype(np.int64)
-    return words, scripts, buckets, np.cumsum(space)[inside] - 1
+    lengths = np.diff(first, append=len(letters) - 1) - 1
+    return lengths, scripts, buckets, np.cumsum(space)[inside] - 1
 
 
 @dataclass
@@ -84,7 +85,7 @@ def fit_languages(labelled: DataFrame, sample: int = 20_000, least_share: float
     counts[found["place"].to_numpy(int), np.searchsorted(languages, found["lang"].to_numpy(str)) if languages else []] = found["n"].to_numpy(float)
     grams, scripts = counts[:BUCKETS] + 0.1, counts[BUCKETS:]
     words = scripts.sum(0)
-    return LanguageModel(languages, np.log(grams / grams.sum(0)), scripts >= least_share * np.maximum(words, 1), words / max(1, words.sum()))
+    return LanguageModel(languages, np.log(grams / grams.sum(0)).astype(np.float32), scripts >= least_share * np.maximum(words, 1), words / max(1, words.sum()))
 
 
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -108,23 +109,24 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def label_text(text: str | None, model: LanguageModel, penalty: float) -> tuple[str, float, list[dict]]:
     """The main language, its score, and spans: language, first word and number of words."""
-    words, scripts, buckets, owner = word_features(text or "")
-    if not words or not model.languages:
+    lengths, scripts, buckets, owner = word_features(text or "")
+    if not len(lengths) or not model.languages:
         return UNKNOWN, 0.0, []
-    scores = np.zeros((len(words), len(model.languages)))
-    starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    scores[owner[starts]] = np.add.reduceat(model.scores[buckets], starts)
-    allowed = model.allowed[scripts]
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))  # each word has a trigram at least
+    scores = np.add.reduceat(model.scores.take(buckets, 0), starts).astype(np.float64)
+    allowed = model.allowed.take(scripts, 0)
     known = allowed.any(1)
-    scores = np.where(known[:, None], np.where(allowed, scores, NEVER), 0.0)
+    if not allowed.all():
+        scores = np.where(known[:, None], np.where(allowed, scores, NEVER), 0.0)
     if not known.any():
         return model.languages[int(model.share.argmax())], 0.0, []
     path = best_path(scores, penalty)
     edges = np.flatnonzero(np.diff(path, prepend=-1, append=-1))
     spans = [{"lang": model.languages[path[a]], "first_word": int(a), "n_words": int(b - a)} for a, b in zip(edges, edges[1:], strict=False)]
-    letters = np.bincount(path, [len(w) for w in words] * known, len(model.languages))
+    letters = np.bincount(path, lengths * known, len(model.languages))
     main = int(letters.argmax())
-    own = scores[(path == main) & known]
+    mine = (path == main) & known
+    own = scores if mine.all() else scores[mine]
     behind = np.delete(own.sum(0) - own.sum(0)[main], main)
     sure = 1 / (1 + np.exp(np.clip(behind / np.sqrt(len(own)), -50, 50)).sum())
     return model.languages[main], float(sure * letters[main] / letters.sum()), spans
