@@ -45,7 +45,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data: counts and places by kind."""
     found = personal_spans(_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("sure", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("sure", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     order = {kind: place for place, kind in enumerate((*KINDS, "like_email", "like_ip", "like_card", "like_phone", "secret"))}
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
     every = F.transform(

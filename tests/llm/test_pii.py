@@ -4,6 +4,7 @@ import re
 import pytest
 
 from postscope.llm.pii import KINDS, find_spans, personal_spans, redact, spans_text
+from postscope.llm.queries import personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -50,6 +51,14 @@ def test_every_document(docs_in, folder):
     assert got == sorted((r["doc_id"], expected(r["text"])) for r in docs.collect())
 
 
+def test_query_columns(spark, data_root, docs_in):
+    texts = {r["doc_id"]: expected(r["text"]) for r in docs_in("sf0.01").collect()}
+    for r in personal_data(spark, f"{data_root}/sf0.01").collect():
+        base = texts[r["doc_id"]]
+        assert tuple(r[1:5]) == tuple(base.count(kind + ":") for kind in KINDS)
+        assert r["base_sha256"] == hashlib.sha256(base.encode()).hexdigest() and r["spans"].startswith(base)
+
+
 def test_unconfirmed_lookalikes_are_added_and_clean_texts_left(make_docs):
     # Random digits: a tenth passes the checksum, and the rest looks just the same.
     digits = [str(int(hashlib.sha256(str(i).encode()).hexdigest(), 16))[:16] for i in range(1500)]
