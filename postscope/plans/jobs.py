@@ -22,6 +22,7 @@ from postscope.operators.current import merge_current_posts, with_capture_day
 from postscope.operators.report import report_view as view_of_ranked
 from postscope.plans import study as ST
 from postscope.plans import topic_study as TS
+from postscope.plans.store import is_folder
 from postscope.plans.tables import raw_posts, stored_clean_posts, word_table
 from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from postscope.sources import landing as L
@@ -367,7 +368,11 @@ def _run_stream(spark: SparkSession, tables_dir: str, name: str, start, result):
     Each call is a fresh run with its own checkpoint below the shared folder.
     """
     run = fresh_dir(spark, name)
-    raw = post_file_stream(spark, tables_dir, fmt="parquet", glob="posts.parquet")
+    posts = f"{tables_dir}/posts.parquet"
+    if is_folder(spark, posts):  # a table of part files
+        raw = post_file_stream(spark, posts, fmt="parquet")
+    else:
+        raw = post_file_stream(spark, tables_dir, fmt="parquet", glob="posts.parquet")
     SJ.run_to_end(start(raw, f"{run}/table", f"{run}/checkpoint"))
     return result(spark, f"{run}/table")
 

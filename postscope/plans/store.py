@@ -23,6 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match pattern and hold a completely written table."""
+    fs, jpath = _fs(spark, pattern + "/_SUCCESS")
+    return sorted(str(status.getPath().getParent()) for status in fs.globStatus(jpath) or [])
+
+
 def publish(spark: SparkSession, staging: str, target: str) -> None:
     """Move a finished staging folder into place unless another run already did."""
     fs, jstaging = _fs(spark, staging)

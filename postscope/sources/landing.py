@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from postscope.functions.timestamps import has_file_day
 from postscope.operators.cleaning import CLEAN_WITH_FILE_SQL, clean_posts
-from postscope.plans.store import exists
+from postscope.plans.store import finished_folders
 from postscope.schema import CLEAN_COLUMNS, DEFAULT_MONTH
 
 LOADED = "loaded"
@@ -51,10 +51,11 @@ def judge_deliveries(landings: DataFrame) -> DataFrame:
 
 
 def committed_deliveries(spark: SparkSession, target: str) -> DataFrame | None:
-    path = f"{target}/deliveries"
-    if not exists(spark, path):
+    """The log of completely loaded batches; a batch stopped half-way is not among them."""
+    batches = finished_folders(spark, f"{target}/deliveries/batch=*")
+    if not batches:
         return None
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", f"{target}/deliveries").parquet(*batches)
 
 
 def _latest_per_file(deliveries: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def current_clean_table(spark: SparkSession, target: str) -> DataFrame:
     batches = [r[0] for r in committed.select("batch").distinct().collect()]
     data = spark.read.parquet(f"{target}/data").filter(F.col("batch").isin(batches))
     latest = _latest_per_file(committed)
-    current = data.join(F.broadcast(latest), ["source_file", "landing_id"], "left_semi")
+    current = data.join(latest, ["source_file", "landing_id"], "left_semi")
     return current.select(*CLEAN_COLUMNS, "source_file", F.col("landing_id").cast("bigint"))
 
 
