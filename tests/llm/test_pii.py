@@ -34,7 +34,7 @@ ODD = [
     None, "", "no data", "a@b.c", "x a.b+c@d-e.f.g. y", "a@b.c_d@e.f @@ a@b a@b.", "a@b.c@d.e", "é a@b.co ü\U0001f600 1.2.3.4 z", "1.2.3.4.5.6.7.8.9", "256.1.1.1 1.1.1.256 0001.02.3.000255",
     "4111 1111 1111 1111", "4111-1111-1111-1111 5", "4111  1111", "+1 (415) 555-0100", "+1 (415) 555-0100) +", "+49 30 123456 +49 30 1234567", "+1+2 345 678 901", "4111111111111111." * 300,
     "a" * 50_000 + "@", "a@b.c" * 50, "9" * 30_000, "1.2.3.4" + " " * 10 + "\n1.2.3.4", "٣" * 14 + " 1",
-]
+]
 
 
 def test_odd_texts(make_docs):

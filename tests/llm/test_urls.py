@@ -31,7 +31,7 @@ ODD = [
     None, "", "no scheme", "/en/x", "http://", "http://com", "http://com/", "HTTPS://WWW.Example.COM/en/1?a=://b/c", "ftp://example.com/en/", "http://example.com/EN/",
     "http://xexample.com/en/", "http://a.b.example.com/en/q#://x", "http://x.net/es", "http://x.net/es/1", "http://x.net?/es/", "http://casino-win.example.net/de/1",
     "http://casino-win.example.net", "http://ÄB.com/ü", "a://b://c.com/d", "http://x.net/" + "y" * 5000, "http://example.com/en/", "http://example.com/en/",
-]
+]
 
 
 def test_odd_urls(spark):
