@@ -1,23 +1,20 @@
-"""The published compound-sentiment method with all of its heuristics, as a Spark job.
-
-Beyond the rules of the lexicon scorer (degree modifiers, negation over three tokens, the
-contrast rule, '!' and '?' emphasis, normalisation), the published method (Hutto and Gilbert,
-ICWSM 2014) also uses:
-
-- capitals: when a text mixes all-caps and other words, an all-caps lexicon word moves 0.733
-  further from zero, and an all-caps booster or dampener adds 0.733 to its step;
-- negation by any token ending in "n't", besides the listed negators; "never so" and "never
-  this" before a word intensify it by 1.25 instead of negating it;
-- "least" before a word negates it, except in "at least" and "very least";
-- "kind" followed by "of" is not a sentiment word;
-- besides the compound score, the shares of positive, neutral and negative weight: each
-  sentiment word adds its value plus one to the positive or negative side, each other token one
-  to the neutral side, and the punctuation emphasis goes to the stronger side.
-
-Case is kept so capitals can count; mentions and links are removed as for the lexicon scorer.
-The lexicon, modifiers and (optionally) extra negators come from tables. The plan is the same
-as the lexicon scorer's: tokens exploded with their three predecessors, broadcast joins to the
-word tables, hits gathered per 128-bit text key, scores joined back.
+"""The published compound-sentiment method with all of its rules, over a full-size lexicon.
+
+Beyond the rules of the lexicon scorer, the published method (Hutto and Gilbert, ICWSM 2014) also
+heeds capitals, idioms and phrases. The lexicon has entries of three kinds: a word has a valence of
+its own, an idiom of two or three words means something else together, and a phrase such as
+"kind of" strengthens or weakens what follows. A word outside any phrase gets a value:
+
+1. It starts with its valence, 0.733 further from 0 when it is in capitals and some token is not.
+2. The three tokens before it act one by one, nearest first, unless they are lexicon words. A
+   booster moves the value away from 0 and a dampener towards it, by 0.293 at scale 1, 0.95 and 0.9;
+   one in capitals moves it 0.733 further away. A negator or a token with "n't" multiplies it by
+   -0.74, but "never" before "so" or "this" by 1.25, and "without" before "doubt" by 1.
+3. The longest idiom that ends at the word replaces the value.
+4. Each phrase within the three tokens adds its valence.
+5. "least" directly before multiplies it by -0.74, except after "at" or "very".
+
+Tokens, contrast, sum, emphasis and rounding are the lexicon scorer's. Each post is scored in its row.
 """
 
 from __future__ import annotations
@@ -27,22 +24,23 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postscope.functions.words import word_lookup
 from postscope.operators.search import originals
 from postscope.operators.sentiment import (
+    _DEC,
+    _d,
     BOOSTER_INCREMENT,
     DISTANCE_SCALES,
     NEGATION_FACTOR,
-    _d,
     emphasised_score,
+    modifier_values,
     sentiment_tokens,
-    small_table,
-    text_key,
+    weighted_sum,
 )
 
-# Rule constants of the published method.
 CAPS_INCREMENT = Decimal("0.733")
 NEVER_SO_FACTOR = Decimal("1.25")
-_DEC = "decimal(24,9)"
+ONE, ZERO = Decimal(1), Decimal(0)
 
 
 def prepare_full_text(clean: DataFrame) -> DataFrame:
@@ -53,127 +51,69 @@ def prepare_full_text(clean: DataFrame) -> DataFrame:
     return originals(clean).withColumn("text", t)
 
 
-def _is_caps(tok: Column) -> Column:
-    return (tok == F.upper(tok)) & (tok != F.lower(tok))
+def _is_caps(token: Column) -> Column:
+    return (token == F.upper(token)) & (token != F.lower(token))
 
 
-def _negated(tok: Column, negators: Column) -> Column:
-    return F.coalesce(negators | F.lower(tok).endswith("n't"), F.lit(False))
+def _away(value: Column, by: Column) -> Column:
+    """value moved away from 0."""
+    return (value + F.when(value < 0, -by).otherwise(by)).cast(_DEC)
 
 
-def full_valence_sums(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Per text key: the weighted sum s and the positive and negative sides of the shares."""
-    toks = F.col("toks")
-    windows = F.transform(
-        toks,
-        lambda t, i: F.struct(
-            i.alias("pos"),
-            t.alias("tok"),
-            F.get(toks, i + 1).alias("nxt"),
-            F.get(toks, i - 1).alias("p1"),
-            F.get(toks, i - 2).alias("p2"),
-            F.get(toks, i - 3).alias("p3"),
-        ),
-    )
-    with_tokens = texts.select("k1", "k2", sentiment_tokens(F.col("text")).alias("toks")).select(
-        "k1",
-        "k2",
-        "toks",
-        (F.exists("toks", lambda t: _is_caps(t)) & F.exists("toks", lambda t: ~_is_caps(t))).alias("mixed"),
-    )
-    exploded = with_tokens.select("k1", "k2", "mixed", F.explode(windows).alias("w")).select("k1", "k2", "mixed", "w.*")
-    words = (
-        lexicon.select(F.col("token"), F.col("valence").cast(_DEC).alias("v"), F.lit(False).alias("contrast"))
-        .unionByName(
-            modifiers.filter(F.col("kind") == "contrast").select(
-                "token", F.lit(None).cast(_DEC).alias("v"), F.lit(True).alias("contrast")
-            )
-        )
-        .groupBy("token")
-        .agg(F.max("v").alias("v"), F.max("contrast").alias("contrast"))
-    )
-    kinds = modifiers.filter(F.col("kind").isin("booster", "dampener", "negator")).select("token", "kind")
-    words, kinds = small_table(words), small_table(kinds)
-    hits = exploded.join(words, F.lower(exploded.tok) == words.token, "inner").drop("token")
-    hits = hits.filter(~((F.lower("tok") == "kind") & (F.lower(F.coalesce("nxt", F.lit(""))) == "of")))
-    for n in (1, 2, 3):
-        kn = kinds.select(F.col("token").alias(f"t{n}"), F.col("kind").alias(f"kind{n}"))
-        hits = hits.join(kn, F.lower(hits[f"p{n}"]) == kn[f"t{n}"], "left").drop(f"t{n}")
-    sign = F.signum(F.col("v")).cast(_DEC)
-    caps = _d(CAPS_INCREMENT) * sign
-    value = F.col("v") + F.when(_is_caps(F.col("tok")) & F.col("mixed"), caps).otherwise(_d(Decimal(0)))
-    value = value.cast(_DEC)
-    for n, scale in zip((1, 2, 3), DISTANCE_SCALES):
-        p, kind = F.col(f"p{n}"), F.col(f"kind{n}")
-        step = (_d(BOOSTER_INCREMENT) * sign + F.when(_is_caps(p) & F.col("mixed"), caps).otherwise(_d(Decimal(0)))) * _d(scale)
-        value = (
-            F.when(kind == "booster", value + step).when(kind == "dampener", value - step).otherwise(value).cast(_DEC)
-        )
-    for n in (1, 2, 3):
-        p = F.col(f"p{n}")
-        neg = _negated(p, F.col(f"kind{n}") == "negator")
-        if n == 1:
-            factor = F.when(neg, _d(NEGATION_FACTOR))
-        else:
-            between = F.col("p1") if n == 2 else F.col("p2")
-            never_so = (F.lower(p) == "never") & F.lower(between).isin("so", "this")
-            factor = F.when(never_so, _d(NEVER_SO_FACTOR)).when(neg, _d(NEGATION_FACTOR))
-        value = (value * F.coalesce(factor, _d(Decimal(1)))).cast(_DEC)
-    least = (F.lower(F.col("p1")) == "least") & ~F.coalesce(F.lower(F.col("p2")).isin("at", "very"), F.lit(False))
-    value = F.when(least, value * _d(NEGATION_FACTOR)).otherwise(value).cast(_DEC)
-    rows = hits.select("k1", "k2", F.struct("pos", value.alias("val"), F.col("contrast")).alias("h"))
-    grouped = rows.groupBy("k1", "k2").agg(F.collect_set("h").alias("hs"))
-    staged = grouped.select(
-        "k1",
-        "k2",
-        F.filter("hs", lambda h: h["val"].isNotNull()).alias("valued"),
-        F.array_min(F.transform(F.filter("hs", lambda h: h["contrast"]), lambda h: h["pos"])).alias("c"),
-    )
-    c = F.col("c")
-    weighted = F.transform(
-        "valued",
-        lambda h: (
-            h["val"]
-            * F.when(c.isNull(), _d(Decimal(1)))
-            .when(h["pos"] < c, _d(Decimal("0.5")))
-            .when(h["pos"] > c, _d(Decimal("1.5")))
-            .otherwise(_d(Decimal(1)))
-        ).cast(_DEC),
-    )
-    zero = F.lit(0).cast(_DEC)
-    return staged.select(
-        "k1",
-        "k2",
-        F.aggregate(weighted, zero, lambda a, x: (a + x).cast(_DEC)).alias("s"),
-        F.aggregate(weighted, zero, lambda a, x: (a + F.when(x > 0, x + 1).otherwise(zero)).cast(_DEC)).alias("pos_sum"),
-        F.aggregate(weighted, zero, lambda a, x: (a + F.when(x < 0, x - 1).otherwise(zero)).cast(_DEC)).alias("neg_sum"),
-        F.size(F.filter(weighted, lambda x: x != 0)).alias("sentiment_words"),
+def _after(value: Column, tokens: Column, at: Column, scale: Decimal) -> Column:
+    """value after the token at a place before it has acted."""
+    token, follower = F.get(tokens, at), F.coalesce(F.get(tokens, at + 1)["low"], F.lit(""))
+    low, kind = F.coalesce(token["low"], F.lit("")), F.coalesce(token["kind"], F.lit(""))
+    acts = token["word"].isNull()
+    step = F.when(acts & (kind == "booster"), _d(BOOSTER_INCREMENT)).when(acts & (kind == "dampener"), _d(-BOOSTER_INCREMENT))
+    step = (step + F.when(token["loud"], _d(CAPS_INCREMENT)).otherwise(_d(ZERO))) * _d(scale)
+    factor = (
+        F.when(~acts, _d(ONE))
+        .when((low == "never") & follower.isin("so", "this"), _d(NEVER_SO_FACTOR))
+        .when((low == "without") & (follower == "doubt"), _d(ONE))
+        .when((kind == "negator") | low.contains("n't"), _d(NEGATION_FACTOR))
+        .otherwise(_d(ONE))
     )
+    return F.transform(F.array((value * factor).cast(_DEC)), lambda v: _away(v, F.coalesce(step, _d(ZERO)).cast(_DEC)))[0]
 
 
 def full_rule_sentiment(prepared: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Add compound, pos, neu and neg to case-kept originals."""
-    cols = prepared.columns
-    keyed = prepared.select("*", *text_key(F.col("text")))
-    sums = full_valence_sums(keyed.select("k1", "k2", "text"), lexicon, modifiers)
-    joined = keyed.join(sums, ["k1", "k2"], "left")
-    text = F.col("text")
-    excl = F.least(F.size(F.split(text, "!", -1)) - 1, F.lit(4)).cast("double") * 0.292
-    ques = F.size(F.split(text, r"\?", -1)) - 1
-    amplifier = excl + F.when(ques > 3, 0.96).when(ques >= 2, ques * 0.18).otherwise(0.0)
-    pos_sum = F.coalesce(F.col("pos_sum").cast("double"), F.lit(0.0))
-    neg_sum = F.coalesce(F.col("neg_sum").cast("double"), F.lit(0.0))
-    neu = (F.size(sentiment_tokens(text)) - F.coalesce(F.col("sentiment_words"), F.lit(0))).cast("double")
-    pos_amp = F.when(pos_sum > F.abs(neg_sum), pos_sum + amplifier).otherwise(pos_sum)
-    neg_amp = F.when(pos_sum < F.abs(neg_sum), neg_sum - amplifier).otherwise(neg_sum)
-    total = pos_amp + F.abs(neg_amp) + neu
-    def share(x: Column) -> Column:
-        return F.when(total > 0, F.round(F.abs(x / total), 3)).otherwise(F.lit(0.0))
-
-    return joined.select(
-        *cols,
-        emphasised_score(F.col("s"), text).alias("compound"),
-        share(pos_amp).alias("pos"),
-        share(neu).alias("neu"),
-        share(neg_amp).alias("neg"),
-    )
+    """Add sentiment in [-1, 1] to originals whose case is kept.
+
+    lexicon has entry, kind (word, idiom or phrase) and valence; modifiers has token and kind. Both
+    are dictionaries. Null and empty texts score 0.
+    """
+    entries = modifier_values(modifiers)
+    for r in lexicon.where("entry is not null and valence is not null").select("entry", "kind", "valence").collect():
+        entries[r["entry"]] = {r["kind"]: str(r["valence"]), **entries.get(r["entry"], {})}
+    look_up = word_lookup(entries, f"word:{_DEC},idiom:{_DEC},phrase:{_DEC},kind:string")
+
+    plain = prepared.withColumn("_plain", F.coalesce(sentiment_tokens(F.col("text")), F.array().cast("array<string>")))
+    marked = plain.withColumn("_low", F.transform("_plain", F.lower)).withColumn("_mixed", F.exists("_plain", lambda t: ~_is_caps(t)))
+    low = F.col("_low")
+    pair = lambda i: look_up(F.concat_ws(" ", F.get(low, i), F.get(low, i + 1)))["phrase"]
+
+    def facts(token: Column, i: Column) -> Column:
+        own = F.transform(F.array(F.get(low, i)), look_up)[0]
+        return F.struct(F.get(low, i).alias("low"), own["word"].alias("word"), own["kind"].alias("kind"), (_is_caps(token) & F.col("_mixed")).alias("loud"), pair(i).alias("phrase"))
+
+    known = marked.withColumn("_tokens", F.transform("_plain", facts))
+    tokens = F.col("_tokens")
+
+    def value(token: Column, i: Column) -> Column:
+        v = _away(token["word"], F.when(token["loud"], _d(CAPS_INCREMENT)).otherwise(_d(ZERO)))
+        for n, scale in zip((1, 2, 3), DISTANCE_SCALES):
+            v = _after(v, tokens, i - n, scale)
+        two = F.concat(F.get(low, i - 1), F.lit(" "), token["low"])
+        v = F.coalesce(look_up(F.concat(F.get(low, i - 2), F.lit(" "), two))["idiom"], look_up(two)["idiom"], v)
+        for n in (2, 3):
+            v = v + F.coalesce(F.get(tokens, i - n)["phrase"], _d(ZERO))
+        before = F.coalesce(F.get(low, i - 2), F.lit(""))
+        least = (F.coalesce(F.get(low, i - 1), F.lit("")) == "least") & ~before.isin("at", "very")
+        v = (v * F.when(least, _d(NEGATION_FACTOR)).otherwise(_d(ONE))).cast(_DEC)
+        apart = token["phrase"].isNull() & F.get(tokens, i - 1)["phrase"].isNull()
+        return F.when(token["word"].isNotNull() & apart, v)
+
+    contrast = F.array_position(F.transform("_tokens", lambda t: F.coalesce(t["kind"], F.lit(""))), "contrast")
+    summed = known.withColumn("_contrast", contrast).withColumn("_sum", weighted_sum(F.transform("_tokens", value), F.col("_contrast")))
+    return summed.select(*prepared.columns, F.coalesce(emphasised_score(F.col("_sum"), F.col("text")), F.lit(0.0)).alias("sentiment"))

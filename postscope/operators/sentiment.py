@@ -12,10 +12,9 @@ ICWSM 2014) over a lexicon table and a modifiers table the caller supplies:
 4. The sum s moves away from 0 by 0.292 per '!' (at most four) and by 0.18 per '?' for two or
    three of them, or 0.96 for more; then the score is round(s / sqrt(s*s + 15), 4).
 
-The plan: tokens are exploded with their three predecessors and joined to the broadcast word
-tables, which keeps only lexicon and contrast tokens. Hits are gathered per text, keyed by a
-128-bit hash of the text, so repeated texts are scored once and merge map-side. Scores join
-back to the posts by that key. Sums are exact decimals, so partitioning cannot change a score.
+The plan: each post is scored in its own row. The word tables are dictionaries, which every task
+gets as a constant, so posts are never shuffled, however often a text repeats. Sums are exact
+decimals.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postscope.functions.text import hashtag_tags, strip_mentions_and_links
+from postscope.functions.words import word_lookup
 from postscope.operators.cleaning import CLEAN_CTE
 from postscope.operators.ranking import top_k
 from postscope.operators.search import originals
@@ -48,16 +48,6 @@ POSITIVE_ABOVE = 0.3333
 
 _DEC = "decimal(24,9)"
 
-# Word tables up to this many rows are broadcast to the token joins; larger ones are joined by
-# shuffle, as Spark chooses.
-MAX_BROADCAST_WORDS = 2_000_000
-
-
-def small_table(df: DataFrame, limit: int = MAX_BROADCAST_WORDS) -> DataFrame:
-    """df with a broadcast hint when it provably has at most limit rows, else unchanged."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def _d(x: Decimal) -> Column:
     return F.lit(x).cast(_DEC)
 
@@ -80,90 +70,35 @@ def sentiment_tokens(text: Column) -> Column:
     return F.filter(trimmed, lambda t: F.length(t) >= 2)
 
 
-def text_key(text: Column) -> list[Column]:
-    """Two independent 64-bit hashes of a text, used together as its 128-bit key."""
-    return [F.xxhash64(F.lit("k1"), text).alias("k1"), F.xxhash64(F.lit("k2"), text).alias("k2")]
+def modifier_values(modifiers: DataFrame) -> dict[str, dict[str, str]]:
+    """The kind of each modifier word; the table is a dictionary."""
+    return {r["token"]: {"kind": r["kind"]} for r in modifiers.select("token", "kind").collect() if r["token"]}
 
 
-def _lookup_tables(lexicon: DataFrame, modifiers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Scoring words (lexicon valences and contrast markers) and the modifier kinds."""
-    words = (
-        lexicon.select(F.col("token"), F.col("valence").cast(_DEC).alias("v"), F.lit(False).alias("contrast"))
-        .unionByName(
-            modifiers.filter(F.col("kind") == "contrast").select(
-                "token", F.lit(None).cast(_DEC).alias("v"), F.lit(True).alias("contrast")
-            )
-        )
-        .groupBy("token")
-        .agg(F.max("v").alias("v"), F.max("contrast").alias("contrast"))
-    )
-    kinds = modifiers.filter(F.col("kind").isin("booster", "dampener", "negator")).select("token", "kind")
-    return words, kinds
-
+def weighted_sum(values: Column, contrast: Column) -> Column:
+    """The sum of an array of values, null where a token has none, weighed around the first contrast token.
 
-def _adjust(value: Column, sign: Column, kind: Column, scale: Decimal) -> Column:
-    step = _d(BOOSTER_INCREMENT * scale) * sign
-    return (
-        F.when(kind == "booster", value + step)
-        .when(kind == "dampener", value - step)
-        .when(kind == "negator", value * _d(NEGATION_FACTOR))
-        .otherwise(value)
-        .cast(_DEC)
-    )
-
-
-def text_valence_sums(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Per text key (k1, k2), the weighted valence sum s before emphasis; texts without hits are absent.
-
-    texts holds k1, k2 and text. The word tables are dictionaries; when a bounded count shows
-    them small they are broadcast, so the token joins run without a shuffle.
+    contrast is that token's place, counted from 1, and 0 without one.
     """
-    words, kinds = _lookup_tables(lexicon, modifiers)
-    words, kinds = small_table(words), small_table(kinds)
-    toks = F.col("toks")
-    windows = F.transform(
-        toks,
-        lambda t, i: F.struct(
-            i.alias("pos"),
-            t.alias("tok"),
-            F.get(toks, i - 1).alias("p1"),
-            F.get(toks, i - 2).alias("p2"),
-            F.get(toks, i - 3).alias("p3"),
-        ),
+    weight = lambda i: (
+        F.when((contrast == 0) | (i + 1 == contrast), _d(Decimal(1)))
+        .when(i + 1 < contrast, _d(BEFORE_CONTRAST_WEIGHT))
+        .otherwise(_d(AFTER_CONTRAST_WEIGHT))
     )
-    with_tokens = texts.select("k1", "k2", sentiment_tokens(F.col("text")).alias("toks"))
-    exploded = with_tokens.select("k1", "k2", F.explode(windows).alias("w")).select("k1", "k2", "w.*")
-    hits = exploded.join(words, exploded.tok == words.token, "inner").drop("token")
-    for n in (1, 2, 3):
-        kn = kinds.select(F.col("token").alias(f"t{n}"), F.col("kind").alias(f"kind{n}"))
-        hits = hits.join(kn, hits[f"p{n}"] == kn[f"t{n}"], "left").drop(f"t{n}")
-    sign = F.signum(F.col("v")).cast(_DEC)
-    value = F.col("v")
-    for n, scale in zip((1, 2, 3), DISTANCE_SCALES):
-        value = _adjust(value, sign, F.col(f"kind{n}"), scale)
-    rows = hits.select(
-        "k1", "k2", F.struct("pos", value.alias("val"), F.col("contrast")).alias("h")
-    )
-    grouped = rows.groupBy("k1", "k2").agg(F.collect_set("h").alias("hs"))
-    with_contrast = grouped.select(
-        "k1",
-        "k2",
-        F.filter("hs", lambda h: h["val"].isNotNull()).alias("valued"),
-        F.array_min(F.transform(F.filter("hs", lambda h: h["contrast"]), lambda h: h["pos"])).alias("c"),
-    )
-    contrast_pos = F.col("c")
+    weighted = F.transform(values, lambda v, i: F.coalesce(v * weight(i), _d(Decimal(0))).cast(_DEC))
+    return F.aggregate(weighted, _d(Decimal(0)), lambda total, v: (total + v).cast(_DEC))
 
-    def weigh(acc, h):
-        w = (
-            F.when(contrast_pos.isNull(), _d(Decimal(1)))
-            .when(h["pos"] < contrast_pos, _d(BEFORE_CONTRAST_WEIGHT))
-            .when(h["pos"] > contrast_pos, _d(AFTER_CONTRAST_WEIGHT))
-            .otherwise(_d(Decimal(1)))
-        )
-        return (acc + h["val"] * w).cast(_DEC)
 
-    s = F.aggregate(F.col("valued"), F.lit(0).cast(_DEC), weigh)
-    return with_contrast.select("k1", "k2", s.alias("s"))
+def _token_value(found: Column, i: Column) -> Column:
+    """The valence of token i, adjusted by the three before it; null for a token outside the lexicon."""
+    valence = F.get(found, i)["v"]
+    value, sign = valence, F.signum(valence).cast(_DEC)
+    for n, scale in zip((1, 2, 3), DISTANCE_SCALES):
+        kind = F.coalesce(F.get(found, i - n)["kind"], F.lit(""))
+        step = F.when(kind == "booster", _d(BOOSTER_INCREMENT * scale)).when(kind == "dampener", _d(-BOOSTER_INCREMENT * scale))
+        factor = F.when(kind == "negator", _d(NEGATION_FACTOR)).otherwise(_d(Decimal(1)))
+        value = (value * factor + F.coalesce(step, _d(Decimal(0))) * sign).cast(_DEC)
+    return F.when(valence.isNotNull(), value)
 
 
 def emphasised_score(s: Column, text: Column) -> Column:
@@ -182,11 +117,15 @@ def emphasised_score(s: Column, text: Column) -> Column:
 
 def score_sentiment(prepared: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Add sentiment in [-1, 1] to normalised posts; a post with no lexicon word scores 0."""
-    cols = prepared.columns
-    keyed = prepared.select("*", *text_key(F.col("text")))
-    sums = text_valence_sums(keyed.select("k1", "k2", "text"), lexicon, modifiers)
-    joined = keyed.join(sums, ["k1", "k2"], "left")
-    return joined.select(*cols, emphasised_score(F.col("s"), F.col("text")).alias("sentiment"))
+    words = modifier_values(modifiers)
+    for r in lexicon.where("token is not null and valence is not null").select("token", "valence").collect():
+        words[r["token"]] = {"v": str(r["valence"]), **words.get(r["token"], {})}
+    look_up = word_lookup(words, f"v:{_DEC},kind:string")
+    found = prepared.withColumn("_found", F.transform(sentiment_tokens(F.col("text")), look_up))
+    values = F.transform("_found", lambda _, i: _token_value(F.col("_found"), i))
+    contrast = F.array_position(F.transform("_found", lambda w: F.coalesce(w["kind"], F.lit(""))), "contrast")
+    summed = found.withColumn("_contrast", contrast).withColumn("_sum", weighted_sum(values, F.col("_contrast")))
+    return summed.select(*prepared.columns, emphasised_score(F.col("_sum"), F.col("text")).alias("sentiment"))
 
 
 # Tie-breakers after tweet_id: copies of one post share its id, text and score, so later keys

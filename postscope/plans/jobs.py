@@ -486,6 +486,6 @@ def topic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_rule_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Originals scored with every heuristic of the published method, case kept."""
+    """Originals scored with every rule of the published method over the full lexicon, case kept."""
     prepared = FS.prepare_full_text(_clean(spark, tables_dir))
-    return FS.full_rule_sentiment(prepared, word_table(spark, tables_dir, "lexicon"), word_table(spark, tables_dir, "modifiers"))
+    return FS.full_rule_sentiment(prepared, word_table(spark, tables_dir, "lexicon_full"), word_table(spark, tables_dir, "modifiers"))

@@ -179,3 +179,9 @@ def test_scores_do_not_depend_on_partitioning(spark, data_root):
     a = N.score_sentiment(prepared, lex, mods).select("tweet_id", "text", "sentiment")
     b = N.score_sentiment(prepared.repartition(3), lex, mods).select("tweet_id", "text", "sentiment")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_posts_are_scored_in_place(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    for job in (jobs.score_sentiment, jobs.full_rule_sentiment):
+        assert "Exchange" not in job(spark, tables)._jdf.queryExecution().executedPlan().toString()
