@@ -4,6 +4,7 @@
     python -m postscope query top_hashtags --tables /data/tables [--rows 20]
     python -m postscope query daily_counts --tables /data/tables --out /data/results/daily
     python -m postscope report --tables /data/tables --out /data/results/study
+    python -m postscope report --exports /landing/exports --tables /data/words --out /data/results/study
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--out", help="write the result here as Parquet instead of showing it")
     r = sub.add_parser("report", help="run the whole study and save its results")
     r.add_argument("--tables", required=True)
+    r.add_argument("--exports", help="read posts from the CSV exports in this folder; --tables then needs the word tables only")
     r.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
@@ -56,9 +58,9 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.rows, truncate=80)
         return 0
-    from postscope.plans.study import study_report
+    from postscope.plans.study import load_exports, study_report
 
-    study_report(spark, args.tables, args.out).show(30, truncate=False)
+    study_report(spark, load_exports(spark, args.exports, args.tables) if args.exports else args.tables, args.out).show(30, truncate=False)
     return 0
 
 

@@ -153,3 +153,10 @@ CLEAN_POSTS_SQL = (
 
 # A WITH clause naming the clean posts `clean`, for reference queries that start from them.
 CLEAN_CTE = "WITH clean AS (" + CLEAN_POSTS_SQL + ")\n"
+
+# The same with a null created_at where the time was repaired.
+KNOWN_TIMES_CTE = (
+    "WITH clean AS (SELECT * REPLACE (CASE WHEN created_at IN (SELECT created_at FROM posts WHERE created_at IS NOT NULL"
+    " AND posts.tweet_id = c.tweet_id AND posts.source_file = c.source_file) THEN created_at END AS created_at)"
+    " FROM (" + CLEAN_WITH_FILE_SQL + ") c)\n"
+)

@@ -12,6 +12,8 @@ MEASURES: dict[str, list[str]] = {
     "top_posts_by_engagement": ["favorite_count", "retweet_count"],
     "most_positive": ["sentiment"],
     "most_negative": ["sentiment"],
+    "neutral_examples": ["sentiment"],
+    "top_topic_examples": ["main_topic"],
 }
 
 
@@ -28,3 +30,8 @@ def measure_of(source: str) -> Column:
 def report_view(ranked: DataFrame, source: str = "top_posts_by_likes") -> DataFrame:
     """rank, text, screen_name and the list's measure as a double; nothing else."""
     return ranked.select("rank", "text", "screen_name", measure_of(source).cast("double").alias("measure"))
+
+
+def example_view(examples: DataFrame, source: str) -> DataFrame:
+    """view (the list's name), text, screen_name and measure of a list without ranks."""
+    return examples.select(F.lit(source).alias("view"), "text", "screen_name", measure_of(source).cast("double").alias("measure"))

@@ -14,7 +14,7 @@ import math
 from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postscope.functions.text import strip_mentions_and_links, whitespace_tokens
@@ -60,11 +60,13 @@ def corpus_from_prepared(prepared: DataFrame, stop_words: list[str], min_tokens:
     return remove_stop_words(df, stop_words).filter(F.size("filtered_tokens") >= min_tokens)
 
 
-def topic_corpus(clean: DataFrame, stop_words: list[str], min_tokens: int = MIN_TOKENS) -> DataFrame:
-    """English originals prepared for topic modelling."""
-    base = posts_in_language(originals(clean), "en").select("tweet_id", "day", "text")
+def topic_corpus(
+    clean: DataFrame, stop_words: list[str], min_tokens: int = MIN_TOKENS, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """English originals prepared for topic modelling; the columns in `also` come along."""
+    base = posts_in_language(originals(clean), "en").select("tweet_id", "day", "text", *also)
     prepared = base.withColumn("text", strip_mentions_and_links(F.col("text")))
-    return corpus_from_prepared(prepared, stop_words, min_tokens).select(*CORPUS_COLUMNS)
+    return corpus_from_prepared(prepared, stop_words, min_tokens).select(*CORPUS_COLUMNS, *also)
 
 
 def sample_keys(corpus: DataFrame, seed: int) -> DataFrame:
@@ -215,7 +217,7 @@ def top_topics(inferred_sample: DataFrame, described: DataFrame, k: int = 10) ->
     ).orderBy(F.col("occurrences").desc(), "topic")
 
 
-def top_topic_examples(inferred_sample: DataFrame, k: int = 10) -> DataFrame:
+def top_topic_examples(inferred_sample: DataFrame, k: int = 10, also: tuple[str, ...] = ()) -> DataFrame:
     """k rows of the most common main topic (ties to the smaller), heaviest in that topic first."""
     winner = top_k(topic_counts(inferred_sample), "occurrences", ["topic"], 1).select(
         F.col("topic").alias("main_topic")
@@ -225,7 +227,7 @@ def top_topic_examples(inferred_sample: DataFrame, k: int = 10) -> DataFrame:
     return (
         rows.orderBy(weight.desc(), F.col("tweet_id").asc_nulls_last())
         .limit(k)
-        .select("tweet_id", "text", "tokens", "filtered_tokens", "topic_distribution", "main_topic")
+        .select("tweet_id", "text", "tokens", "filtered_tokens", "topic_distribution", "main_topic", *also)
     )
 
 
@@ -244,6 +246,37 @@ def topic_sentiment(inferred_scored: DataFrame) -> DataFrame:
     )
 
 
+def daily_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
+    """The k terms of each day that its posts contain most beyond what all other days' posts do.
+
+    score is the log-likelihood ratio of the two shares of posts, rounded to 6 places. A corpus of
+    one day has no other days and gives nothing.
+    """
+    posts = corpus.groupBy("day").agg(F.count("*").alias("n"))
+    days = posts.withColumn("all_n", F.sum("n").over(Window.partitionBy())).where("all_n > n")  # one row for each day
+    used = corpus.select("day", F.explode(F.array_distinct("filtered_tokens")).alias("term")).groupBy("day", "term").agg(F.count("*").alias("posts"))
+    both = used.withColumn("all_posts", F.sum("posts").over(Window.partitionBy("term"))).join(F.broadcast(days), "day")
+    a, n = F.col("posts").cast("double"), F.col("n").cast("double")
+    b, m, p = F.col("all_posts") - a, F.col("all_n") - n, F.col("all_posts") / F.col("all_n")
+    score = 2 * (a * F.log(a / (n * p)) + F.when(b > 0, b * F.log(b / (m * p))).otherwise(0.0))
+    scored = both.where(a / n > b / m).select("day", "term", "posts", F.round(score, 6).alias("score"))
+    return per_group_top_k(scored, "day", "score", ["term"], k).select("day", "rank", "term", "posts", "score")
+
+
+def is_held_out(share: int = 10, seed: int = DEFAULT_SEED) -> Column:
+    """True for a random one of `share` posts; rows with the same id go together."""
+    return F.pmod(F.xxhash64(F.lit(seed), "tweet_id"), F.lit(share)) == 0
+
+
+def held_out_quality(features: DataFrame, model: LDAModel, k: int) -> tuple[float | None, float | None]:
+    """How well a model fits posts it has not seen: log perplexity per term, and the largest topic's share.
+
+    features has the posts with a vocabulary term; both are null without any.
+    """
+    counts = [r["occurrences"] for r in topic_counts(infer_topics(features, model, k)).collect()]  # k rows at most
+    return (model.logPerplexity(features), max(counts) / sum(counts)) if counts else (None, None)
+
+
 def load_model(path: str) -> LocalLDAModel:
     return LocalLDAModel.load(path)
 
@@ -269,3 +302,14 @@ VECTORIZE_TERMS_SQL = TOPIC_CORPUS_SQL.replace(
     "SELECT CAST(row_number() OVER (ORDER BY term_count DESC, term) - 1 AS INT) AS term_index, term, term_count,"
     " doc_count FROM counts ORDER BY term_count DESC, term LIMIT 134892",
 )
+DAILY_KEYWORDS_SQL = TOPIC_CORPUS_SQL.replace(
+    "SELECT * FROM corpus WHERE len(filtered_tokens) >= 5",
+    ", kept AS (SELECT day, list_distinct(filtered_tokens) AS terms FROM corpus WHERE len(filtered_tokens) >= 5),"
+    " days AS (SELECT day, count(*)::DOUBLE AS n, (SELECT count(*) FROM kept) - count(*) AS m FROM kept GROUP BY day),"
+    " uses AS (SELECT day, term, count(*)::BIGINT AS a FROM (SELECT day, unnest(terms) AS term FROM kept) GROUP BY day, term),"
+    " both_ AS (SELECT *, sum(a) OVER (PARTITION BY term) - a AS b FROM uses JOIN days USING (day) WHERE m > 0),"
+    " scored AS (SELECT day, term, a AS posts, round(2 * (a * ln(a / (n * ((a + b) / (n + m)))) + CASE WHEN b > 0"
+    " THEN b * ln(b / (m * ((a + b) / (n + m)))) ELSE 0 END), 6) AS score FROM both_ WHERE a / n > b / m)\n"
+    "SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, term) AS INT) AS rank, term, posts, score"
+    " FROM scored QUALIFY row_number() OVER (PARTITION BY day ORDER BY score DESC, term) <= 10",
+)

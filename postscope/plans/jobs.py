@@ -6,6 +6,8 @@ table is cleaned once and every later query prunes partitions and columns from P
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postscope.operators import approx as A
@@ -15,10 +17,12 @@ from postscope.operators import hashtags as H
 from postscope.operators import metrics as M
 from postscope.operators import quality as Q
 from postscope.operators import rankings as R
+from postscope.operators import reposts as RP
 from postscope.operators import search as S
 from postscope.operators import sentiment as N
 from postscope.operators import topics as TP
 from postscope.operators.current import merge_current_posts, with_capture_day
+from postscope.operators.report import example_view
 from postscope.operators.report import report_view as view_of_ranked
 from postscope.plans import study as ST
 from postscope.plans import topic_study as TS
@@ -31,6 +35,8 @@ from postscope.streaming import jobs as SJ
 from postscope.streaming.sources import post_file_stream
 from postscope.workspace import fresh_dir
 
+LOG = logging.getLogger("postscope.jobs")
+
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_clean_posts(spark, tables_dir)
@@ -220,11 +226,11 @@ def hashtag_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashtag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.hashtag_first_seen(_clean(spark, tables_dir))
+    return H.hashtag_first_seen(stored_clean_posts(spark, tables_dir, known_times=True))
 
 
 def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.hashtag_bursts(_clean(spark, tables_dir))
+    return H.hashtag_bursts(stored_clean_posts(spark, tables_dir, known_times=True))
 
 
 def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,11 +291,11 @@ def _study(spark: SparkSession, tables_dir: str):
 
 
 def topic_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TS.stored_corpus(spark, tables_dir)
+    return TS.stored_corpus(spark, tables_dir).select(*TP.CORPUS_COLUMNS)
 
 
 def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _study(spark, tables_dir).sample
+    return TS.stored_sample(spark, tables_dir).select(*TP.CORPUS_COLUMNS)
 
 
 def vectorize_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,6 +325,21 @@ def top_topic_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.top_topic_examples(study.infer(study.sample))
 
 
+def choose_topic_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.choose_topic_count(spark, tables_dir, fresh_dir(spark, "topic_count"))
+
+
+def example_post_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The neutral posts and the main topic's examples for display, each with its author's handle."""
+    study = _study(spark, tables_dir)
+    examples = TP.top_topic_examples(study.infer(study.sample), also=("screen_name",))
+    return example_view(N.neutral_examples(_scored(spark, tables_dir)), "neutral_examples").union(example_view(examples, "top_topic_examples"))
+
+
+def daily_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TP.daily_keywords(TS.stored_corpus(spark, tables_dir))
+
+
 def topic_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = _study(spark, tables_dir)
     return TP.topic_daily_trend(study.infer(study.corpus))
@@ -359,6 +380,25 @@ def mention_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.mention_communities(_clean(spark, tables_dir))
 
 
+def _linked_reposts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean posts with known times, and their reposts with the original of each, written once."""
+    clean = stored_clean_posts(spark, tables_dir, known_times=True)
+    path = fresh_dir(spark, "reposts")
+    RP.link_reposts(clean).write.parquet(path)
+    return clean, spark.read.parquet(path)
+
+
+def repost_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each original spread; logs how many reposts have no original in the data."""
+    clean, linked = _linked_reposts(spark, tables_dir)
+    LOG.info("%d reposts have no original in the data", RP.count_orphans(linked))
+    return RP.repost_cascades(clean, linked)
+
+
+def coordinated_reposters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.coordinated_reposters(_linked_reposts(spark, tables_dir)[1])
+
+
 # Streams -------------------------------------------------------------------------------------
 
 

@@ -12,6 +12,7 @@ from postscope.operators import hashtags as H
 from postscope.operators import metrics as M
 from postscope.operators import quality as Q
 from postscope.operators import rankings as R
+from postscope.operators import reposts as RP
 from postscope.operators import search as S
 from postscope.operators import sentiment as N
 from postscope.operators import topics as TP
@@ -120,5 +121,7 @@ def reference_sql() -> dict[str, str]:
         "write_rankings": WRITE_RANKINGS_SQL,
         "report_view": R.REPORT_VIEW_SQL,
         "topic_corpus": TP.TOPIC_CORPUS_SQL,
+        "daily_keywords": TP.DAILY_KEYWORDS_SQL,
+        "repost_cascades": RP.REPOST_CASCADES_SQL,
         "vectorize_terms": TP.VECTORIZE_TERMS_SQL,
     }

@@ -16,8 +16,9 @@ from postscope.operators import sentiment as N
 from postscope.operators import topics as TP
 from postscope.plans.store import stored_table
 from postscope.plans.tables import input_fingerprint, posts_path, stored_clean_posts, word_table
+from postscope.sources.posts import read_posts
 from postscope.sources.sinks import write_table_csv
-from postscope.workspace import job_dir
+from postscope.workspace import fresh_dir, job_dir
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -149,3 +150,50 @@ def study_report(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     rows += sentiment_results(spark, tables_dir, out)
     rows += topic_results(spark, tables_dir, out)
     return _manifest(spark, rows)
+
+
+def load_exports(spark: SparkSession, exports: str, words_dir: str) -> str:
+    """Read a folder of CSV exports once into a new tables folder, beside the word tables of words_dir."""
+    tables_dir = fresh_dir(spark, "exports")
+    read_posts(spark, exports).write.parquet(posts_path(tables_dir))
+    for name in ("lexicon", "modifiers", "stopwords"):
+        word_table(spark, words_dir, name).write.parquet(f"{tables_dir}/{name}.parquet")
+    return tables_dir
+
+
+def study_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the 24 results as (result, rank, name, value)."""
+    from postscope.plans import jobs
+
+    def lines(df: DataFrame, result: str, name: str, value: str, order: str | None = None) -> DataFrame:
+        rank = F.expr(f"row_number() over (order by {order})") if order else F.col("rank")  # ten rows, or one a day
+        return df.select(F.lit(result).alias("result"), rank.cast("int").alias("rank"), F.expr(name).cast("string").alias("name"), F.expr(value).cast("double").alias("value"))
+
+    topics = jobs.top_topic_examples(spark, tables_dir)
+    parts = [
+        jobs.headline_metrics(spark, tables_dir).select(F.col("metric").alias("result"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("name"), F.col("value").cast("double")),
+        jobs.study_rankings(spark, tables_dir).select(F.col("ranking").alias("result"), "rank", "name", F.col("value").cast("double")),
+        lines(jobs.daily_counts(spark, tables_dir), "daily_counts", "date", "total_tweets", "date"),
+        lines(jobs.top_posts_by_likes(spark, tables_dir), "top_posts_by_likes", "tweet_id", "favorite_count"),
+        lines(jobs.top_posts_by_reposts(spark, tables_dir), "top_posts_by_reposts", "tweet_id", "retweet_count"),
+        lines(jobs.top_posts_by_engagement(spark, tables_dir), "top_posts_by_engagement", "tweet_id", "bigint(favorite_count) + retweet_count"),
+        lines(jobs.most_positive(spark, tables_dir), "most_positive", "tweet_id", "sentiment"),
+        lines(jobs.most_negative(spark, tables_dir), "most_negative", "tweet_id", "sentiment"),
+        lines(jobs.neutral_examples(spark, tables_dir), "neutral_examples", "tweet_id", "sentiment", "tweet_id"),
+        lines(jobs.top_topics(spark, tables_dir), "top_topics", "topic", "occurrences", "occurrences desc, topic"),
+        lines(topics, "top_topic_examples", "tweet_id", "main_topic", "topic_distribution[main_topic] desc, tweet_id"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def study_from_exports(spark: SparkSession, exports: str, words_dir: str, out: str) -> DataFrame:
+    """Run the whole study over a folder of daily CSV exports: save its 24 results in out, return their lines.
+
+    Every *.csv file directly in the folder is read, and nothing else. words_dir holds the word tables.
+    """
+    tables_dir = load_exports(spark, exports, words_dir)
+    study_report(spark, tables_dir, out)
+    return study_lines(spark, tables_dir)

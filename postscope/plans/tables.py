@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postscope.functions.timestamps import has_file_day
+from postscope.functions.timestamps import has_file_day, is_valid_timestamp
 from postscope.operators.cleaning import clean_posts, validate_source_files
 from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DEFAULT_MONTH
 from postscope.sources.posts import load_posts_table, load_table
@@ -26,7 +26,11 @@ LOG = logging.getLogger("postscope.clean")
 
 STORED_CLEAN_SCHEMA = T.StructType(
     [f for f in CLEAN_SCHEMA.fields if f.name != "day"]
-    + [T.StructField("source_file", T.StringType()), T.StructField("day", T.DateType())]
+    + [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("time_repaired", T.BooleanType()),
+        T.StructField("day", T.DateType()),
+    ]
 )
 
 
@@ -84,7 +88,8 @@ def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(~has_file_day(F.col("source_file")) | F.col("source_file").isNull()).alias("bad_file_rows"),
     )
-    clean = clean_posts(observed, month=month, keep_source_file=True).observe(
+    marked = observed.withColumn("time_repaired", ~is_valid_timestamp(F.col("created_at")))
+    clean = clean_posts(marked, month=month, keep_source_file=True, extra_columns=("time_repaired",)).observe(
         kept_obs, F.count(F.lit(1)).alias("rows_kept")
     )
     (
@@ -103,13 +108,23 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_CLEAN_SCHEMA).option("basePath", path).parquet(path)
 
 
+def _clean_dir(spark: SparkSession, tables_dir: str, month: str) -> str:
+    layout = ",".join(STORED_CLEAN_SCHEMA.names)
+    return job_dir(spark, "clean", input_fingerprint(spark, posts_path(tables_dir), extra=month + layout))
+
+
 def stored_clean_posts(
-    spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, with_source_file: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    month: str = DEFAULT_MONTH,
+    with_source_file: bool = False,
+    known_times: bool = False,
 ) -> DataFrame:
-    """Clean posts of tables_dir, from the stored copy, writing it first when there is none."""
-    source = posts_path(tables_dir)
-    key = input_fingerprint(spark, source, extra=month)
-    target = job_dir(spark, "clean", key)
+    """Clean posts of tables_dir, from the stored copy, writing it first when there is none.
+
+    With known_times, created_at is null where cleaning had to invent the time of day.
+    """
+    source, target = posts_path(tables_dir), _clean_dir(spark, tables_dir, month)
     if not path_exists(spark, target + "/_SUCCESS"):
         staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
         audit = write_clean_table(load_posts_table(spark, source), staging, month)
@@ -125,6 +140,8 @@ def stored_clean_posts(
         if not fs.exists(jtarget):
             fs.rename(jstaging, jtarget)
     df = read_clean_table(spark, target)
+    if known_times:
+        df = df.withColumn("created_at", F.when(~F.col("time_repaired"), F.col("created_at")))
     cols = CLEAN_COLUMNS + (["source_file"] if with_source_file else [])
     return df.select(*cols)
 
@@ -132,8 +149,7 @@ def stored_clean_posts(
 def clean_audit(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> dict:
     """Rows read and rows kept when the clean table of tables_dir was written."""
     stored_clean_posts(spark, tables_dir, month)
-    key = input_fingerprint(spark, posts_path(tables_dir), extra=month)
-    path = job_dir(spark, "clean", key) + "/_AUDIT.json"
+    path = _clean_dir(spark, tables_dir, month) + "/_AUDIT.json"
     fs, jpath = _hadoop_fs(spark, path)
     stream = fs.open(jpath)
     try:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,19 +52,34 @@ class TopicStudy:
 def _study_base(spark: SparkSession, tables_dir: str) -> str:
     stop_path = f"{tables_dir.rstrip('/')}/stopwords.parquet"
     key = input_fingerprint(spark, posts_path(tables_dir), extra=input_fingerprint(spark, stop_path))
-    return job_dir(spark, "topics", key)
+    return job_dir(spark, "topic-study", key)
 
 
 def stored_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic corpus of tables_dir, written once per input."""
+    """The topic corpus of tables_dir with each post's handle, written once per input."""
     stop_words = TP.stop_word_list(word_table(spark, tables_dir, "stopwords"))
     return stored_table(
         spark,
         f"{_study_base(spark, tables_dir)}/corpus",
-        lambda: TP.topic_corpus(stored_clean_posts(spark, tables_dir), stop_words),
+        lambda: TP.topic_corpus(stored_clean_posts(spark, tables_dir), stop_words, also=("screen_name",)),
     )
 
 
+def stored_sample(spark: SparkSession, tables_dir: str, n: int = TP.DEFAULT_SAMPLE, seed: int = TP.DEFAULT_SEED) -> DataFrame:
+    """The random sample of the corpus that models are fitted on, written once per input."""
+
+    def write_sample(df: DataFrame, path: str) -> None:
+        (
+            df.repartition(SAMPLE_PARTITIONS, "tweet_id")
+            .sortWithinPartitions("tweet_id", "text")
+            .write.mode("overwrite")
+            .parquet(path)
+        )
+
+    path = f"{_study_base(spark, tables_dir)}/sample-n{n}-s{seed}"
+    return stored_table(spark, path, lambda: TP.sample_posts(stored_corpus(spark, tables_dir), n, seed), write_sample)
+
+
 def topic_study(
     spark: SparkSession,
     tables_dir: str,
@@ -79,18 +94,7 @@ def topic_study(
     params = f"n{n}-s{seed}"
     corpus = stored_corpus(spark, tables_dir)
 
-    def draw() -> DataFrame:
-        return TP.sample_posts(corpus, n, seed)
-
-    def write_sample(df: DataFrame, path: str) -> None:
-        (
-            df.repartition(SAMPLE_PARTITIONS, "tweet_id")
-            .sortWithinPartitions("tweet_id", "text")
-            .write.mode("overwrite")
-            .parquet(path)
-        )
-
-    sample = stored_table(spark, f"{base}/sample-{params}", draw, write_sample)
+    sample = stored_sample(spark, tables_dir, n, seed)
     vocab = stored_table(
         spark, f"{base}/vocab-{params}-m{min_posts}-c{cap}",
         lambda: TP.vectorize_terms(sample, min_posts, cap),
@@ -108,6 +112,35 @@ def topic_study(
     return TopicStudy(spark, tables_dir, corpus, sample, vocab, vocabulary, cv, model, k)
 
 
+def choose_topic_count(spark: SparkSession, tables_dir: str, out: str, counts: tuple[int, ...] = (10, 25, 50)) -> DataFrame:
+    """Fit a model of each size on nine tenths of the sample and compare them on the rest.
+
+    One row per size; the one with the lowest log perplexity is chosen, the smaller of equals, and
+    saved with its vocabulary as out/model and out/vocabulary. Without a vocabulary or a held-out
+    post that uses it, measures are null and the smallest size is chosen.
+    """
+    sample = stored_sample(spark, tables_dir)
+    fit_rows, held = sample.where(~TP.is_held_out()), sample.where(TP.is_held_out())
+    TP.vectorize_terms(fit_rows).write.parquet(f"{out}/vocabulary")
+    vocabulary = TP.vocabulary_list(spark.read.parquet(f"{out}/vocabulary"))
+    models, rows = {}, []
+    if vocabulary:
+        cv = TP.vectorizer(vocabulary)
+        fit_rows = cv.transform(fit_rows)
+        known = StopWordsRemover(inputCol="filtered_tokens", outputCol="_unknown", stopWords=vocabulary, caseSensitive=True)
+        held = cv.transform(known.transform(held).where(F.size("_unknown") < F.size("filtered_tokens")))
+    for k in sorted(set(counts)):
+        measures = (None, None)
+        if vocabulary:
+            models[k] = TP.fit_lda(fit_rows, k)
+            measures = TP.held_out_quality(held, models[k], k)
+        rows.append((k, *measures))
+    chosen = min(rows, key=lambda r: (float("inf") if r[1] is None else r[1], r[0]))[0]
+    if chosen in models:
+        models[chosen].save(f"{out}/model")
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in rows], "k int, log_perplexity double, largest_share double, chosen boolean")
+
+
 def scored_topic_rows(study: TopicStudy) -> DataFrame:
     """Every corpus row with its main topic and the sentiment of the same clean row."""
     spark, tables_dir = study.spark, study.tables_dir
