@@ -74,13 +74,9 @@ def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -
 
     Row counts and the number of rows from files without a day of the month are observed while
     writing, so the input is scanned once. When any file lacks a day, the job fails after the
-    write and the caller publishes nothing. An input with fewer splits than cores (a single
-    large file) is spread round-robin first so cleaning runs on every core.
+    write and the caller publishes nothing. Rows are gathered by day before they are written, so a
+    day has few files; adaptive execution splits large days over several tasks.
     """
-    spark = raw.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        raw = raw.repartition(cores)
     read_obs = Observation("rows_read")
     kept_obs = Observation("rows_kept")
     observed = raw.observe(
@@ -94,6 +90,7 @@ def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -
     )
     (
         clean.select(*[f.name for f in STORED_CLEAN_SCHEMA.fields])
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 5_000_000)
         .partitionBy("day")
