@@ -1,12 +1,12 @@
 """A current-posts table: one row per post id, the most recently captured version.
 
-The table is partitioned by the post's day, and each day keeps numbered versions:
-table/day=D/v=N. A merge rewrites only the days it touches: the days of the new rows, plus
-the days that already hold one of their ids, found from the id and day columns alone. For
-each touched day it writes version N+1 of the rows chosen per id: latest capture day, then
-most likes, then most reposts. The choice is a max_by aggregate combined map-side, so an id
-with many captures costs one row per partition before the shuffle. Readers take the latest
-complete version of every day, and earlier versions stay readable.
+A merge rewrites only the days it touches: the days of the new rows, plus the days that already
+hold one of their ids, found from the id and day columns alone. Their rows go to a new folder, and
+then a small list of every day's folder is written, which is the table's new version. Readers use
+the latest complete list, so they see all of a merge or nothing of it, and earlier versions stay
+readable. The row of each id is chosen by latest capture day, then most likes, then most reposts,
+with a max_by aggregate combined map-side, so an id with many captures costs one row per partition
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.files import finished_folders
 from postscope.functions.timestamps import file_date
 from postscope.schema import CLEAN_COLUMNS, DEFAULT_MONTH
 
@@ -36,75 +37,48 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return sorted(finished_folders(spark, f"{table_dir}/versions/v=*"))
 
 
-def day_versions(spark: SparkSession, table_dir: str) -> dict[str, int]:
-    """The latest complete version of every day partition: {'2020-10-01': 3, ...}."""
-    fs, root, jvm = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return {}
-    out: dict[str, int] = {}
-    for day_dir in fs.listStatus(root):
-        name = day_dir.getPath().getName()
-        if not name.startswith("day="):
-            continue
-        done = [
-            int(v.getPath().getName()[2:])
-            for v in fs.listStatus(day_dir.getPath())
-            if v.getPath().getName().startswith("v=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(v.getPath(), "_SUCCESS"))
-        ]
-        if done:
-            out[name[4:]] = max(done)
-    return out
+def day_folders(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The folder that holds each day's rows in the latest version: {'2020-10-01': 'merge-0-...', ...}."""
+    versions = _versions(spark, table_dir)
+    return {r["day"]: r["folder"] for r in spark.read.parquet(versions[-1]).collect()} if versions else {}  # one row for each day
 
 
-def _paths(table_dir: str, versions: dict[str, int], days=None) -> list[str]:
-    return [f"{table_dir}/day={d}/v={v}" for d, v in sorted(versions.items()) if days is None or d in days]
+def _read_days(spark: SparkSession, table_dir: str, folders: dict[str, str]) -> DataFrame | None:
+    paths = [f"{table_dir}/{folder}/_day={day}" for day, folder in sorted(folders.items())]
+    return spark.read.parquet(*paths).select(*CURRENT_COLUMNS) if paths else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = day_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(*_paths(table_dir, versions)).select(*CURRENT_COLUMNS)
+    """The latest version of the table; None before the first merge."""
+    return _read_days(spark, table_dir, day_folders(spark, table_dir))
 
 
 def merge_current_posts(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
     """Merge update rows (current-table columns) into the table; return the current table.
 
     A newer capture replaces the stored row and an older one is ignored, so merging the same
-    rows again changes nothing.
+    rows again changes nothing. One merge runs at a time. Merging no rows into no table gives no rows.
     """
     updates = updates.select(*CURRENT_COLUMNS)
-    versions = day_versions(spark, table_dir)
-    current = read_current(spark, table_dir)
+    number, folders = len(_versions(spark, table_dir)), day_folders(spark, table_dir)
+    current = _read_days(spark, table_dir, folders)
     touched = updates.select("day")
     if current is not None:
         holding = current.select("tweet_id", "day").join(updates.select("tweet_id").distinct(), "tweet_id", "left_semi")
         touched = touched.unionByName(holding.select("day"))
-    # Days are a short list: one entry per calendar day present.
-    days = sorted(str(r[0]) for r in touched.distinct().collect())
-    merged_input = updates
-    old_paths = _paths(table_dir, versions, set(days))
-    if old_paths:
-        merged_input = spark.read.parquet(*old_paths).select(*CURRENT_COLUMNS).unionByName(updates)
-    staging = f"{table_dir}/_merge-{uuid.uuid4().hex[:12]}"
-    latest_versions(merged_input).withColumn("_day", F.col("day")).write.partitionBy("_day").parquet(staging)
-    fs, _, jvm = _fs(spark, table_dir)
-    Path = jvm.org.apache.hadoop.fs.Path
-    written = {st.getPath().getName()[len("_day="):]: st.getPath() for st in fs.listStatus(Path(staging)) if st.getPath().getName().startswith("_day=")}
-    for d in days:
-        target = Path(f"{table_dir}/day={d}/v={versions.get(d, -1) + 1}")
-        fs.mkdirs(target.getParent())
-        if d in written:
-            fs.rename(written[d], target)
-        else:
-            # Every row of this day moved to another day: an empty version replaces it.
-            fs.mkdirs(target)
-        fs.create(Path(target, "_SUCCESS"), True).close()
-    return read_current(spark, table_dir)
+    days = {str(r[0]) for r in touched.distinct().collect()}  # one entry for each calendar day
+    if not days:
+        return updates if current is None else current
+    old = _read_days(spark, table_dir, {day: folder for day, folder in folders.items() if day in days})
+    merged = latest_versions(updates if old is None else old.unionByName(updates))
+    folder = f"merge-{number}-{uuid.uuid4().hex[:12]}"
+    merged.withColumn("_day", F.col("day")).hint("rebalance", "_day").write.partitionBy("_day").parquet(f"{table_dir}/{folder}")
+    kept = {str(r[0]) for r in spark.read.parquet(f"{table_dir}/{folder}").select("day").distinct().collect()}
+    version = {day: where for day, where in folders.items() if day not in days} | dict.fromkeys(kept, folder)
+    listed = spark.createDataFrame(sorted(version.items()), "day string, folder string").coalesce(1)
+    listed.write.parquet(f"{table_dir}/versions/v={number:08d}-{uuid.uuid4().hex[:12]}")
+    return _read_days(spark, table_dir, version)

@@ -44,6 +44,23 @@ def top_users_by_reposts(df: DataFrame, k: int = 10) -> DataFrame:
     return grouped_top_k(df, "screen_name", k, "reposts", F.sum(F.col("retweet_count").cast("bigint")))
 
 
+def user_rankings(df: DataFrame, k: int = 10) -> DataFrame:
+    """The five rankings of handles as (ranking, rank, name, value), from one aggregate by handle.
+
+    Each equals the function of its name; a handle without originals or reposts is not ranked by them.
+    """
+    of_kind = {"top_posters": False, "top_reposters": True}
+    sums = {"top_users_by_likes": "favorite_count", "top_users_by_reposts": "retweet_count"}
+    totals = df.groupBy("screen_name").agg(
+        *[F.nullif(F.count_if(F.col("retweeted") == F.lit(kind)), F.lit(0)).alias(name) for name, kind in of_kind.items()],
+        F.count(F.lit(1)).alias("top_active_users"),
+        *[F.sum(F.col(column).cast("bigint")).alias(name) for name, column in sums.items()],
+    )
+    values = totals.unpivot("screen_name", [*of_kind, "top_active_users", *sums], "ranking", "value")
+    ranked = per_group_top_k(values.where("value is not null"), "ranking", "value", ["screen_name"], k)
+    return ranked.select("ranking", "rank", F.col("screen_name").alias("name"), "value")
+
+
 def top_places(df: DataFrame, k: int = 10) -> DataFrame:
     return grouped_top_k(df, "place_name", k)
 

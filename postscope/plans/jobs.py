@@ -10,6 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postscope.files import is_folder
 from postscope.operators import approx as A
 from postscope.operators import full_sentiment as FS
 from postscope.operators import graph as G
@@ -26,7 +27,6 @@ from postscope.operators.report import example_view
 from postscope.operators.report import report_view as view_of_ranked
 from postscope.plans import study as ST
 from postscope.plans import topic_study as TS
-from postscope.plans.store import is_folder
 from postscope.plans.tables import raw_posts, stored_clean_posts, word_table
 from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from postscope.sources import landing as L
@@ -311,8 +311,7 @@ def describe_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    study = _study(spark, tables_dir)
-    return study.infer(study.corpus).select("tweet_id", "day", "topic_distribution", "main_topic")
+    return _study(spark, tables_dir).inferred_corpus().select("tweet_id", "day", "topic_distribution", "main_topic")
 
 
 def top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,12 +340,11 @@ def daily_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    study = _study(spark, tables_dir)
-    return TP.topic_daily_trend(study.infer(study.corpus))
+    return TP.topic_daily_trend(_study(spark, tables_dir).inferred_corpus())
 
 
 def topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TP.topic_sentiment(TS.scored_topic_rows(_study(spark, tables_dir)))
+    return TP.topic_sentiment(_study(spark, tables_dir).inferred_corpus())
 
 
 # Approximate and graph queries ---------------------------------------------------------------
@@ -454,10 +452,13 @@ def stream_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every delivery of the landing log, 100 deliveries per batch, into a fresh table."""
+    """Load every delivery of the landing log, 100 deliveries per batch, into a fresh table.
+
+    The posts are first laid out by file, in one pass, so that each batch reads its own files only.
+    """
     target = fresh_dir(spark, "incremental_ingest")
     landings = word_table(spark, tables_dir, "landings")
-    L.ingest_landings(spark, landings, raw_posts(spark, tables_dir), target, max_deliveries_per_batch=100)
+    L.ingest_landings(spark, landings, L.by_file(raw_posts(spark, tables_dir), f"{target}/files"), target, max_deliveries_per_batch=100)
     return L.current_clean_table(spark, target)
 
 
@@ -488,11 +489,7 @@ def study_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
     parts = [
         SK.ranking_rows("top_languages", R.top_languages(clean), "lang", "posts"),
-        SK.ranking_rows("top_posters", R.top_posters(clean), "screen_name", "posts"),
-        SK.ranking_rows("top_reposters", R.top_reposters(clean), "screen_name", "posts"),
-        SK.ranking_rows("top_active_users", R.top_active_users(clean), "screen_name", "posts"),
-        SK.ranking_rows("top_users_by_likes", R.top_users_by_likes(clean), "screen_name", "likes"),
-        SK.ranking_rows("top_users_by_reposts", R.top_users_by_reposts(clean), "screen_name", "reposts"),
+        R.user_rankings(clean),
         SK.ranking_rows("top_hashtags", H.top_hashtags(clean), "hashtag", "count"),
         SK.ranking_rows("top_mentions", H.top_mentions(clean), "mention", "count"),
     ]

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postscope.files import fingerprint, stored_table
 from postscope.operators import metrics as M
 from postscope.operators import rankings as R
 from postscope.operators import sentiment as N
 from postscope.operators import topics as TP
-from postscope.plans.store import stored_table
-from postscope.plans.tables import input_fingerprint, posts_path, stored_clean_posts, word_table
+from postscope.plans.tables import posts_path, stored_clean_posts, word_table
 from postscope.sources.posts import read_posts
 from postscope.sources.sinks import write_table_csv
 from postscope.workspace import fresh_dir, job_dir
@@ -54,11 +54,7 @@ RANKING_RESULTS = {
 def stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored originals of tables_dir, written once per input under the shared folder."""
     d = tables_dir.rstrip("/")
-    key = input_fingerprint(
-        spark,
-        posts_path(d),
-        extra=input_fingerprint(spark, f"{d}/lexicon.parquet") + input_fingerprint(spark, f"{d}/modifiers.parquet"),
-    )
+    key = fingerprint(spark, posts_path(d), f"{d}/lexicon.parquet", f"{d}/modifiers.parquet")
 
     def build() -> DataFrame:
         prepared = N.prepare_sentiment_text(stored_clean_posts(spark, d))

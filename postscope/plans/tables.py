@@ -7,15 +7,13 @@ filters prune partitions and a lost executor recomputes from files, not from lin
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postscope.files import fingerprint, noted_facts, stored_folder
 from postscope.functions.timestamps import has_file_day, is_valid_timestamp
 from postscope.operators.cleaning import clean_posts, validate_source_files
 from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DEFAULT_MONTH
@@ -46,29 +44,6 @@ def word_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return load_table(spark, tables_dir, name)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def input_fingerprint(spark: SparkSession, path: str, extra: str = "") -> str:
-    """A short hash of the files under path: names, sizes and modification times."""
-    fs, jpath = _hadoop_fs(spark, path)
-    it = fs.listFiles(jpath, True)
-    entries = []
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    digest = hashlib.sha1(("\n".join(sorted(entries)) + "\n" + extra).encode()).hexdigest()
-    return digest[:16]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -> dict:
     """Clean raw posts into target, partitioned by day; return rows read and rows kept.
 
@@ -91,8 +66,7 @@ def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -
     (
         clean.select(*[f.name for f in STORED_CLEAN_SCHEMA.fields])
         .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 5_000_000)
+        .write.option("maxRecordsPerFile", 5_000_000)
         .partitionBy("day")
         .parquet(target)
     )
@@ -105,9 +79,19 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_CLEAN_SCHEMA).option("basePath", path).parquet(path)
 
 
-def _clean_dir(spark: SparkSession, tables_dir: str, month: str) -> str:
-    layout = ",".join(STORED_CLEAN_SCHEMA.names)
-    return job_dir(spark, "clean", input_fingerprint(spark, posts_path(tables_dir), extra=month + layout))
+def _clean_folder(spark: SparkSession, tables_dir: str, month: str) -> str:
+    """The folder of the clean table of tables_dir, which is written first when there is none."""
+    source, layout = posts_path(tables_dir), ",".join(STORED_CLEAN_SCHEMA.names)
+
+    def write(folder: str) -> dict:
+        audit = write_clean_table(load_posts_table(spark, source), folder, month)
+        LOG.info(
+            "cleaned %s: %d rows read, %d kept, %d removed",
+            source, audit["rows_read"], audit["rows_kept"], audit["rows_read"] - audit["rows_kept"],
+        )
+        return audit
+
+    return stored_folder(spark, job_dir(spark, "clean", fingerprint(spark, source, extra=month + layout)), write)
 
 
 def stored_clean_posts(
@@ -121,22 +105,7 @@ def stored_clean_posts(
 
     With known_times, created_at is null where cleaning had to invent the time of day.
     """
-    source, target = posts_path(tables_dir), _clean_dir(spark, tables_dir, month)
-    if not path_exists(spark, target + "/_SUCCESS"):
-        staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-        audit = write_clean_table(load_posts_table(spark, source), staging, month)
-        LOG.info(
-            "cleaned %s: %d rows read, %d kept, %d removed",
-            source, audit["rows_read"], audit["rows_kept"], audit["rows_read"] - audit["rows_kept"],
-        )
-        fs, jstaging = _hadoop_fs(spark, staging)
-        out = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging + "/_AUDIT.json"), True)
-        out.write(bytearray(json.dumps(audit).encode()))
-        out.close()
-        _, jtarget = _hadoop_fs(spark, target)
-        if not fs.exists(jtarget):
-            fs.rename(jstaging, jtarget)
-    df = read_clean_table(spark, target)
+    df = read_clean_table(spark, _clean_folder(spark, tables_dir, month))
     if known_times:
         df = df.withColumn("created_at", F.when(~F.col("time_repaired"), F.col("created_at")))
     cols = CLEAN_COLUMNS + (["source_file"] if with_source_file else [])
@@ -145,15 +114,4 @@ def stored_clean_posts(
 
 def clean_audit(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> dict:
     """Rows read and rows kept when the clean table of tables_dir was written."""
-    stored_clean_posts(spark, tables_dir, month)
-    path = _clean_dir(spark, tables_dir, month) + "/_AUDIT.json"
-    fs, jpath = _hadoop_fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        text = reader.readLine()
-    finally:
-        stream.close()
-    return json.loads(text)
+    return noted_facts(spark, _clean_folder(spark, tables_dir, month))

@@ -13,11 +13,11 @@ from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscope.operators import sentiment as N
+from postscope.files import fingerprint, stored_model, stored_table
 from postscope.operators import topics as TP
-from postscope.operators.search import originals, posts_in_language
-from postscope.plans.store import stored_model, stored_table
-from postscope.plans.tables import input_fingerprint, posts_path, stored_clean_posts, word_table
+from postscope.operators.search import posts_in_language
+from postscope.plans.study import stored_scores
+from postscope.plans.tables import posts_path, word_table
 from postscope.workspace import job_dir
 
 # Partitions of the stored sample: a fixed layout makes a seeded fit repeatable.
@@ -35,6 +35,7 @@ class TopicStudy:
     vectorizer: CountVectorizerModel
     model: object
     k: int
+    name: str
 
     def features(self, df: DataFrame) -> DataFrame:
         return self.vectorizer.transform(df)
@@ -42,6 +43,11 @@ class TopicStudy:
     def infer(self, df: DataFrame) -> DataFrame:
         return TP.infer_topics(self.features(df), self.model, self.k)
 
+    def inferred_corpus(self) -> DataFrame:
+        """Every corpus post with its sentiment, topic mixture and main topic, inferred once per model."""
+        columns = ("tweet_id", "day", "sentiment", "topic_distribution", "main_topic")
+        return stored_table(self.spark, f"{self.name}-inferred", lambda: self.infer(self.corpus).select(*columns))
+
     def term_weights(self) -> DataFrame:
         return TP.topic_term_weights(self.model, len(self.vocabulary))
 
@@ -50,19 +56,18 @@ class TopicStudy:
 
 
 def _study_base(spark: SparkSession, tables_dir: str) -> str:
-    stop_path = f"{tables_dir.rstrip('/')}/stopwords.parquet"
-    key = input_fingerprint(spark, posts_path(tables_dir), extra=input_fingerprint(spark, stop_path))
-    return job_dir(spark, "topic-study", key)
+    words = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("stopwords", "lexicon", "modifiers")]
+    return job_dir(spark, "topic-study", fingerprint(spark, posts_path(tables_dir), *words))
 
 
 def stored_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic corpus of tables_dir with each post's handle, written once per input."""
-    stop_words = TP.stop_word_list(word_table(spark, tables_dir, "stopwords"))
-    return stored_table(
-        spark,
-        f"{_study_base(spark, tables_dir)}/corpus",
-        lambda: TP.topic_corpus(stored_clean_posts(spark, tables_dir), stop_words, also=("screen_name",)),
-    )
+    """The topic corpus of tables_dir with each post's handle and sentiment, written once per input."""
+
+    def build() -> DataFrame:
+        scored = posts_in_language(stored_scores(spark, tables_dir), "en").select("tweet_id", "day", "text", "screen_name", "sentiment")
+        return TP.corpus_from_prepared(scored, TP.stop_word_list(word_table(spark, tables_dir, "stopwords")))
+
+    return stored_table(spark, f"{_study_base(spark, tables_dir)}/corpus", build)
 
 
 def stored_sample(spark: SparkSession, tables_dir: str, n: int = TP.DEFAULT_SAMPLE, seed: int = TP.DEFAULT_SEED) -> DataFrame:
@@ -72,8 +77,7 @@ def stored_sample(spark: SparkSession, tables_dir: str, n: int = TP.DEFAULT_SAMP
         (
             df.repartition(SAMPLE_PARTITIONS, "tweet_id")
             .sortWithinPartitions("tweet_id", "text")
-            .write.mode("overwrite")
-            .parquet(path)
+            .write.parquet(path)
         )
 
     path = f"{_study_base(spark, tables_dir)}/sample-n{n}-s{seed}"
@@ -103,13 +107,14 @@ def topic_study(
     if not vocabulary:
         raise ValueError("the topic vocabulary is empty: too few corpus posts for the minimum document count")
     cv = TP.vectorizer(vocabulary)
+    name = f"{base}/model-{params}-m{min_posts}-c{cap}-k{k}-i{max_iter}"
     model = stored_model(
         spark,
-        f"{base}/model-{params}-m{min_posts}-c{cap}-k{k}-i{max_iter}",
+        name,
         lambda: TP.fit_lda(cv.transform(sample), k, max_iter, seed),
         TP.load_model,
     )
-    return TopicStudy(spark, tables_dir, corpus, sample, vocab, vocabulary, cv, model, k)
+    return TopicStudy(spark, tables_dir, corpus, sample, vocab, vocabulary, cv, model, k, name)
 
 
 def choose_topic_count(spark: SparkSession, tables_dir: str, out: str, counts: tuple[int, ...] = (10, 25, 50)) -> DataFrame:
@@ -139,18 +144,3 @@ def choose_topic_count(spark: SparkSession, tables_dir: str, out: str, counts: t
     if chosen in models:
         models[chosen].save(f"{out}/model")
     return spark.createDataFrame([(*r, r[0] == chosen) for r in rows], "k int, log_perplexity double, largest_share double, chosen boolean")
-
-
-def scored_topic_rows(study: TopicStudy) -> DataFrame:
-    """Every corpus row with its main topic and the sentiment of the same clean row."""
-    spark, tables_dir = study.spark, study.tables_dir
-    clean = stored_clean_posts(spark, tables_dir)
-    base = posts_in_language(originals(clean), "en")
-    scored = N.score_sentiment(
-        N.prepare_sentiment_text(base),
-        word_table(spark, tables_dir, "lexicon"),
-        word_table(spark, tables_dir, "modifiers"),
-    )
-    stop_words = TP.stop_word_list(word_table(spark, tables_dir, "stopwords"))
-    corpus = TP.corpus_from_prepared(scored.select("tweet_id", "day", "text", "sentiment"), stop_words)
-    return study.infer(corpus).select("tweet_id", "day", "main_topic", F.col("sentiment"))

@@ -22,9 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.files import finished_folders
 from postscope.functions.timestamps import has_file_day
 from postscope.operators.cleaning import CLEAN_WITH_FILE_SQL, clean_posts
-from postscope.plans.store import finished_folders
 from postscope.schema import CLEAN_COLUMNS, DEFAULT_MONTH
 
 LOADED = "loaded"
@@ -77,6 +77,12 @@ def landed_file_reader(spark: SparkSession, folder: str) -> Callable[[list[str]]
     return lambda names: read_post_files(spark, [f"{base}/{n}" for n in names])
 
 
+def by_file(raw: DataFrame, folder: str) -> DataFrame:
+    """Raw rows stored with a partition for each source_file; filters on it skip all other files."""
+    raw.hint("rebalance", "source_file").write.partitionBy("source_file").parquet(folder)
+    return raw.sparkSession.read.schema(raw.schema).parquet(folder)
+
+
 def ingest_landings(
     spark: SparkSession,
     landings: DataFrame,
@@ -89,7 +95,7 @@ def ingest_landings(
     """Load pending deliveries into target; return the number of batches committed by this call.
 
     raw is either a table of raw rows carrying source_file, filtered to each batch's files with
-    a pushed-down IN filter, or a function reading the rows of named files (such as
+    a pushed-down IN filter (see by_file for many batches), or a function reading the rows of named files (such as
     landed_file_reader), so a batch reads only its own files. max_batches stops early, as a
     stopped job would; a later call resumes after the last committed batch.
     """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postscope.files import finished_folders
 from postscope.functions.text import hashtag_tags
 from postscope.functions.timestamps import utc_instant
 from postscope.operators import sentiment as N
@@ -47,25 +48,10 @@ def start_clean_posts(raw: DataFrame, output: str, checkpoint: str, month: str =
     return writer.trigger(**(trigger or {"availableNow": True})).start(output)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
 def latest_snapshot(spark: SparkSession, output: str, before: int | None = None) -> int | None:
     """The batch up to which the newest complete snapshot reaches (below `before`), if any."""
-    fs, root, jvm = _fs(spark, f"{output}/{SNAPSHOTS}")
-    if not fs.exists(root):
-        return None
-    done = [
-        int(st.getPath().getName()[len("upto="):])
-        for st in fs.listStatus(root)
-        if st.getPath().getName().startswith("upto=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    done = [d for d in done if before is None or d < before]
-    return max(done) if done else None
+    done = [int(folder.rpartition("=")[2]) for folder in finished_folders(spark, f"{output}/{SNAPSHOTS}/upto=*")]
+    return max((d for d in done if before is None or d < before), default=None)
 
 
 def _updates_since_snapshot(

@@ -171,7 +171,7 @@ def test_landing_loads_read_only_their_files(spark, scratch):
 
 
 def test_current_posts_rewrite_only_touched_days(spark, scratch):
-    from postscope.operators.current import day_versions
+    from postscope.operators.current import day_folders
 
     table = os.path.join(scratch, "current_days")
 
@@ -183,13 +183,16 @@ def test_current_posts_rewrite_only_touched_days(spark, scratch):
         {"tweet_id": "2", "created_at": "2020-10-02 10:00:00", "source_file": "posts_oct_2_a.csv"},
         {"tweet_id": "3", "created_at": None, "source_file": "posts_oct_3_a.csv"},
     ]))
-    assert day_versions(spark, table) == {"2020-10-01": 0, "2020-10-02": 0, "2020-10-03": 0}
+    def merges():
+        return {day: int(folder.split("-")[1]) for day, folder in day_folders(spark, table).items()}
+
+    assert merges() == {"2020-10-01": 0, "2020-10-02": 0, "2020-10-03": 0}
     # A later capture of 2, and a capture of 3 whose repaired time now falls on day 5.
     current = merge_current_posts(spark, table, rows([
         {"tweet_id": "2", "created_at": "2020-10-02 10:00:00", "favorite_count": 4, "source_file": "posts_oct_4_a.csv"},
         {"tweet_id": "3", "created_at": None, "favorite_count": 1, "source_file": "posts_oct_5_a.csv"},
     ]))
-    assert day_versions(spark, table) == {"2020-10-01": 0, "2020-10-02": 1, "2020-10-03": 1, "2020-10-05": 0}
+    assert merges() == {"2020-10-01": 0, "2020-10-02": 1, "2020-10-05": 1}  # nothing is left on day 3
     got = {r.tweet_id: (r.favorite_count, str(r.day), str(r.captured_day)) for r in current.collect()}
     assert got == {
         "1": (0, "2020-10-01", "2020-10-01"),
