@@ -37,11 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("--tables", required=True, help="folder holding posts.parquet and the word tables")
     q.add_argument("--rows", type=int, default=20, help="rows to show when no --out is given")
-    q.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    q.add_argument("--out", help="write the result to this new folder as Parquet instead of showing it")
     r = sub.add_parser("report", help="run the whole study and save its results")
     r.add_argument("--tables", required=True)
     r.add_argument("--exports", help="read posts from the CSV exports in this folder; --tables then needs the word tables only")
-    r.add_argument("--out", required=True)
+    r.add_argument("--out", required=True, help="new folder for the results")
     args = parser.parse_args(argv)
 
     queries = _queries()
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown query {args.name!r}; see 'python -m postscope list'")
         df = queries[args.name](spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(args.rows, truncate=80)
         return 0

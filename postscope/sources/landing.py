@@ -6,26 +6,28 @@ batches. Each batch is handled in three steps:
 1. its deliveries are judged: a loadable file name ends in '.csv' and its third '_' part is a
    day number 1 to 31; anything else is rejected with a reason and loads nothing;
 2. the clean rows of each loadable file, from its latest delivery in the batch, are written to
-   data/batch=N, partitioned by day;
-3. the judged deliveries are written to deliveries/batch=N, which commits the batch.
+   data/batch=ID, partitioned by day;
+3. the judged deliveries are written to deliveries/batch=ID, which commits the batch.
 
-A restart skips every delivery already in a committed batch. A batch that died before its
-commit is redone with the same deliveries and overwrites its own data folder, so no row is lost
-or doubled. Readers see, for each file, only the rows of its latest committed delivery, so a
+A restart skips every delivery already in a committed batch. The deliveries of a batch that died
+before its commit are loaded again under another id, and only committed batches are read, so no
+row is lost or doubled. Readers see, for each file, only the rows of its latest committed delivery, so a
 re-delivered file replaces its earlier rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postscope.files import finished_folders
 from postscope.functions.timestamps import has_file_day
 from postscope.operators.cleaning import CLEAN_WITH_FILE_SQL, clean_posts
-from postscope.schema import CLEAN_COLUMNS, DEFAULT_MONTH
+from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DEFAULT_MONTH
 
 LOADED = "loaded"
 REJECTED = "rejected"
@@ -42,7 +44,7 @@ def judge_deliveries(landings: DataFrame) -> DataFrame:
         .when(~has_file_day(name), F.lit("no day of the month in the third '_' part"))
     )
     return landings.select(
-        "landing_id",
+        F.col("landing_id").cast("long").alias("landing_id"),
         "file_name",
         "landed_at",
         F.when(reason.isNull(), F.lit(LOADED)).otherwise(F.lit(REJECTED)).alias("status"),
@@ -105,15 +107,14 @@ def ingest_landings(
     while max_batches is None or done < max_batches:
         committed = committed_deliveries(spark, target)
         pending = landings
-        next_batch = 0
         if committed is not None:
             pending = landings.join(committed.select("landing_id"), "landing_id", "left_anti")
-            next_batch = (committed.agg(F.max("batch")).first()[0] or 0) + 1
         ordered = pending.orderBy(*_arrival_order())
         if max_deliveries_per_batch is not None:
             ordered = ordered.limit(max_deliveries_per_batch)
-        staged = f"{target}/pending/batch={next_batch}"
-        judge_deliveries(ordered).write.mode("overwrite").parquet(staged)
+        name = f"batch={uuid.uuid4().hex}"
+        staged = f"{target}/pending/{name}"
+        judge_deliveries(ordered).write.parquet(staged)
         batch = spark.read.parquet(staged)
         if batch.limit(1).count() == 0:
             break
@@ -127,8 +128,8 @@ def ingest_landings(
         else:
             picked = raw.join(latest, "source_file")
         rows = clean_posts(picked, month=month, extra_columns=("source_file", "landing_id"))
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{target}/data/batch={next_batch}")
-        batch.write.mode("overwrite").parquet(f"{target}/deliveries/batch={next_batch}")
+        rows.write.partitionBy("day").parquet(f"{target}/data/{name}")
+        batch.write.parquet(f"{target}/deliveries/{name}")
         done += 1
     return done
 
@@ -145,11 +146,12 @@ def current_clean_table(spark: SparkSession, target: str) -> DataFrame:
     committed = committed_deliveries(spark, target)
     if committed is None:
         raise ValueError(f"nothing has been loaded into {target}")
-    batches = [r[0] for r in committed.select("batch").distinct().collect()]
-    data = spark.read.parquet(f"{target}/data").filter(F.col("batch").isin(batches))
+    batches = [f"{target}/data/{folder.rpartition('/')[2]}" for folder in finished_folders(spark, f"{target}/deliveries/batch=*")]
+    columns = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("source_file", T.StringType()), T.StructField("landing_id", T.LongType())])
+    data = spark.read.schema(columns).option("basePath", f"{target}/data").parquet(*batches)
     latest = _latest_per_file(committed)
     current = data.join(latest, ["source_file", "landing_id"], "left_semi")
-    return current.select(*CLEAN_COLUMNS, "source_file", F.col("landing_id").cast("bigint"))
+    return current.select(*CLEAN_COLUMNS, "source_file", "landing_id")
 
 
 # Reference SQL for DuckDB (views posts, landings): clean rows of every loadable file with the

@@ -4,12 +4,14 @@ Exactly-once across restarts comes from the checkpoint: the source records which
 micro-batch read before it runs, aggregation state is versioned per batch, and every sink is
 idempotent per batch. The clean table uses Spark's file sink, which commits a batch's files
 atomically. Running aggregates run in update mode and hand each batch's changed rows to
-foreachBatch, which overwrites a folder named by the batch id, so a replayed batch replaces
-its own output. The current result is, per key, the row of the latest batch.
+foreachBatch, which writes them to a folder of the batch. A replayed batch writes the same rows to
+another folder, and readers take one for each batch. The current result is, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,24 +50,42 @@ def start_clean_posts(raw: DataFrame, output: str, checkpoint: str, month: str =
     return writer.trigger(**(trigger or {"availableNow": True})).start(output)
 
 
+def _batch_folders(spark: SparkSession, output: str, kind: str) -> dict[int, str]:
+    """The folder of each batch of a kind; a replayed batch has several, of which the first finished counts."""
+    found: dict[int, str] = {}
+    for folder in finished_folders(spark, f"{output}/{kind}/batch=*/try=*"):
+        found.setdefault(int(folder.split("/")[-2].removeprefix("batch=")), folder)
+    return found
+
+
+def _write_batch(rows: DataFrame, output: str, kind: str, batch_id: int) -> None:
+    rows.write.parquet(f"{output}/{kind}/batch={batch_id}/try={uuid.uuid4().hex}")
+
+
+def _write_first(spark: SparkSession, output: str, schema) -> None:
+    """An empty batch before all others, so that a stream without input has an empty result."""
+    if not _batch_folders(spark, output, UPDATES):
+        _write_batch(spark.createDataFrame([], schema), output, UPDATES, -1)
+
+
 def latest_snapshot(spark: SparkSession, output: str, before: int | None = None) -> int | None:
     """The batch up to which the newest complete snapshot reaches (below `before`), if any."""
-    done = [int(folder.rpartition("=")[2]) for folder in finished_folders(spark, f"{output}/{SNAPSHOTS}/upto=*")]
-    return max((d for d in done if before is None or d < before), default=None)
+    return max((batch for batch in _batch_folders(spark, output, SNAPSHOTS) if before is None or batch < before), default=None)
 
 
-def _updates_since_snapshot(
-    spark: SparkSession, output: str, before: int | None = None
-) -> tuple[DataFrame, int | None]:
+def _updates_since_snapshot(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The latest snapshot's rows and those of the batches after it (up to `before`), with their batch."""
     upto = latest_snapshot(spark, output, before)
-    updates = spark.read.parquet(f"{output}/{UPDATES}")
-    if before is not None:
-        updates = updates.filter(F.col("batch") <= before)
-    if upto is None:
-        return updates, None
-    later = updates.filter(F.col("batch") > upto)
-    snap = spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={upto}").withColumn("batch", F.lit(upto))
-    return later.unionByName(snap.select(*later.columns)), upto
+    later = [
+        folder
+        for batch, folder in _batch_folders(spark, output, UPDATES).items()
+        if (before is None or batch <= before) and (upto is None or batch > upto)
+    ]
+    rows = [spark.read.option("basePath", f"{output}/{UPDATES}").parquet(*later)] if later else []
+    if upto is not None:
+        folder = _batch_folders(spark, output, SNAPSHOTS)[upto]
+        rows.append(spark.read.option("basePath", f"{output}/{SNAPSHOTS}").parquet(folder))
+    return rows[0].unionByName(rows[-1]).drop("try") if len(rows) > 1 else rows[0].drop("try")
 
 
 def current_rows(spark: SparkSession, output: str, keys: list[str], upto: int | None = None) -> DataFrame:
@@ -73,7 +93,7 @@ def current_rows(spark: SparkSession, output: str, keys: list[str], upto: int |
 
     With upto, only batches up to it count and only snapshots older than it are used.
     """
-    updates, _ = _updates_since_snapshot(spark, output, upto)
+    updates = _updates_since_snapshot(spark, output, upto)
     values = [c for c in updates.columns if c not in keys and c != "batch"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -81,30 +101,31 @@ def current_rows(spark: SparkSession, output: str, keys: list[str], upto: int |
 
 def summed_rows(spark: SparkSession, output: str, keys: list[str], upto: int | None = None) -> DataFrame:
     """Per key, the sum of every batch's partial values (up to batch upto when given)."""
-    updates, _ = _updates_since_snapshot(spark, output, upto)
+    updates = _updates_since_snapshot(spark, output, upto)
     values = [c for c in updates.columns if c not in keys and c != "batch"]
     return updates.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
 def write_snapshot(spark: SparkSession, output: str, upto: int, rows: DataFrame) -> None:
-    """Store the result up to batch `upto`; a replay of that batch rewrites the same snapshot."""
-    rows.write.mode("overwrite").parquet(f"{output}/{SNAPSHOTS}/upto={upto}")
+    """Store the result up to batch `upto`; a replay of that batch writes the same rows again."""
+    _write_batch(rows, output, SNAPSHOTS, upto)
 
 
 def _start_updates(
     agg: DataFrame, output: str, checkpoint: str, keys: list[str], compact_every: int = COMPACT_EVERY, **trigger
 ) -> StreamingQuery:
-    """Run an update-mode aggregate, writing each batch's changed rows to output/updates/batch=N.
+    """Run an update-mode aggregate, writing each batch's changed rows to output/updates/batch=N/try=*.
 
     Every compact_every batches the current result is also stored as a snapshot.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{UPDATES}/batch={batch_id}")
+        _write_batch(batch, output, UPDATES, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             spark = batch.sparkSession
             write_snapshot(spark, output, batch_id, current_rows(spark, output, keys, upto=batch_id))
 
+    _write_first(agg.sparkSession, output, agg.schema)
     return (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -202,11 +223,12 @@ def start_sentiment_hourly(
             F.count(F.lit(1)).alias("posts"),
             F.sum(F.col("sentiment").cast("decimal(20,4)")).alias("sentiment_sum"),
         )
-        partial.write.mode("overwrite").parquet(f"{output}/{UPDATES}/batch={batch_id}")
+        _write_batch(partial, output, UPDATES, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             spark = batch.sparkSession
             write_snapshot(spark, output, batch_id, summed_rows(spark, output, ["window_start"], upto=batch_id))
 
+    _write_first(raw.sparkSession, output, "window_start timestamp, posts long, sentiment_sum decimal(30,4)")
     return (
         clean.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(sink)

@@ -53,3 +53,9 @@ def test_rankings_of_handles_from_one_aggregate(spark, data_root):
     rows = sorted(map(tuple, R.user_rankings(clean).collect()))
     single = {"top_posters": "posts", "top_reposters": "posts", "top_active_users": "posts", "top_users_by_likes": "likes", "top_users_by_reposts": "reposts"}
     assert rows == sorted(tuple(r) for name, value in single.items() for r in ranking_rows(name, getattr(R, name)(clean), "screen_name", value).collect())
+
+
+def test_a_stream_without_files_has_an_empty_result(spark, scratch):
+    os.makedirs(f"{scratch}/in/posts.parquet")
+    assert jobs.stream_daily_counts(spark, f"{scratch}/in").collect() == []
+    assert jobs.stream_user_activity(spark, f"{scratch}/in").columns == ["screen_name", "posts", "originals", "reposts", "likes"]

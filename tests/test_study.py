@@ -28,7 +28,7 @@ def test_study_of_exports_equals_the_queries(spark, data_root, scratch):
     assert {k: v for k, v in lines.items() if k[0] not in open_ones} == {k: v for k, v in want.items() if k[0] not in open_ones}
     assert lines["total_tweets", 1] == (None, jobs.count_posts(spark, f"{scratch}/tables").first().posts)
 
-    assert main(["report", "--exports", f"{scratch}/exports", "--tables", tables, "--out", f"{scratch}/out"]) == 0  # replaces the first
+    assert main(["report", "--exports", f"{scratch}/exports", "--tables", tables, "--out", f"{scratch}/again"]) == 0
 
 
 def test_example_views_carry_the_authors(spark, data_root):
