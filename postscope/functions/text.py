@@ -48,11 +48,6 @@ def strip_mentions_and_links(text: Column) -> Column:
     return F.regexp_replace(t, r"www\S+", "")
 
 
-def topic_text(text: Column) -> Column:
-    """Topic normalisation: sentiment normalisation, then keep only ASCII letters, '_' and white space."""
-    return F.regexp_replace(strip_mentions_and_links(text), "[^A-Za-z_" + WHITESPACE + "]", "")
-
-
 def whitespace_tokens(text: Column) -> Column:
     """Maximal runs of non-white-space characters, in order."""
     return F.regexp_extract_all(text, F.lit(r"[^" + WHITESPACE + r"]+"), 0)

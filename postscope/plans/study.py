@@ -29,16 +29,7 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-# Saved-result names of the study, and the query each comes from.
-METRIC_RESULTS = {
-    "total_tweets": "total_tweets",
-    "total_unique_users": "total_unique_users",
-    "total_unique_hashtags": "total_unique_hashtags",
-    "total_locations": "total_locations",
-    "negative_comments_count": "negative_comments_count",
-    "neutral_comments_count": "neutral_comments_count",
-    "positive_comments_count": "positive_comments_count",
-}
+# Names under which the study saves its rankings, and the query each comes from.
 RANKING_RESULTS = {
     "top_languages": "total_tweets_per_language",
     "top_posters": "most_posters",
@@ -83,7 +74,7 @@ def _metric_rows(spark: SparkSession, tables_dir: str, out: str, metrics: DataFr
 
     back = write_metrics(spark, metrics, f"{out}/metrics")
     names = [r[0] for r in back.select("metric").collect()]
-    return [(METRIC_RESULTS.get(m, m), "text", f"{out}/metrics/metric={m}", 1) for m in sorted(names)]
+    return [(m, "text", f"{out}/metrics/metric={m}", 1) for m in sorted(names)]
 
 
 def sentiment_metrics(scored: DataFrame) -> DataFrame:

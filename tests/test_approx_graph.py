@@ -132,3 +132,21 @@ def test_graph_on_tables(spark, clean):
     assert comps.count() == ranks.count()
     bad = comps.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("s"), F.min("handle").alias("m"))
     assert bad.filter((F.col("n") != F.col("s")) | (F.col("m") != F.col("component"))).count() == 0
+
+
+def test_rounds_reuse_the_shuffled_edges(spark, monkeypatch):
+    from builders import raw_rows
+    from postscope.operators.cleaning import clean_posts
+    from postscope.operators.graph import mention_influence_rank
+
+    clean = clean_posts(raw_rows(spark, [{"screen_name": f"u{i}", "text": f"@u{(i * 7 + 1) % 40} @u{(i * 3 + 2) % 40}"} for i in range(40)]))
+    jobs, real = [], type(clean).checkpoint
+    monkeypatch.setattr(type(clean), "checkpoint", lambda df: jobs.append(df) or real(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mention_influence_rank(clean, rounds_per_job=5)
+        jobs[-1].collect()
+        plan = jobs[-1]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(src") - plan.count("ReusedExchange [src") == 1 and plan.count("ReusedExchange [src") == 4
