@@ -16,20 +16,21 @@ from typing import Generic, TypeVar
 T = TypeVar("T")
 #: Entries a worker keeps; rarer words beyond them are encoded anew in each batch of texts.
 MOST_ENTRIES = 400_000
+BYTE_PAIR_ENTRIES = 150_000  # fewer, as packing runs beside what earlier stages still hold
 
 
 class ChunkTable(Generic[T]):
     """What each distinct word encodes to: None where it cannot stand alone."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[T | None]], whole: Callable[[str], list[T]]):
-        self.split, self.encode, self.whole, self.table = split, encode, whole, {}
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[T | None]], whole: Callable[[str], list[T]], most_entries: int = MOST_ENTRIES):
+        self.split, self.encode, self.whole, self.table, self.most_entries = split, encode, whole, {}, most_entries
 
     def __call__(self, texts: list[str]) -> list[list[T]]:
         """The encoded parts of each text, in order."""
         chunks = [self.split(text) for text in texts]
         new = [c for c in set().union(*chunks) if c not in self.table]
         found = dict(zip(new, self.encode(new), strict=True))
-        if len(self.table) + len(new) <= MOST_ENTRIES:
+        if len(self.table) + len(new) <= self.most_entries:
             self.table.update(found)
             found = self.table
         elif found:
@@ -68,4 +69,4 @@ def byte_pair_ids(ranks_path: str) -> ChunkTable[bytes]:
     def encode(words: list[str]) -> list[bytes | None]:
         return [ids(w[1:]) if w[:1] == " " and w[1:] == w.strip() else ids(" " + w) if w and w == w.strip() else None for w in words]
 
-    return ChunkTable(split, encode, lambda text: [ids(text)])
+    return ChunkTable(split, encode, lambda text: [ids(text)], BYTE_PAIR_ENTRIES)
