@@ -1,8 +1,8 @@
 """Quality rules for documents, and verdicts on whole hosts.
 
 Each document's text is measured in its row. Rule failures are then counted by host, each host's
-failure rate is shrunk towards the corpus's by a beta prior fitted to all hosts, and the host's
-verdict is joined back to its documents. Only counts are shuffled, never text.
+failure rate is shrunk towards the corpus's by a beta prior fitted to all hosts, and joined back to
+its documents, where it decides together with their own failures. Only counts are shuffled, never text.
 """
 
 from __future__ import annotations
@@ -92,12 +92,15 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def judge_documents(docs: DataFrame, most_failing: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, most_failing: float = 0.5, trusted: float = 0.01) -> DataFrame:
     """doc_id, source, the measures, base_failed, host_rate and kept, one row per document.
 
     kept is false for a document that fails a base rule, and for every document of a host whose
-    shrunk failure rate exceeds most_failing. Documents without a source belong to no host and are
-    judged by the base rules alone. The measures are written once to the shared folder.
+    shrunk failure rate exceeds most_failing. A document that fails another rule is kept only if its
+    host speaks for it: one whose shrunk rate is below trusted and below a tenth of the corpus's, so
+    that neither a clean corpus nor one with a huge bad host makes all others trusted. Documents
+    without a source belong to no host and are judged by their own failures alone. The measures are
+    written once to the shared folder.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "quality")
@@ -107,4 +110,5 @@ def judge_documents(docs: DataFrame, most_failing: float = 0.5) -> DataFrame:
     alpha, beta = beta_prior(hosts)
     rates = hosts.select("source", ((F.col("failed") + alpha) / (F.col("n") + alpha + beta)).alias("host_rate"))
     bad_host = F.coalesce(F.col("host_rate") > most_failing, F.lit(False))
-    return measured.join(rates, "source", "left").withColumn("kept", ~F.col("base_failed") & ~bad_host)
+    good_host = F.coalesce(F.col("host_rate") < min(trusted, 0.1 * alpha / (alpha + beta)), F.lit(False))
+    return measured.join(rates, "source", "left").withColumn("kept", ~F.col("base_failed") & ~bad_host & (~rule_failed() | good_host))

@@ -42,3 +42,22 @@ def test_bad_hosts_go_and_small_ones_are_shrunk(make_docs):
     got = {r["doc_id"]: r for r in judge_documents(make_docs(rows)).collect()}
     assert all(got[i]["kept"] for i in range(900)) and not any(got[1000 + i]["kept"] for i in range(200))
     assert got[2000]["host_rate"] < 1 and got[2001]["kept"] and got[2001]["host_rate"] is None
+
+
+def test_failing_documents_go_unless_their_host_speaks_for_them(make_docs):
+    good, symbols = " ".join(f"word{i}" for i in range(80)), " ".join(f"word{i}###" for i in range(80))
+    rows = [(i, symbols if i % 5 == 0 else good, None, f"mixed{i % 7}", 0) for i in range(1400)]
+    rows += [(10_000 + i, symbols if i == 0 else good, None, "clean", 0) for i in range(3000)]
+    rows += [(20_000, symbols, None, None, 0), (20_001, good, None, None, 0)]
+    kept = {r["doc_id"]: r["kept"] for r in judge_documents(make_docs(rows)).collect()}
+    assert all(kept[i] == (i % 5 != 0) for i in range(1400))
+    assert all(kept[10_000 + i] for i in range(3000)) and not kept[20_000] and kept[20_001]
+
+
+def test_labelled_junk_goes_and_good_documents_stay(spark, data_root, docs_in):
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    judged = judge_documents(docs_in("sf0.1")).join(labels, "doc_id").where("quality is not null").collect()
+    junk = [r for r in judged if r["n_symbols"] > 0.1 * r["word_chars"]]
+    assert len(junk) > 200 and not any(r["kept"] for r in junk)
+    assert all(r["kept"] for r in judged if r["quality"] == 1 and not r["base_failed"])
+    assert sum(r["kept"] for r in judged if r["quality"] == 0) < 0.05 * sum(r["quality"] == 0 for r in judged)
