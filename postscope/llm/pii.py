@@ -13,9 +13,10 @@ All text work is done by column expressions in one pass; the trees are applied a
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,44 +146,46 @@ def _score(model: GBTClassificationModel, features: Column) -> Column:
 
 
 def fit_scores(proposed: DataFrame, sample: int = 20_000, least_confirmed: int = 10) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """The trees, and by kind the mean score of held-out confirmed spans; None without both labels.
+    """The trees, and for every kind the mean score of held-out confirmed spans; None without both labels.
 
-    They are fitted on at most `sample` proposed spans, those with the smallest hashes. Kinds with
-    fewer than least_confirmed confirmed spans held out are left out, so nothing is selected of them.
+    Half of the spans, by hash, are for the fit, which takes at most `sample` in equal parts by kind,
+    so that a common kind leaves room for rare ones. The means are over all confirmed spans of the
+    other half. A kind with fewer than least_confirmed there gets the mean over all kinds.
     """
-    key = F.xxhash64("doc_id", "start", "kind")
-    rows = proposed.select("kind", array_to_vector("features").alias("features"), F.col("confirmed").cast("double").alias("label"), key.alias("key"))
-    rows = rows.orderBy("key", "kind").limit(sample).persist()
+    key = F.xxhash64("doc_id", "text_hash", "start", "kind")
+    rows = proposed.select("kind", "features", F.col("confirmed").cast("double").alias("label"), key.alias("key"))
+    parts = [rows.where((F.col("kind") == kind) & (F.col("key") % 2 == 0)).orderBy("key").limit(sample // len(LOOSE)) for kind in LOOSE]
+    fit = reduce(DataFrame.union, parts).select(array_to_vector("features").alias("features"), "label").persist()
     try:
-        fit = rows.where("key % 2 = 0")
         if fit.select("label").distinct().count() < 2:
             return None
         model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(fit)
-        score = vector_to_array("probability")[1]
-        held = model.transform(rows.where("key % 2 <> 0 and label = 1")).groupBy("kind").agg(F.avg(score).alias("mean"), F.count("*").alias("n"))
-        return model, {r["kind"]: r["mean"] for r in held.collect() if r["n"] >= least_confirmed}
     finally:
-        rows.unpersist()
+        fit.unpersist()
+    held = rows.where("key % 2 <> 0 and label = 1").groupBy("kind").agg(F.sum(_score(model, F.col("features"))).alias("total"), F.count("*").alias("n")).collect()
+    pooled = sum(r["total"] for r in held) / sum(r["n"] for r in held) if held else 1.0
+    return model, dict.fromkeys(LOOSE, pooled) | {r["kind"]: r["total"] / r["n"] for r in held if r["n"] >= least_confirmed}
 
 
 def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """doc_id, text_hash, sure and added: arrays of (kind, start, end), in code points, end exclusive.
 
-    added holds proposed spans that touch no sure one and whose calibrated score is at least
-    `least`; of overlapping ones that which starts first, then the longest. A null text has no spans,
+    added holds proposed spans that touch no sure one and are confirmed, as secrets are by their names,
+    or have a calibrated score of at least `least`; of overlapping ones that which starts first, then the longest. A null text has no spans,
     and repeated rows each get theirs. Spans found are written once to the shared folder.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "pii")
     find_spans(docs).write.parquet(path)
     found = spark.read.parquet(path)
-    fitted = fit_scores(found.select("doc_id", F.inline("proposed")))
+    fitted = fit_scores(found.select("doc_id", "text_hash", F.inline("proposed")))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    if fitted is None or not fitted[1]:
-        return found.select("doc_id", "text_hash", "sure", none.alias("added"))
-    model, means = fitted
-    cut = F.create_map(*[F.lit(x) for kind, mean in means.items() for x in (kind, least * mean)])
-    chosen = F.filter("proposed", lambda s: F.coalesce(_score(model, s["features"]) >= cut[s["kind"]], F.lit(False)) & ~_overlaps(s, F.col("sure")))
+    private = lambda s: s["confirmed"]
+    if fitted is not None:
+        model, means = fitted
+        cut = F.create_map(*[F.lit(x) for kind, mean in means.items() for x in (kind, least * mean)])
+        private = lambda s: s["confirmed"] | (_score(model, s["features"]) >= cut[s["kind"]])
+    chosen = F.filter("proposed", lambda s: private(s) & ~_overlaps(s, F.col("sure")))
     ordered = F.array_sort(F.transform(chosen, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
     def apart(kept: Column, s: Column) -> Column:

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from postscope.llm.pii import KINDS, find_spans, personal_spans, redact, spans_text
+from postscope.llm.pii import KINDS, LOOSE, find_spans, fit_scores, personal_spans, redact, spans_text
 from postscope.llm.queries import personal_data
 
 PLAIN = {
@@ -68,6 +68,25 @@ def test_unconfirmed_lookalikes_are_added_and_clean_texts_left(make_docs):
     assert not any(r["sure"] or r["added"] for r in got if r["doc_id"] >= 5000)
 
 
+def test_rare_kinds_are_selected_too(make_docs):
+    # Tokens and numbers made up for this test.
+    digest = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    rows = [(i, f"paid with {str(int(digest(i), 16))[:16]} today") for i in range(1500)] + [(5000 + i, f"api_key = {digest(i)[:32]} ok") for i in range(6)]
+    docs = make_docs(rows)
+    found = {r["doc_id"]: [tuple(s) for s in r["added"]] for r in personal_spans(docs).where("doc_id >= 5000").collect()}
+    assert found == {5000 + i: [("secret", 10, 42)] for i in range(6)}
+    alone = personal_spans(docs.where("doc_id >= 5000")).collect()
+    assert len(alone) == 6 and all(len(r["added"]) == 1 for r in alone)
+
+
+def test_every_kind_has_a_threshold_beside_a_common_one(make_docs):
+    # Tokens and numbers made up for this test.
+    digest = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    rows = [(i, f"paid with {str(int(digest(i), 16))[:16]} today") for i in range(3000)] + [(5000 + i, f"api_key = {digest(i)[:32]} ok") for i in range(40)]
+    _, means = fit_scores(find_spans(make_docs(rows)).selectExpr("doc_id", "text_hash", "inline(proposed)"), sample=200)
+    assert set(means) == set(LOOSE) and means["secret"] > 0.7 > 0.3 > means["like_card"]
+
+
 def test_redact(make_docs):
     rows = [(1, "é mail a@b.co or 1.2.3.4!", "en", "s", 24), (1, "é mail a@b.co or 1.2.3.4!", "en", "s", 24), (2, None, None, None, None), (3, "clean", "en", "s", 5)]
     got = sorted(map(tuple, redact(make_docs(rows)).collect()), key=str)
