@@ -27,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 # Possessive quantifiers and start conditions keep each match linear in the text's length; the
 # matches are those of the plain patterns.
 _NAME = "[A-Za-z0-9._%+-]"
+_ANY_NAME = r"[\p{L}\p{M}\p{N}._%+-]"
 STRICT = {
     "email": rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
@@ -35,7 +36,7 @@ STRICT = {
 }
 #: The looser patterns that propose spans, by the kind they give.
 LOOSE = {
-    "like_email": r"(?<![^\s<>(\[,;:\"])[^\s@<>(\[,;:\"]++@[^\s@<>)\],;:\"]++",
+    "like_email": rf"(?<!{_ANY_NAME})(?<!{_ANY_NAME}'){_ANY_NAME}++(?:'{_ANY_NAME}++)*+@\[?+(?:[._-]*+[\p{{L}}\p{{M}}\p{{N}}])++",
     "like_ip": r"(?<![0-9.])[0-9]{1,4}+(?:\.[0-9]{1,4}+){3,5}+",
     "like_card": r"(?<![0-9])[0-9]{2,}+(?:[ .-][0-9]{2,}+)*+",
     "like_phone": r"\+?\(?[0-9]++(?:[ ().-]{1,3}+[0-9]++)++",
@@ -106,6 +107,10 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
 
+def _covered(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
+
+
 def _features(span: Column) -> Column:
     value, before = span["value"], span["before"]
     length, digits = F.length(value), _count(value, DIGITS)
@@ -170,9 +175,10 @@ def fit_scores(proposed: DataFrame, sample: int = 20_000, least_confirmed: int =
 def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """doc_id, text_hash, sure and added: arrays of (kind, start, end), in code points, end exclusive.
 
-    added holds proposed spans that touch no sure one and are confirmed, as secrets are by their names,
-    or have a calibrated score of at least `least`; of overlapping ones that which starts first, then the longest. A null text has no spans,
-    and repeated rows each get theirs. Spans found are written once to the shared folder.
+    added holds proposed spans that are confirmed, as secrets are by their names, or have a calibrated
+    score of at least `least`. Those that a sure span or an earlier added one covers wholly are left
+    out; one that reaches further stays, and overlaps it. A null text has no spans, and repeated rows
+    each get theirs. Spans found are written once to the shared folder.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "pii")
@@ -185,14 +191,14 @@ def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
         model, means = fitted
         cut = F.create_map(*[F.lit(x) for kind, mean in means.items() for x in (kind, least * mean)])
         private = lambda s: s["confirmed"] | (_score(model, s["features"]) >= cut[s["kind"]])
-    chosen = F.filter("proposed", lambda s: private(s) & ~_overlaps(s, F.col("sure")))
+    chosen = F.filter("proposed", lambda s: private(s) & ~_covered(s, F.col("sure")))
     ordered = F.array_sort(F.transform(chosen, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
-    def apart(kept: Column, s: Column) -> Column:
-        free = F.coalesce(F.element_at(F.when(F.size(kept) > 0, kept), -1)["end"] <= s["start"], F.lit(True))
-        return F.when(free, F.concat(kept, F.array(F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["back"]).alias("end"))))).otherwise(kept)
+    def uncovered(kept: Column, s: Column) -> Column:
+        further = F.coalesce(F.element_at(F.when(F.size(kept) > 0, kept), -1)["end"] < -s["back"], F.lit(True))
+        return F.when(further, F.concat(kept, F.array(F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["back"]).alias("end"))))).otherwise(kept)
 
-    return found.select("doc_id", "text_hash", "sure", F.when(F.size("proposed") > 0, F.aggregate(ordered, none, apart)).otherwise(none).alias("added"))
+    return found.select("doc_id", "text_hash", "sure", F.when(F.size("proposed") > 0, F.aggregate(ordered, none, uncovered)).otherwise(none).alias("added"))
 
 
 def spans_text(spans: Column) -> Column:

@@ -94,5 +94,18 @@ def test_redact(make_docs):
     assert got == sorted([(1, marked, "en", "s", len(marked))] * 2 + [(2, None, None, None, None), (3, "clean", "en", "s", 5)], key=str)
 
 
+def test_spans_that_reach_past_strict_ones_are_redacted_whole(make_docs):
+    # Addresses and tokens made up for this test; 4111111111111111 is a card number for tests.
+    texts = {
+        "an jörg.müller@firma.de.": "an [EMAIL].",
+        "to o'brien@example.com!": "to [EMAIL]!",
+        "'a.b@example.com'### ok": "'[EMAIL]'### ok",
+        "mail=a.b@example.com&&& ok": "mail=[EMAIL]&&& ok",
+        "token: abcd-4111111111111111-wxyz ok": "token: [SECRET] ok",
+    }
+    got = {r["doc_id"]: r["text"] for r in redact(make_docs(list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_kinds():
     assert tuple(PLAIN) == KINDS
