@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.llm.language import UNKNOWN, fit_languages, label_languages
@@ -23,27 +23,51 @@ from postscope.workspace import fresh_dir
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _row_key() -> Column:
+    """A number for each row's id, text and source, as ids may be null or stand for several documents."""
+    return F.xxhash64(*[part for name in ("doc_id", "text", "source") for part in (F.col(name).isNull(), F.col(name))])
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with row keys for ids, so that what is found out about a row comes with its key."""
+    return docs.withColumn("doc_id", _row_key())
+
+
+def _stored_keys(keys: DataFrame, name: str) -> DataFrame:
+    """The distinct row keys in doc_id, written first, so that a join with few of them needs no shuffle of texts."""
+    path = fresh_dir(keys.sparkSession, name)
+    keys.select(F.col("doc_id").alias("_row_key")).distinct().write.parquet(path)
+    return keys.sparkSession.read.parquet(path)
+
+
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """docs without the rejected ids, which are written first, so that few of them need no shuffle of texts."""
-    path = fresh_dir(docs.sparkSession, name)
-    rejected.select("doc_id").distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+    """docs without the rows whose keys are in the column doc_id of rejected."""
+    return docs.withColumn("_row_key", _row_key()).join(_stored_keys(rejected, name), "_row_key", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
-    labelled = label_languages(docs, fit_languages(docs))
+    labelled = label_languages(_keyed(docs), fit_languages(docs))
     return _without(docs, labelled.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)), "language-rejects")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
-    return _without(docs, judge_documents(docs).where("not kept"), "quality-rejects")
+    return _without(docs, judge_documents(_keyed(docs)).where("not kept"), "quality-rejects")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, that with the smallest id."""
-    return _without(docs, find_classes(docs).where("doc_id <> class_id"), "duplicate-rejects")
+    """One document of each class of near duplicates, that with the smallest id, and one row of each repeated one."""
+    rows = docs.select(_row_key().alias("key"), F.col("doc_id").alias("id")).groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    classes = find_classes(_keyed(docs)).groupBy(F.col("doc_id").alias("key")).agg(F.min("class_id").alias("class_id"))
+    first = rows.join(classes, "key").groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "copies")).alias("first")).select("first.*")
+    path = fresh_dir(spark, "first-of-class")
+    first.select("key", "copies").write.parquet(path)
+    first = spark.read.parquet(path)
+    once = _without(docs, rows.join(first.where("copies = 1"), "key", "left_anti").select(F.col("key").alias("doc_id")), "duplicate-rejects")
+    repeated = _stored_keys(first.where("copies > 1").select(F.col("key").alias("doc_id")), "repeated-rows")
+    again = docs.withColumn("_row_key", _row_key()).join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    return once.union(again.select(*docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -212,10 +212,10 @@ def redact(docs: DataFrame) -> DataFrame:
     Other columns stay. Null texts stay null. Spans that overlap are replaced once, by the first's kind.
     """
     spans = personal_spans(docs).where((F.size("sure") > 0) | (F.size("added") > 0))
-    key = spans.groupBy("doc_id", "text_hash").agg(F.first(F.concat("sure", "added")).alias("spans"))
+    key = spans.groupBy("doc_id", "text_hash").agg(F.first(F.concat("sure", "added")).alias("spans")).withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"})
     names = docs.columns
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"), F.col("doc_id").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    marked = rows.join(key, ["doc_id", "text_hash"], "left")
+    marked = rows.join(key, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_text")), "left")
     text = F.col("row.text")
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))

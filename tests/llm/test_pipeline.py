@@ -17,6 +17,19 @@ def test_stages(spark, data_root, folder, scratch):
     assert docs.select("doc_id").distinct().count() == counts[4]
 
 
+def test_null_and_repeated_ids(spark, make_docs, scratch):
+    # Texts and the address are made up for this test.
+    text = lambda start: " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + start)}" for i in range(80))
+    symbols = text(1).replace(" ", "### ")
+    rows = [(None, text(0)), (None, text(0)), (None, symbols), (None, "12 34"), (None, text(2) + " a.b@example.com"), (7, text(3)), (7, symbols), (7, "12 34"), (8, text(4)), (8, text(4)), (8, text(4)), (9, text(4)), (None, text(4))]
+    docs = make_docs([(i, t, "en", "s", len(t)) for i, t in rows])
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{i}")
+        docs = spark.read.parquet(f"{scratch}/{i}")
+    got = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
+    assert got == sorted([(None, text(0)), (None, text(2) + " [EMAIL]"), (7, text(3)), (8, text(4))], key=str)
+
+
 def test_empty_table(spark, make_docs, scratch):
     make_docs([(1, "x")]).limit(0).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
