@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.llm.alignment import align_tokenizers
 from postscope.llm.fingerprints import compare_with_edits
+from postscope.llm.hard_negatives import mine_hard_negatives
 from postscope.llm.language import fit_languages, label_languages
 from postscope.llm.near_duplicates import find_classes
 from postscope.llm.packing import pack_documents
@@ -15,6 +17,7 @@ from postscope.llm.pieces import encode_and_decode
 from postscope.llm.pii import KINDS, personal_spans, spans_text
 from postscope.llm.quality import MEASURES, judge_documents
 from postscope.llm.sharding import row_size, write_shards
+from postscope.llm.simhash import find_components
 from postscope.llm.urls import judge_urls, url_list
 from postscope.llm.warc import archive_pages
 
@@ -96,3 +99,23 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The WARC records of all pages, read back from the archives written for them."""
     return archive_pages(_table(spark, tables_dir, "pages"))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the component of documents within two bits of each other."""
+    return find_components(_table(spark, tables_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as the positives of every hundredth vector.
+
+    A seventh of the labels are moved on by one first, as wrongly labelled copies make the hardest negatives.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_table(spark, tables_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-pair vocabulary and a SentencePiece model meet in each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
