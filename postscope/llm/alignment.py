@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -78,14 +79,18 @@ class Vocabularies:
         a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
             return None
-        a_ends, b_ends = np.cumsum([len(t) for t in a_tokens]), np.cumsum([len(t) for t in b_tokens])
-        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        groups, links, a_from, b_from = [], [], 0, 0
-        for a_to, b_to in zip((a_last + 1).tolist(), (b_last + 1).tolist(), strict=True):
-            groups.append(f"{','.join(map(str, a_ids[a_from:a_to]))}|{','.join(map(str, b_ids[b_from:b_to]))}")
-            links.append(self.number[a_ids[a_to - 1], b_ids[b_to - 1]])
-            a_from, b_from = a_to, b_to
-        return Aligned(";".join(groups), len(a_ids), len(b_ids), np.array(links, "<u4").tobytes())
+        groups, links = [], []
+        a_from = b_from = b_to = a_end = b_end = 0
+        for a_to, token in enumerate(a_tokens, 1):
+            a_end += len(token)
+            while b_end < a_end:
+                b_end += len(b_tokens[b_to])
+                b_to += 1
+            if a_end == b_end:
+                groups.append(f"{','.join(map(str, a_ids[a_from:a_to]))}|{','.join(map(str, b_ids[b_from:b_to]))}")
+                links.append(self.number[a_ids[a_to - 1], b_ids[b_to - 1]])
+                a_from, b_from = a_to, b_to
+        return Aligned(";".join(groups), len(a_ids), len(b_ids), array("I", links).tobytes())
 
 
 @cache
