@@ -185,24 +185,33 @@ def _meet(pairs: DataFrame, anchors: DataFrame, rows: DataFrame, search: Callabl
     return one.groupBy("pack", "slice").cogroup(other.groupBy("pack", "slice")).applyInArrow(both, "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
 
 
-def _summary(rows: DataFrame, key: str, references: int, *more: Column) -> DataFrame:
-    """Ranges of label, norm and angles for each slice or pack."""
-    ranges = [F.struct(F.min(F.col("angles")[k]).alias("lo"), F.max(F.col("angles")[k]).alias("hi")) for k in range(references)]
-    return rows.groupBy(key).agg(
-        F.struct(F.min("label").alias("lo"), F.max("label").alias("hi")).alias(f"{key}_label"),
-        F.struct(F.min("norm").alias("lo"), F.max("norm").alias("hi")).alias(f"{key}_norm"),
-        F.array(*ranges).alias(f"{key}_angles"),
-        *more,
-    )
-
-
-def _range_bounds(references: int) -> tuple[Column, Column]:
+def _summary(rows: DataFrame, key: str) -> DataFrame:
+    """Ranges of label, norm and angles for each slice or pack, and of the scores that its rows want."""
+
+    def summarise(table: pa.Table) -> pa.Table:
+        angles = _matrix(table["angles"], len(table))
+        span = lambda x: {"lo": x.min(0), "hi": x.max(0)}
+        row = {key: table[key][0].as_py(), "angles": [{"lo": lo, "hi": hi} for lo, hi in zip(angles.min(0), angles.max(0), strict=True)]}
+        row |= {c: span(table[c].to_numpy()) for c in ("label", "norm")}
+        row |= {"from_score": table["from_score"].to_numpy().min(), "to_score": table["to_score"].to_numpy().max()}
+        return pa.Table.from_pylist([row], kinds)
+
+    span = lambda kind: pa.struct([("lo", kind), ("hi", kind)])
+    scores = [(name, pa.float64()) for name in ("from_score", "to_score")]
+    kinds = pa.schema([(key, pa.int32()), ("angles", pa.list_(span(pa.float64()))), ("label", span(pa.int64())), ("norm", span(pa.float64())), *scores])
+    wanted = [c if c in rows.columns else F.lit(0.0).alias(c) for c in ("from_score", "to_score")]
+    ranges = "angles array<struct<lo:double,hi:double>>, label struct<lo:long,hi:long>, norm struct<lo:double,hi:double>"
+    found = rows.select(key, "label", "norm", "angles", *wanted).groupBy(key).applyInArrow(summarise, f"{key} int, {ranges}, from_score double, to_score double")
+    return found.select(key, *[F.col(c).alias(f"{key}_{c}") for c in ("angles", "label", "norm")], "from_score", "to_score")
+
+
+def _range_bounds() -> tuple[Column, Column]:
     """The least and the greatest score between any anchor of a pack and any row of a slice."""
-    a, b = [F.col("pack_angles")[k] for k in range(references)], [F.col("slice_angles")[k] for k in range(references)]
-    least = F.greatest(F.lit(0.0), F.lit(0.0), *[F.greatest(x["lo"] - y["hi"], y["lo"] - x["hi"]).cast("double") for x, y in zip(a, b, strict=True)])
-    most = F.least(F.lit(math.pi), F.lit(math.pi), *[F.least(x["hi"] + y["hi"], 2 * math.pi - x["lo"] - y["lo"]).cast("double") for x, y in zip(a, b, strict=True)])
+    apart = F.zip_with("pack_angles", "slice_angles", lambda x, y: F.greatest(x["lo"] - y["hi"], y["lo"] - x["hi"], F.lit(0.0)))
+    together = F.zip_with("pack_angles", "slice_angles", lambda x, y: F.least(x["hi"] + y["hi"], 2 * math.pi - x["lo"] - y["lo"], F.lit(math.pi)))
     small, large = (F.col("pack_norm")[end] * F.col("slice_norm")[end] for end in ("lo", "hi"))
-    low, high = F.cos(F.least(most + 2 * ANGLE_ERROR, F.lit(math.pi))), F.cos(F.greatest(least - 2 * ANGLE_ERROR, F.lit(0.0)))
+    low = F.cos(F.least(F.array_min(together) + 2 * ANGLE_ERROR, F.lit(math.pi)))
+    high = F.cos(F.greatest(F.array_max(apart) - 2 * ANGLE_ERROR, F.lit(0.0)))
     slack = 1 + 1e-6 * large
     return F.when(low > 0, low * small).otherwise(low * large) - slack, F.when(high > 0, high * large).otherwise(high * small) + slack
 
@@ -232,11 +241,10 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, n_positives: int = 5
     per_pack = max(1, (last + 1) * PACK_ANCHORS // max(n, 1))
     anchors = some.withColumn("pack", F.floor(F.col("slice") / per_pack).cast("int"))
 
-    k = len(references)
     every_pack = F.explode(F.sequence(F.lit(0), F.lit(last // per_pack))).alias("pack")
-    by_slice = stored(_summary(placed, "slice", k), "slice-bounds").select("*", every_pack)
+    by_slice = stored(_summary(placed, "slice").drop("from_score", "to_score"), "slice-bounds").select("*", every_pack)
     same_label = (F.col("pack_label")["lo"] <= F.col("slice_label")["hi"]) & (F.col("slice_label")["lo"] <= F.col("pack_label")["hi"])
-    pairs = by_slice.join(_summary(anchors, "pack", k), "pack").where(same_label)
+    pairs = by_slice.join(_summary(anchors, "pack"), "pack").where(same_label)
     best = _meet(pairs, anchors, placed, lambda a, b: _positives_of(a, b, n_positives))
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     best = best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_positives)
@@ -244,9 +252,9 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, n_positives: int = 5
     paired = stored(anchors.join(positives, "vec_id"), "anchors")
 
     wanted = F.filter("positives", lambda p: p["score"] >= 0)["score"]
-    reach = [F.min(F.array_min(wanted) * least_percent / 100).alias("from_score"), F.max(F.array_max(wanted)).alias("to_score")]
-    low, high = _range_bounds(k)
-    pairs = by_slice.join(_summary(paired, "pack", k, *reach), "pack").where((high >= F.col("from_score")) & (low <= F.col("to_score")))
+    reach = {"from_score": F.array_min(wanted) * least_percent / 100, "to_score": F.array_max(wanted).cast("double")}
+    low, high = _range_bounds()
+    pairs = by_slice.join(_summary(paired.withColumns(reach).where("to_score is not null"), "pack"), "pack").where((high >= F.col("from_score")) & (low <= F.col("to_score")))
     found = _meet(pairs, paired, placed, lambda a, b: _negatives_of(a, b, n_negatives, least_percent))
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n_negatives)
