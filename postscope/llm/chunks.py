@@ -45,21 +45,24 @@ class ChunkTable(Generic[T]):
 BYTE_PAIR_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+END_OF_TEXT = "<|endoftext|>"
+
+
 @cache
 def byte_pair_ids(ranks_path: str) -> ChunkTable[bytes]:
     """A table to the ids of a byte-level BPE vocabulary, as little-endian unsigned 32-bit numbers.
 
-    The file has a token in base64 and its id on each line. Strings of special tokens count as
-    ordinary text. A single space between two characters that are no white space begins a word.
+    The file has a token in base64 and its id on each line. The end-of-text mark has the id after
+    the last, also where a text holds its string. A single space between two characters that are no white space begins a word.
     """
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte pairs", pat_str=BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("byte pairs", pat_str=BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
     def ids(text: str) -> bytes:
-        return array("I", encoding.encode_ordinary(text)).tobytes()
+        return array("I", encoding.encode(text, allowed_special="all")).tobytes()
 
     def split(text: str) -> list[str]:
         words = text.split(" ")
@@ -67,6 +70,7 @@ def byte_pair_ids(ranks_path: str) -> ChunkTable[bytes]:
         return words
 
     def encode(words: list[str]) -> list[bytes | None]:
-        return [ids(w[1:]) if w[:1] == " " and w[1:] == w.strip() else ids(" " + w) if w and w == w.strip() else None for w in words]
+        alone = lambda w: END_OF_TEXT not in w
+        return [ids(w[1:]) if w[:1] == " " and w[1:] == w.strip() and alone(w) else ids(" " + w) if w and w == w.strip() and alone(w) else None for w in words]
 
     return ChunkTable(split, encode, lambda text: [ids(text)], BYTE_PAIR_ENTRIES)

@@ -8,6 +8,7 @@ penalty, gives spans of one language each.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs like ½, ² and Ⅷ, which regular expressions count among the letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 BUCKETS = 1 << 15
 #: First code points of scripts; each runs up to the next entry.
 SCRIPTS = (

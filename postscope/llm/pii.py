@@ -122,17 +122,17 @@ def _features(span: Column) -> Column:
     return F.array(*[x.cast("double") for x in numbers])
 
 
-def find_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, sure (strict spans by kind, then start) and proposed (loose spans with features and label)."""
+def find_spans(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, sure (strict spans by kind, then start) and proposed (loose spans with features and label), and the columns in `also`."""
     text = F.coalesce("text", F.lit(""))
-    strict = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", "text", F.concat(*[_find(F.col("text"), STRICT[k], k, lambda v, k=k: is_valid(k, v)) for k in KINDS]).alias("sure")
+    strict = docs.select("doc_id", text.alias("text"), *also).select(
+        "doc_id", "text", *also, F.concat(*[_find(F.col("text"), STRICT[k], k, lambda v, k=k: is_valid(k, v)) for k in KINDS]).alias("sure")
     )
     loose = F.concat(*[_find(F.col("text"), pattern, k, lambda v, k=k: _proposes(k, v)) for k, pattern in LOOSE.items()])
     confirmed = lambda s: F.when(s["kind"] == "secret", s["before"].rlike(SECRET_NAMES)).otherwise(_overlaps(s, F.col("sure")))
     judged = F.transform("loose", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _features(s).alias("features"), confirmed(s).alias("confirmed")))
     plain = F.transform("sure", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return strict.withColumn("loose", loose).select("doc_id", F.xxhash64("text").alias("text_hash"), plain.alias("sure"), judged.alias("proposed"))
+    return strict.withColumn("loose", loose).select("doc_id", F.xxhash64("text").alias("text_hash"), plain.alias("sure"), judged.alias("proposed"), *also)
 
 
 def _tree(node, features: Column) -> Column:
@@ -172,17 +172,17 @@ def fit_scores(proposed: DataFrame, sample: int = 20_000, least_confirmed: int =
     return model, dict.fromkeys(LOOSE, pooled) | {r["kind"]: r["total"] / r["n"] for r in held if r["n"] >= least_confirmed}
 
 
-def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def personal_spans(docs: DataFrame, least: float = 0.5, also: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, text_hash, sure and added: arrays of (kind, start, end), in code points, end exclusive.
 
     added holds proposed spans that are confirmed, as secrets are by their names, or have a calibrated
     score of at least `least`. Those that a sure span or an earlier added one covers wholly are left
     out; one that reaches further stays, and overlaps it. A null text has no spans, and repeated rows
-    each get theirs. Spans found are written once to the shared folder.
+    each get theirs. Spans found are written once to the shared folder, with the columns in `also`.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "pii")
-    find_spans(docs).write.parquet(path)
+    find_spans(docs, also).write.parquet(path)
     found = spark.read.parquet(path)
     fitted = fit_scores(found.select("doc_id", "text_hash", F.inline("proposed")))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
@@ -198,7 +198,7 @@ def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
         further = F.coalesce(F.element_at(F.when(F.size(kept) > 0, kept), -1)["end"] < -s["back"], F.lit(True))
         return F.when(further, F.concat(kept, F.array(F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["back"]).alias("end"))))).otherwise(kept)
 
-    return found.select("doc_id", "text_hash", "sure", F.when(F.size("proposed") > 0, F.aggregate(ordered, none, uncovered)).otherwise(none).alias("added"))
+    return found.select("doc_id", "text_hash", "sure", F.when(F.size("proposed") > 0, F.aggregate(ordered, none, uncovered)).otherwise(none).alias("added"), *also)
 
 
 def spans_text(spans: Column) -> Column:
@@ -211,11 +211,10 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Other columns stay. Null texts stay null. Spans that overlap are replaced once, by the first's kind.
     """
-    spans = personal_spans(docs).where((F.size("sure") > 0) | (F.size("added") > 0))
-    key = spans.groupBy("doc_id", "text_hash").agg(F.first(F.concat("sure", "added")).alias("spans")).withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"})
     names = docs.columns
-    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"), F.col("doc_id").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    marked = rows.join(key, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_text")), "left")
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"), "doc_id", "text")
+    found = F.concat("sure", "added")
+    marked = personal_spans(rows, also=("row",)).select("row", F.when(F.size(found) > 0, found).alias("spans"))
     text = F.col("row.text")
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))

@@ -44,12 +44,12 @@ def _repeat_windows(text_words: DataFrame) -> DataFrame:
     return found.withColumn("n_repeat_words", F.aggregate(new_words, F.lit(0).cast("long"), lambda total, n: total + n))
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
+def measure_texts(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, source and the measures of each whole text; words are runs of non-space characters.
 
-    A null text has no words. Repeated rows are measured each.
+    A null text has no words. Repeated rows are measured each. The columns in `also` come along.
     """
-    base = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    base = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), *also)
     spaced = F.translate("text", SPACE, " " * len(SPACE))
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.length(_without(line, SPACE)) > 0)
     counted = base.select(
@@ -59,9 +59,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.length(_without(F.col("text"), SPACE)).cast("long").alias("word_chars"),
         (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         lines.alias("lines"),
+        *also,
     )
     counted = counted.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-    return _repeat_windows(counted.withColumn("n_words", F.size("words").cast("long"))).select("doc_id", "source", *MEASURES)
+    return _repeat_windows(counted.withColumn("n_words", F.size("words").cast("long"))).select("doc_id", "source", *MEASURES, *also)
 
 
 def base_failed() -> Column:
@@ -92,7 +93,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def judge_documents(docs: DataFrame, most_failing: float = 0.5, trusted: float = 0.01) -> DataFrame:
+def judge_documents(docs: DataFrame, most_failing: float = 0.5, trusted: float = 0.01, also: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, source, the measures, base_failed, host_rate and kept, one row per document.
 
     kept is false for a document that fails a base rule, and for every document of a host whose
@@ -100,11 +101,11 @@ def judge_documents(docs: DataFrame, most_failing: float = 0.5, trusted: float =
     host speaks for it: one whose shrunk rate is below trusted and below a tenth of the corpus's, so
     that neither a clean corpus nor one with a huge bad host makes all others trusted. Documents
     without a source belong to no host and are judged by their own failures alone. The measures are
-    written once to the shared folder.
+    written once to the shared folder, with the columns in `also`.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "quality")
-    measure_texts(docs).write.parquet(path)
+    measure_texts(docs, also).write.parquet(path)
     measured = spark.read.parquet(path).withColumn("base_failed", base_failed())
     hosts = measured.where("source is not null").groupBy("source").agg(F.count("*").alias("n"), F.sum(rule_failed().cast("long")).alias("failed"))
     alpha, beta = beta_prior(hosts)
