@@ -53,7 +53,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
-    return _without(docs, judge_documents(_keyed(docs)).where("not kept"), "quality-rejects")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text")
+    return judge_documents(rows, also=("row",)).where("kept").select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
