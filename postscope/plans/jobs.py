@@ -10,8 +10,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postscope.files import is_folder
+from postscope.files import is_folder, stored_table
 from postscope.operators import approx as A
+from postscope.operators import day_ranges as D
 from postscope.operators import full_sentiment as FS
 from postscope.operators import graph as G
 from postscope.operators import hashtags as H
@@ -108,6 +109,17 @@ def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.overview(_clean(spark, tables_dir))
 
 
+def daily_summaries(spark: SparkSession, tables_dir: str) -> D.DailySummaries:
+    """The daily summaries of tables_dir, saved once per input; later ranges read them and no posts."""
+    path = f"{ST.scores_folder(spark, tables_dir)}-days"
+    tables = D.summarise_days(_clean(spark, tables_dir), _scored(spark, tables_dir))
+    return D.DailySummaries(*[stored_table(spark, f"{path}/{name}", lambda df=df: df) for name, df in tables._asdict().items()])
+
+
+def range_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.range_dashboard(daily_summaries(spark, tables_dir))
+
+
 # Searches ------------------------------------------------------------------------------------
 
 

@@ -42,16 +42,21 @@ RANKING_RESULTS = {
 }
 
 
+def scores_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where results are kept that depend on the posts, lexicon and modifiers of tables_dir."""
+    d = tables_dir.rstrip("/")
+    return job_dir(spark, "scored", fingerprint(spark, posts_path(d), f"{d}/lexicon.parquet", f"{d}/modifiers.parquet"))
+
+
 def stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored originals of tables_dir, written once per input under the shared folder."""
     d = tables_dir.rstrip("/")
-    key = fingerprint(spark, posts_path(d), f"{d}/lexicon.parquet", f"{d}/modifiers.parquet")
 
     def build() -> DataFrame:
         prepared = N.prepare_sentiment_text(stored_clean_posts(spark, d))
         return N.score_sentiment(prepared, word_table(spark, d, "lexicon"), word_table(spark, d, "modifiers"))
 
-    return stored_table(spark, job_dir(spark, "scored", key), build)
+    return stored_table(spark, scores_folder(spark, d), build)
 
 
 def _csv(spark: SparkSession, df: DataFrame, path: str, name: str) -> tuple:
