@@ -8,7 +8,6 @@ penalty, gives spans of one language each.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Signs like ½, ² and Ⅷ, which regular expressions count among the letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 15
 #: First code points of scripts; each runs up to the next entry.
 SCRIPTS = (
@@ -37,6 +34,8 @@ NEVER = -1e6
 def word_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each word's length and script, and the trigram buckets with each one's word."""
     words = WORD.findall(text.lower())
+    if words and not "".join(words).isalpha():  # signs like ½, ² and Ⅷ count as letters in regular expressions
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if not words:
         return np.empty(0, int), np.empty(0, int), np.empty(0, int), np.empty(0, int)
     letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)

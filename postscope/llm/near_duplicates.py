@@ -201,6 +201,7 @@ def find_classes(docs: DataFrame, threshold: float = 0.8, words: int = WORDS, re
                 other = np.concatenate([ids[some], ids[[j for _, j in tree]]])
                 links = np.concatenate([(either @ copies)[some], np.zeros(len(tree), np.int64)])
                 yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other), pa.array(links)], ["a", "b", "links"])
+        pa.default_memory_pool().release_unused()  # workers live on, and the next stages need the memory
 
     ready = pending.join(sets, "text_id").repartition(*group).sortWithinPartitions(*KEYS, "text_id")
     found = stored(ready.mapInArrow(compare, "a long, b long, links long"), "links")

@@ -14,6 +14,8 @@ from postscope.workspace import fresh_dir
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Of stored tables that whole texts come along in: small ones, as each task holds one.
+ROW_GROUP_BYTES = 32 << 20
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -105,11 +107,13 @@ def judge_documents(docs: DataFrame, most_failing: float = 0.5, trusted: float =
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "quality")
-    measure_texts(docs, also).write.parquet(path)
+    measure_texts(docs, also).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     measured = spark.read.parquet(path).withColumn("base_failed", base_failed())
     hosts = measured.where("source is not null").groupBy("source").agg(F.count("*").alias("n"), F.sum(rule_failed().cast("long")).alias("failed"))
     alpha, beta = beta_prior(hosts)
     rates = hosts.select("source", ((F.col("failed") + alpha) / (F.col("n") + alpha + beta)).alias("host_rate"))
+    rates.write.parquet(f"{path}-hosts")  # so that Spark knows its size, and moves the documents only if it is large
+    rates = spark.read.parquet(f"{path}-hosts")
     bad_host = F.coalesce(F.col("host_rate") > most_failing, F.lit(False))
     good_host = F.coalesce(F.col("host_rate") < min(trusted, 0.1 * alpha / (alpha + beta)), F.lit(False))
     return measured.join(rates, "source", "left").withColumn("kept", ~F.col("base_failed") & ~bad_host & (~rule_failed() | good_host))
