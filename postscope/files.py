@@ -36,15 +36,37 @@ def finished_folders(spark: SparkSession, pattern: str, mark: str = "_SUCCESS")
     return [folder for _, folder in sorted(found)]
 
 
+def _finish(spark: SparkSession, folder: str, facts: dict | None) -> None:
+    files, place = _locate(spark, f"{folder}/{MARK}")
+    out = files.create(place, False)
+    out.write(bytearray(json.dumps(facts or {}).encode()))
+    out.close()
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last complete version of the result at path, if there is one."""
+    return max(finished_folders(spark, f"{path}/version=*", MARK), key=lambda folder: folder.rpartition("/")[2], default=None)
+
+
+def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Have write(folder) fill a new version of the result at path, and return its folder.
+
+    It replaces the version before for readers once it is complete. Until then, and if the write is
+    killed, they get the one before. Earlier versions stay on disk for whoever still reads them.
+    """
+    last = current_version(spark, path)
+    number = int(last.rpartition("version=")[2].partition("-")[0]) + 1 if last else 1
+    folder = f"{path}/version={number:08}-{uuid.uuid4().hex[:8]}"
+    write(folder)
+    _finish(spark, folder, None)
+    return folder
+
+
 def stored_folder(spark: SparkSession, path: str, write: Callable[[str], dict | None]) -> str:
     """The finished folder below path; without one, write(folder) fills it, and what that returns is noted."""
     if not (found := finished_folders(spark, f"{path}/*", MARK)):
         folder = f"{path}/{uuid.uuid4().hex}"
-        facts = write(folder)
-        files, place = _locate(spark, f"{folder}/{MARK}")
-        out = files.create(place, False)
-        out.write(bytearray(json.dumps(facts or {}).encode()))
-        out.close()
+        _finish(spark, folder, write(folder))
         found = finished_folders(spark, f"{path}/*", MARK)
     return found[0]
 

@@ -205,6 +205,12 @@ def infer_topics(features: DataFrame, model: LDAModel, k: int) -> DataFrame:
     )
 
 
+def prior_topics(df: DataFrame, k: int) -> DataFrame:
+    """infer_topics without a model: no post has a vocabulary term."""
+    mixture = F.array_repeat(F.lit(1.0 / k), k)
+    return df.withColumn("topic_distribution", mixture).withColumn("main_topic", dominant_topic(F.col("topic_distribution")))
+
+
 def topic_counts(inferred: DataFrame) -> DataFrame:
     return inferred.groupBy(F.col("main_topic").alias("topic")).agg(F.count(F.lit(1)).alias("occurrences"))
 

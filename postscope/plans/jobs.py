@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postscope.files import is_folder, stored_table
+from postscope.files import is_folder
 from postscope.operators import approx as A
 from postscope.operators import day_ranges as D
 from postscope.operators import full_sentiment as FS
@@ -109,15 +109,9 @@ def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.overview(_clean(spark, tables_dir))
 
 
-def daily_summaries(spark: SparkSession, tables_dir: str) -> D.DailySummaries:
-    """The daily summaries of tables_dir, saved once per input; later ranges read them and no posts."""
-    path = f"{ST.scores_folder(spark, tables_dir)}-days"
-    tables = D.summarise_days(_clean(spark, tables_dir), _scored(spark, tables_dir))
-    return D.DailySummaries(*[stored_table(spark, f"{path}/{name}", lambda df=df: df) for name, df in tables._asdict().items()])
-
-
 def range_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.range_dashboard(daily_summaries(spark, tables_dir))
+    """Every headline number and ranking for every range of days of the month."""
+    return D.range_dashboard(ST.daily_summaries(spark, tables_dir))
 
 
 # Searches ------------------------------------------------------------------------------------
@@ -430,7 +424,7 @@ def _run_stream(spark: SparkSession, tables_dir: str, name: str, start, result):
 def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_stream(
         spark, tables_dir, "stream_clean_posts", SJ.start_clean_posts,
-        lambda s, p: s.read.parquet(p).select(*CLEAN_COLUMNS),
+        lambda s, p: s.read.schema(CLEAN_SCHEMA).parquet(p).select(*CLEAN_COLUMNS),
     )
 
 

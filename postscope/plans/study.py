@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postscope.files import fingerprint, stored_table
+from postscope.files import current_version, fingerprint, stored_table
 from postscope.operators import metrics as M
 from postscope.operators import rankings as R
 from postscope.operators import sentiment as N
 from postscope.operators import topics as TP
+from postscope.operators.day_ranges import DailySummaries, summarise_days
 from postscope.plans.tables import posts_path, stored_clean_posts, word_table
-from postscope.sources.posts import read_posts
+from postscope.sources.split_exports import read_split_posts
 from postscope.sources.sinks import write_table_csv
 from postscope.workspace import fresh_dir, job_dir
 
@@ -59,8 +60,15 @@ def stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_table(spark, scores_folder(spark, d), build)
 
 
+def daily_summaries(spark: SparkSession, tables_dir: str) -> DailySummaries:
+    """The daily summaries of tables_dir, saved once per input; later ranges read them and no posts."""
+    path = f"{scores_folder(spark, tables_dir)}-days"
+    tables = summarise_days(stored_clean_posts(spark, tables_dir), stored_scores(spark, tables_dir))
+    return DailySummaries(*[stored_table(spark, f"{path}/{name}", lambda df=df: df) for name, df in tables._asdict().items()])
+
+
 def _csv(spark: SparkSession, df: DataFrame, path: str, name: str) -> tuple:
-    write_table_csv(df, path)
+    path = write_table_csv(df, path)
     rows = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
     return (name, "csv", path, rows)
 
@@ -78,8 +86,8 @@ def _metric_rows(spark: SparkSession, tables_dir: str, out: str, metrics: DataFr
     from postscope.sources.sinks import write_metrics
 
     back = write_metrics(spark, metrics, f"{out}/metrics")
-    names = [r[0] for r in back.select("metric").collect()]
-    return [(m, "text", f"{out}/metrics/metric={m}", 1) for m in sorted(names)]
+    names, folder = [r[0] for r in back.select("metric").collect()], current_version(spark, f"{out}/metrics")
+    return [(m, "text", f"{folder}/metric={m}", 1) for m in sorted(names)]
 
 
 def sentiment_metrics(scored: DataFrame) -> DataFrame:
@@ -130,9 +138,8 @@ def study_report(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     rows = _metric_rows(spark, tables_dir, out, M.overview(clean).unionByName(sentiment_metrics(scored)))
     ranked = write_rankings(spark, study_rankings(spark, tables_dir), f"{out}/rankings")
     counts = {r[0]: r[1] for r in ranked.groupBy("ranking").count().collect()}
-    rows += [
-        (RANKING_RESULTS[k], "json", f"{out}/rankings/ranking={k}", counts.get(k, 0)) for k in RANKING_RESULTS
-    ]
+    folder = current_version(spark, f"{out}/rankings")
+    rows += [(RANKING_RESULTS[k], "json", f"{folder}/ranking={k}", counts.get(k, 0)) for k in RANKING_RESULTS]
     rows.append(_csv(spark, M.daily_counts(clean), f"{out}/daily_tweets", "daily_tweets"))
     rows.append(_csv(spark, R.top_posts_by_likes(clean).drop("rank"), f"{out}/top_tweet_likes", "top_tweet_likes"))
     rows.append(_csv(spark, R.top_posts_by_reposts(clean).drop("rank"), f"{out}/top_tweet_retweet", "top_tweet_retweet"))
@@ -147,7 +154,7 @@ def study_report(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 def load_exports(spark: SparkSession, exports: str, words_dir: str) -> str:
     """Read a folder of CSV exports once into a new tables folder, beside the word tables of words_dir."""
     tables_dir = fresh_dir(spark, "exports")
-    read_posts(spark, exports).write.parquet(posts_path(tables_dir))
+    read_split_posts(spark, exports).write.parquet(posts_path(tables_dir))
     for name in ("lexicon", "modifiers", "stopwords"):
         word_table(spark, words_dir, name).write.parquet(f"{tables_dir}/{name}.parquet")
     return tables_dir

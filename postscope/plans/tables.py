@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postscope.files import fingerprint, noted_facts, stored_folder
-from postscope.functions.timestamps import has_file_day, is_valid_timestamp
+from postscope.functions.timestamps import is_valid_timestamp
 from postscope.operators.cleaning import clean_posts, validate_source_files
 from postscope.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DEFAULT_MONTH
 from postscope.sources.posts import load_posts_table, load_table
@@ -47,22 +47,13 @@ def word_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -> dict:
     """Clean raw posts into target, partitioned by day; return rows read and rows kept.
 
-    Row counts and the number of rows from files without a day of the month are observed while
-    writing, so the input is scanned once. When any file lacks a day, the job fails after the
-    write and the caller publishes nothing. Rows are gathered by day before they are written, so a
+    Nothing is written when a file's name lacks a day of the month. Rows are counted from the tables'
+    own statistics, also where none is left. Rows are gathered by day before they are written, so a
     day has few files; adaptive execution splits large days over several tasks.
     """
-    read_obs = Observation("rows_read")
-    kept_obs = Observation("rows_kept")
-    observed = raw.observe(
-        read_obs,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~has_file_day(F.col("source_file")) | F.col("source_file").isNull()).alias("bad_file_rows"),
-    )
-    marked = observed.withColumn("time_repaired", ~is_valid_timestamp(F.col("created_at")))
-    clean = clean_posts(marked, month=month, keep_source_file=True, extra_columns=("time_repaired",)).observe(
-        kept_obs, F.count(F.lit(1)).alias("rows_kept")
-    )
+    validate_source_files(raw)
+    marked = raw.withColumn("time_repaired", ~is_valid_timestamp(F.col("created_at")))
+    clean = clean_posts(marked, month=month, keep_source_file=True, extra_columns=("time_repaired",))
     (
         clean.select(*[f.name for f in STORED_CLEAN_SCHEMA.fields])
         .hint("rebalance", "day")
@@ -70,9 +61,7 @@ def write_clean_table(raw: DataFrame, target: str, month: str = DEFAULT_MONTH) -
         .partitionBy("day")
         .parquet(target)
     )
-    if read_obs.get["bad_file_rows"]:
-        validate_source_files(raw)
-    return {"rows_read": read_obs.get["rows_read"], "rows_kept": kept_obs.get["rows_kept"]}
+    return {"rows_read": raw.count(), "rows_kept": read_clean_table(raw.sparkSession, target).count()}
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:

@@ -26,14 +26,16 @@ SAMPLE_PARTITIONS = 16
 
 @dataclass
 class TopicStudy:
+    """A fitted study. vectorizer and model are None when no term is in enough posts."""
+
     spark: SparkSession
     tables_dir: str
     corpus: DataFrame
     sample: DataFrame
     sample_vocab: DataFrame
     vocabulary: list[str]
-    vectorizer: CountVectorizerModel
-    model: object
+    vectorizer: CountVectorizerModel | None
+    model: object | None
     k: int
     name: str
 
@@ -41,6 +43,8 @@ class TopicStudy:
         return self.vectorizer.transform(df)
 
     def infer(self, df: DataFrame) -> DataFrame:
+        if self.model is None:
+            return TP.prior_topics(df, self.k)
         return TP.infer_topics(self.features(df), self.model, self.k)
 
     def inferred_corpus(self) -> DataFrame:
@@ -48,10 +52,19 @@ class TopicStudy:
         columns = ("tweet_id", "day", "sentiment", "topic_distribution", "main_topic")
         return stored_table(self.spark, f"{self.name}-inferred", lambda: self.infer(self.corpus).select(*columns))
 
+    def _topics_without(self, columns: dict[str, str]) -> DataFrame:
+        """Every topic with empty arrays, where there are no terms."""
+        empty = [F.array().cast(f"array<{kind}>").alias(name) for name, kind in columns.items()]
+        return self.spark.range(self.k).select(F.col("id").cast("int").alias("topic"), *empty)
+
     def term_weights(self) -> DataFrame:
+        if self.model is None:
+            return self._topics_without({"term_weights": "double"})
         return TP.topic_term_weights(self.model, len(self.vocabulary))
 
     def described(self) -> DataFrame:
+        if self.model is None:
+            return self._topics_without({"terms": "string", "weights": "double"})
         return TP.describe_topics(self.term_weights(), self.sample_vocab)
 
 
@@ -104,10 +117,10 @@ def topic_study(
         lambda: TP.vectorize_terms(sample, min_posts, cap),
     )
     vocabulary = TP.vocabulary_list(vocab, cap)
+    name = f"{base}/model-{params}-m{min_posts}-c{cap}-k{k}-i{max_iter}"
     if not vocabulary:
-        raise ValueError("the topic vocabulary is empty: too few corpus posts for the minimum document count")
+        return TopicStudy(spark, tables_dir, corpus, sample, vocab, vocabulary, None, None, k, name)
     cv = TP.vectorizer(vocabulary)
-    name = f"{base}/model-{params}-m{min_posts}-c{cap}-k{k}-i{max_iter}"
     model = stored_model(
         spark,
         name,

@@ -30,7 +30,7 @@ def test_ranges_equal_the_study_of_their_posts(spark, data_root, folder):
     clean, scored = jobs.clean_posts(spark, tables).cache(), study.stored_scores(spark, tables)
     rows = jobs.range_dashboard(spark, tables).collect()
     assert len({(r.first_day, r.last_day) for r in rows}) == 496 and len({(r.first_day, r.last_day, r.result, r["rank"]) for r in rows}) == len(rows)
-    summaries = jobs.daily_summaries(spark, tables)
+    summaries = study.daily_summaries(spark, tables)
     for a, b in ((1, 31), (5, 5), (9, 17)):
         first, last = dt.date(2020, 10, a), dt.date(2020, 10, b)
         want = plain_dashboard(posts_between(clean, first, last), posts_between(scored, first, last))
