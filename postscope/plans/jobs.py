@@ -17,12 +17,15 @@ from postscope.operators import full_sentiment as FS
 from postscope.operators import graph as G
 from postscope.operators import hashtags as H
 from postscope.operators import metrics as M
+from postscope.operators import phases as PH
 from postscope.operators import quality as Q
 from postscope.operators import rankings as R
 from postscope.operators import reposts as RP
 from postscope.operators import search as S
 from postscope.operators import sentiment as N
+from postscope.operators import tag_sets as TG
 from postscope.operators import topics as TP
+from postscope.operators import watching as W
 from postscope.operators.current import merge_current_posts, with_capture_day
 from postscope.operators.report import example_view
 from postscope.operators.report import report_view as view_of_ranked
@@ -133,6 +136,12 @@ def posts_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.posts_by_keyword(_clean(spark, tables_dir))
 
 
+def watch_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of each day that contain each watched keyword; every entry of the full lexicon is watched."""
+    watched = word_table(spark, tables_dir, "lexicon_full").withColumnRenamed("entry", "keyword")
+    return W.watch_keywords(_clean(spark, tables_dir), watched)
+
+
 def posts_by_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.posts_by_hashtag(_clean(spark, tables_dir))
 
@@ -227,6 +236,16 @@ def top_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.top_mentions(_clean(spark, tables_dir))
 
 
+def hashtag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete sets of hashtags that at least ten posts use together."""
+    return TG.hashtag_sets(_clean(spark, tables_dir))
+
+
+def attention_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month's phases of steady attention, for all posts and for each hashtag."""
+    return PH.attention_phases(_clean(spark, tables_dir))
+
+
 def hashtag_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hashtag_daily_trend(_clean(spark, tables_dir))
 

@@ -1,7 +1,7 @@
 """Reference SQL of the queries whose result SQL can state, gathered by query name.
 
 Each statement runs in DuckDB over views named after the tables (posts, landings, lexicon,
-modifiers, stopwords) and returns the same rows the query returns. The statements live beside
+lexicon_full, modifiers, stopwords) and returns the same rows the query returns. The statements live beside
 the operators they describe; streams and sinks share the SQL of the batch result they equal.
 """
 
@@ -16,6 +16,7 @@ from postscope.operators import reposts as RP
 from postscope.operators import search as S
 from postscope.operators import sentiment as N
 from postscope.operators import topics as TP
+from postscope.operators import watching as W
 from postscope.sources import landing as L
 from postscope.streaming import jobs as SJ
 
@@ -80,6 +81,7 @@ def reference_sql() -> dict[str, str]:
         "posts_between": S.POSTS_BETWEEN_SQL,
         "posts_by_user": S.POSTS_BY_USER_SQL,
         "posts_by_keyword": S.POSTS_BY_KEYWORD_SQL,
+        "watch_keywords": W.WATCH_KEYWORDS_SQL,
         "posts_by_hashtag": S.POSTS_BY_HASHTAG_SQL,
         "posts_by_kind": S.POSTS_BY_KIND_SQL,
         "posts_in_language": S.POSTS_IN_LANGUAGE_SQL,

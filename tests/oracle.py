@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["posts", "landings", "lexicon", "modifiers", "stopwords"]
+TABLES = ["posts", "landings", "lexicon", "lexicon_full", "modifiers", "stopwords"]
 
 
 def data_root() -> str:
