@@ -24,8 +24,10 @@ from postscope.workspace import fresh_dir
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 TEXTS_AT_ONCE = 500
-#: Ranks are counted apart in so many groups of each length, so that no task ranks all of one length.
+#: Ranks are counted apart in groups of each length, so that no task ranks all of one length. There are
+#: this many at least, and more where a group of the commonest length would pass RANKED_AT_ONCE pieces.
 RANK_GROUPS = 64
+RANKED_AT_ONCE = 100_000
 
 
 def cut_into_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
@@ -112,7 +114,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     if max(counts, default=0) > capacity or min(counts, default=1) < 1:
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
     plan = spark.createDataFrame(best_fit(counts, capacity), "length long, first_rank long, n long, first_sequence long, offset long")
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)))
+    groups = max(RANK_GROUPS, max(counts.values(), default=0) // RANKED_AT_ONCE)
+    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = grouped.groupBy("length", "_group").count().select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece")) - 1

@@ -50,23 +50,49 @@ SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,before:string>"
 FEATURES = ("length", "digits", "letters", "dots", "other separators", "plus signs", "distinct characters", "quoted", "after an equals sign or colon", "kind")
 SECRET_NAMES = r"(?i)(?:key|token|secret|password|passwd|pwd|bearer)[\s\"':=]{1,6}$"
 CONTEXT = 24
+#: Items of a text that are worked on together. Arrays are copied as they grow, so long ones are put together from parts.
+BLOCK = 256
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once however often use refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda block: F.slice(items, block * BLOCK + 1, F.lit(BLOCK)))
+
+
+def _walk(items: Column, after: Callable[[Column, Column], Column], give: Callable[[Column, Column], Column], kind: str) -> Column:
+    """All that give(place, item) gives, an array for each item in order; after(place, item) is the next place, the first 0."""
+    none = F.array().cast(f"array<{kind}>")
+
+    def within(block: Column, place: Column) -> Column:
+        step = lambda state, item: F.struct(after(state["at"], item).alias("at"), F.concat(state["given"], give(state["at"], item)).alias("given"))
+        return F.aggregate(block, F.struct(place.alias("at"), none.alias("given")), step)["given"]
+
+    def through(blocks: Column) -> Column:
+        following = lambda places, block: F.concat(places, F.array(F.aggregate(block, F.element_at(places, -1), after)))
+        places = F.aggregate(F.slice(blocks, F.lit(1), F.size(blocks) - 1), F.array(F.lit(0).cast("long")), following)
+        return F.flatten(F.zip_with(blocks, places, within))
+
+    return _let(items, lambda own: _let(_blocks(own), through))
 
 
 def _find(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column]) -> Column:
     """Spans of a pattern's matches that are valid; places come from the gaps between matches."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>")
+    after = lambda at, piece: at + F.length(piece["gap"]) + F.coalesce(F.length(piece["value"]), F.lit(0))
 
-    def add(state: Column, piece: Column) -> Column:
+    def give(at: Column, piece: Column) -> Column:
         gap, value = piece["gap"], piece["value"]
-        begin = state["at"] + F.length(gap)
-        end = begin + F.coalesce(F.length(value), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), value.alias("value"), F.substring(gap, -CONTEXT, CONTEXT).alias("before"))
-        kept = F.when(value.isNotNull() & valid(value), F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
+        begin = at + F.length(gap)
+        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"), F.substring(gap, -CONTEXT, CONTEXT).alias("before"))
+        return F.when(value.isNotNull() & valid(value), F.array(span)).otherwise(none)
 
-    needed = text.rlike(NEEDS.get(kind, "[0-9]"))
-    return F.when(needed, F.aggregate(pieces, start, add)["spans"]).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(NEEDS.get(kind, "[0-9]")), _walk(pieces, after, give, SPAN)).otherwise(none)
 
 
 def _count(value: Column, characters: str) -> Column:
@@ -105,12 +131,23 @@ def _proposes(kind: str, value: Column) -> Column:
     return {"like_card": _count(value, DIGITS).between(13, 19), "like_phone": _count(value, DIGITS).between(7, 15)}.get(kind, F.lit(True))
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+def _reaches(spans: Column) -> Column:
+    """Spans in blocks, each with the places it reaches from and to, so that a search passes most of them over."""
+    ends = lambda block: (F.array_min(F.transform(block, lambda s: s["start"])).alias("start"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end"))
+    return F.transform(_blocks(spans), lambda block: F.struct(*ends(block), block.alias("spans")))
 
 
-def _covered(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
+def _any(reaches: Column, test: Callable[[Column], Column]) -> Column:
+    """Whether a span passes the test, which a block with such a span passes too."""
+    return F.exists(reaches, lambda block: F.when(test(block), F.exists(block["spans"], test)).otherwise(False))
+
+
+def _overlaps(span: Column, reaches: Column) -> Column:
+    return _any(reaches, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+
+
+def _covered(span: Column, reaches: Column) -> Column:
+    return _any(reaches, lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
 
 
 def _features(span: Column) -> Column:
@@ -131,8 +168,9 @@ def find_spans(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
         "doc_id", "text", *also, F.concat(*[_find(F.col("text"), STRICT[k], k, lambda v, k=k: is_valid(k, v)) for k in KINDS]).alias("sure")
     )
     loose = F.concat(*[_find(F.col("text"), pattern, k, lambda v, k=k: _proposes(k, v)) for k, pattern in LOOSE.items()])
-    confirmed = lambda s: F.when(s["kind"] == "secret", s["before"].rlike(SECRET_NAMES)).otherwise(_overlaps(s, F.col("sure")))
-    judged = F.transform("loose", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _features(s).alias("features"), confirmed(s).alias("confirmed")))
+    confirmed = lambda s, sure: F.when(s["kind"] == "secret", s["before"].rlike(SECRET_NAMES)).otherwise(_overlaps(s, sure))
+    judge = lambda s, sure: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _features(s).alias("features"), confirmed(s, sure).alias("confirmed"))
+    judged = _let(_reaches(F.col("sure")), lambda sure: F.transform("loose", lambda s: judge(s, sure)))
     plain = F.transform("sure", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return strict.withColumn("loose", loose).select("doc_id", F.xxhash64("text").alias("text_hash"), plain.alias("sure"), judged.alias("proposed"), *also)
 
@@ -193,14 +231,11 @@ def personal_spans(docs: DataFrame, least: float = 0.5, also: tuple[str, ...] =
         model, means = fitted
         cut = F.create_map(*[F.lit(x) for kind, mean in means.items() for x in (kind, least * mean)])
         private = lambda s: s["confirmed"] | (_score(model, s["features"]) >= cut[s["kind"]])
-    chosen = F.filter("proposed", lambda s: private(s) & ~_covered(s, F.col("sure")))
+    chosen = _let(_reaches(F.col("sure")), lambda sure: F.filter("proposed", lambda s: private(s) & ~_covered(s, sure)))
     ordered = F.array_sort(F.transform(chosen, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
-
-    def uncovered(kept: Column, s: Column) -> Column:
-        further = F.coalesce(F.element_at(F.when(F.size(kept) > 0, kept), -1)["end"] < -s["back"], F.lit(True))
-        return F.when(further, F.concat(kept, F.array(F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["back"]).alias("end"))))).otherwise(kept)
-
-    return found.select("doc_id", "text_hash", "sure", F.when(F.size("proposed") > 0, F.aggregate(ordered, none, uncovered)).otherwise(none).alias("added"), *also)
+    span = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["back"]).alias("end"))
+    further = _walk(ordered, lambda at, s: F.greatest(at, -s["back"]), lambda at, s: F.when(-s["back"] > at, F.array(span(s))).otherwise(none), "struct<kind:string,start:bigint,end:bigint>")
+    return found.select("doc_id", "text_hash", "sure", F.when(F.size("proposed") > 0, further).otherwise(none).alias("added"), *also)
 
 
 def spans_text(spans: Column) -> Column:
@@ -219,17 +254,25 @@ def redact(docs: DataFrame) -> DataFrame:
     marked = personal_spans(rows, also=("row",)).select("row", F.when(F.size(found) > 0, found).alias("spans"))
     text = F.col("row.text")
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    mark = lambda s: F.concat(F.lit("["), F.upper(F.regexp_replace(s["kind"], "^like_", "")), F.lit("]"))
+    kind = "struct<start:bigint,end:bigint,mark:string>"
+
+    def gap_before(at: Column, s: Column) -> Column:
+        gap = F.struct(at.alias("start"), s["start"].alias("end"), mark(s).alias("mark"))
+        return F.when(s["start"] < at, F.array().cast(f"array<{kind}>")).otherwise(F.array(gap))
+
+    def cut(source: Column, start: Column, end: Column) -> Column:
+        return F.substring(source, (start + 1).cast("int"), (end - start).cast("int"))
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        mark = F.concat(F.lit("["), F.upper(F.regexp_replace(s["kind"], "^like_", "")), F.lit("]"))
-        inside = s["start"] < state["at"]
-        parts = F.when(inside, state["parts"]).otherwise(F.concat(state["parts"], F.array(gap, mark)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def parts(gaps: Column) -> Column:  # a place far into a text takes long to find, so a block's text is cut out first
+        first = F.get(gaps, F.lit(0))["start"]
+        own = cut(text, first, F.get(gaps, F.size(gaps) - 1)["end"])
+        return _let(own, lambda own: F.transform(gaps, lambda gap: F.concat(cut(own, gap["start"] - first, gap["end"] - first), gap["mark"])))
 
-    done = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
-    new_text = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate(ordered, start, add, done))
+    gaps = _walk(ordered, lambda at, s: F.greatest(at, s["end"]), gap_before, kind)
+    kept = _let(gaps, lambda gaps: F.flatten(F.transform(_blocks(gaps), parts)))
+    rest = cut(text, F.array_max(F.transform("spans", lambda s: s["end"])), F.length(text))
+    new_text = F.when(F.col("spans").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
     clean = marked.withColumn("clean", new_text)
     changed = {"text": F.col("clean"), "n_chars": F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.length("clean").cast("long")) if "n_chars" in names else None}
     return clean.select(*[changed[name].alias(name) if name in changed else F.col(f"row.`{name}`").alias(name) for name in names])

@@ -107,5 +107,16 @@ def test_spans_that_reach_past_strict_ones_are_redacted_whole(make_docs):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_thousands_of_matches_in_one_text(make_docs):
+    # Addresses made up for this test.
+    mails = [f"n{i}@mail{i % 7}.example" for i in range(3000)]
+    numbers = [f"10.{i % 256}.0.{i % 250}" for i in range(1500)]
+    text = " é ".join(mails) + " | " + ", ".join(numbers) + " end"
+    docs = make_docs([(1, text)])
+    found = personal_spans(docs).select(spans_text("sure"), "added").first()
+    assert found[0] == expected(text) and found[1] == []
+    assert redact(docs).first()["text"] == " é ".join(["[EMAIL]"] * 3000) + " | " + ", ".join(["[IP]"] * 1500) + " end"
+
+
 def test_kinds():
     assert tuple(PLAIN) == KINDS
