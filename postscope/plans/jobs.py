@@ -7,6 +7,7 @@ table is cleaned once and every later query prunes partitions and columns from P
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ from postscope.operators import watching as W
 from postscope.operators.current import merge_current_posts, with_capture_day
 from postscope.operators.report import example_view
 from postscope.operators.report import report_view as view_of_ranked
+from postscope.operators.sharing import replace_identities
 from postscope.plans import study as ST
 from postscope.plans import topic_study as TS
 from postscope.plans.tables import raw_posts, stored_clean_posts, word_table
@@ -500,6 +502,16 @@ def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SK.read_table_csv(spark, folder, CLEAN_SCHEMA)
 
 
+def share_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a copy of clean posts without real handles and ids, one CSV file per day, and read it back.
+
+    The secret behind the pseudonyms is drawn for this copy and stored nowhere.
+    """
+    folder = fresh_dir(spark, "share_posts")
+    SK.write_daily_csv(replace_identities(_clean(spark, tables_dir), secrets.token_hex(32)), folder)
+    return SK.read_table_csv(spark, folder, CLEAN_SCHEMA)
+
+
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven headline numbers: the overview totals and the three sentiment class counts."""
     return M.overview(_clean(spark, tables_dir)).unionByName(ST.sentiment_metrics(_scored(spark, tables_dir)))
