@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postscope.files import is_folder
 from postscope.operators import approx as A
+from postscope.operators import circles as CI
 from postscope.operators import day_ranges as D
 from postscope.operators import full_sentiment as FS
 from postscope.operators import graph as G
 from postscope.operators import hashtags as H
+from postscope.operators import leanings as LN
 from postscope.operators import metrics as M
 from postscope.operators import phases as PH
+from postscope.operators import phrases as PR
 from postscope.operators import quality as Q
 from postscope.operators import rankings as R
 from postscope.operators import reposts as RP
@@ -26,6 +29,7 @@ from postscope.operators import search as S
 from postscope.operators import sentiment as N
 from postscope.operators import tag_sets as TG
 from postscope.operators import topics as TP
+from postscope.operators import valences as V
 from postscope.operators import watching as W
 from postscope.operators.current import merge_current_posts, with_capture_day
 from postscope.operators.report import example_view
@@ -282,6 +286,14 @@ def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.score_sentiment(prepared, word_table(spark, tables_dir, "lexicon"), word_table(spark, tables_dir, "modifiers"))
 
 
+def learned_valences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment of words outside the lexicon; logs how well hidden lexicon words are found."""
+    lexicon = word_table(spark, tables_dir, "lexicon")
+    words, links = V.word_links(prepare_sentiment_text(spark, tables_dir), word_table(spark, tables_dir, "modifiers"))
+    LOG.info("%d of %d hidden lexicon words get the right sign", *V.hidden_word_signs(links, lexicon))
+    return V.learned_valences(words, links, lexicon)
+
+
 def most_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.most_positive(_scored(spark, tables_dir))
 
@@ -366,6 +378,14 @@ def daily_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.daily_keywords(TS.stored_corpus(spark, tables_dir))
 
 
+def topic_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed phrases of the topic corpus; the corpus with phrases as single tokens is saved for topic fits."""
+    path = fresh_dir(spark, "phrase-corpus")
+    PR.join_phrases(topic_corpus(spark, tables_dir)).write.parquet(path)
+    LOG.info("corpus with phrases: %s", path)
+    return PR.phrase_counts(spark.read.parquet(path))
+
+
 def topic_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.topic_daily_trend(_study(spark, tables_dir).inferred_corpus())
 
@@ -405,6 +425,20 @@ def mention_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.mention_communities(_clean(spark, tables_dir))
 
 
+def mention_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of handles that mention each other more than outsiders."""
+    return CI.mention_circles(_clean(spark, tables_dir))
+
+
+def account_leanings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's place between two camps; logs how many reposts cross the middle."""
+    clean = _clean(spark, tables_dir)
+    links = LN.repost_links(clean).checkpoint()
+    placed = LN.account_leanings(clean, links).checkpoint()
+    LOG.info("share of reposts between the camps: %s", LN.share_across(links, placed))
+    return placed
+
+
 def _linked_reposts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean posts with known times, and their reposts with the original of each, written once."""
     clean = stored_clean_posts(spark, tables_dir, known_times=True)
