@@ -34,6 +34,9 @@ REJECTED = "rejected"
 DELIVERY_COLUMNS = ["landing_id", "file_name", "landed_at", "status", "reason"]
 # Largest file list of one batch that is broadcast to pick the batch's rows.
 BROADCAST_FILES = 100_000
+# A batch has at least LEAST_DELIVERIES; a longer log has larger batches, not more than MOST_BATCHES.
+LEAST_DELIVERIES = 100
+MOST_BATCHES = 10
 
 
 def judge_deliveries(landings: DataFrame) -> DataFrame:
@@ -80,11 +83,19 @@ def landed_file_reader(spark: SparkSession, folder: str) -> Callable[[list[str]]
 
 
 def by_file(raw: DataFrame, folder: str) -> DataFrame:
-    """Raw rows stored with a partition for each source_file; filters on it skip all other files."""
-    raw.hint("rebalance", "source_file").write.partitionBy("source_file").parquet(folder)
+    """Raw rows stored in order of source_file; a filter on a range of files skips most others.
+
+    The number of stored files depends on the size of the rows, not on how many files they came from.
+    """
+    raw.repartitionByRange("source_file", "tweet_id").sortWithinPartitions("source_file").write.parquet(folder)
     return raw.sparkSession.read.schema(raw.schema).parquet(folder)
 
 
+def deliveries_per_batch(landings: DataFrame) -> int:
+    """A batch size that loads a log of any length in few batches, as each has a fixed cost."""
+    return max(LEAST_DELIVERIES, -(-landings.count() // MOST_BATCHES))
+
+
 def ingest_landings(
     spark: SparkSession,
     landings: DataFrame,
@@ -96,9 +107,9 @@ def ingest_landings(
 ) -> int:
     """Load pending deliveries into target; return the number of batches committed by this call.
 
-    raw is either a table of raw rows carrying source_file, filtered to each batch's files with
-    a pushed-down IN filter (see by_file for many batches), or a function reading the rows of named files (such as
-    landed_file_reader), so a batch reads only its own files. max_batches stops early, as a
+    raw is either a table of raw rows carrying source_file, filtered to the range of each batch's file
+    names before its files are picked (see by_file for many batches), or a function reading the rows of named files
+    (such as landed_file_reader), so a batch reads only its own files. max_batches stops early, as a
     stopped job would; a later call resumes after the last committed batch.
     """
     if callable(raw) and (max_deliveries_per_batch is None or max_deliveries_per_batch > BROADCAST_FILES):
@@ -120,10 +131,11 @@ def ingest_landings(
             break
         latest = _latest_per_file(batch)
         if max_deliveries_per_batch is not None and max_deliveries_per_batch <= BROADCAST_FILES:
-            # At most max_deliveries_per_batch files: the names are a small list, read to pick
-            # the batch's files by a pushed-down filter, and the list is small to broadcast.
-            names = [r[0] for r in latest.select("source_file").collect()]
-            source = raw(names) if callable(raw) else raw.filter(F.col("source_file").isin(names))
+            # At most max_deliveries_per_batch files: the list is small to read and to broadcast.
+            if callable(raw):
+                source = raw([r[0] for r in latest.select("source_file").collect()])
+            else:
+                source = raw.filter(F.col("source_file").between(*latest.agg(F.min("source_file"), F.max("source_file")).first()))
             picked = source.join(F.broadcast(latest), "source_file")
         else:
             picked = raw.join(latest, "source_file")

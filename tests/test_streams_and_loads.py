@@ -9,7 +9,7 @@ from postscope.operators import metrics as M
 from postscope.operators.cleaning import clean_posts
 from postscope.operators.current import merge_current_posts, with_capture_day
 from postscope.schema import CLEAN_COLUMNS
-from postscope.sources.landing import current_clean_table, ingest_landings, rejected_deliveries
+from postscope.sources.landing import by_file, current_clean_table, deliveries_per_batch, ingest_landings, rejected_deliveries
 from postscope.sources.posts import read_posts
 from postscope.streaming import jobs as SJ
 from postscope.streaming.sources import post_file_stream
@@ -223,3 +223,12 @@ def test_snapshots_keep_results(spark, scratch, data_root):
     assert again == daily
     scored = N.score_sentiment(N.prepare_sentiment_text(clean), lex, mods).filter(F.col("tweet_id") != "6")
     assert total == scored.count()
+
+
+def test_many_small_files_load_in_few_batches(spark, scratch):
+    names = [f"posts_oct_{i % 31 + 1}_{i}.csv" for i in range(1_500)]
+    raw = by_file(raw_rows(spark, [{"tweet_id": str(i), "source_file": name} for i, name in enumerate(names)]), f"{scratch}/files")
+    assert len(raw.inputFiles()) < 50
+    landings = spark.createDataFrame([(i, name, dt.datetime(2020, 11, 1)) for i, name in enumerate(names)], "landing_id long, file_name string, landed_at timestamp")
+    assert ingest_landings(spark, landings, raw, scratch, max_deliveries_per_batch=deliveries_per_batch(landings)) == 10
+    assert sorted((r.tweet_id, r.landing_id) for r in current_clean_table(spark, scratch).collect()) == sorted((str(i), i) for i in range(1_500))
