@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from builders import raw_rows
 from postscope.functions.timestamps import is_valid_timestamp
 from postscope.operators.cleaning import clean_posts, validate_source_files
+from postscope.plans.tables import read_clean_table, rows_to_store, write_clean_table
 from postscope.schema import CLEAN_COLUMNS
 
 
@@ -109,3 +110,13 @@ def test_cleaning_is_idempotent(spark, data_root):
     twice = clean_posts(once.select(*[F.lit(None).cast("string").alias(c) if c in ("location", "place_lat", "place_lon") else F.col(c) for c in raw.columns]))
     assert once.drop("source_file").exceptAll(twice).count() == 0
     assert twice.exceptAll(once.drop("source_file")).count() == 0
+
+
+def test_clean_table_is_stored_without_a_shuffle(spark, scratch):
+    raw = raw_rows(spark, [{"tweet_id": str(i), "created_at": f"2020-10-0{i % 3 + 1} 10:00:00"} for i in range(30)])
+    raw.write.parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw")
+    assert write_clean_table(raw, f"{scratch}/clean") == {"rows_read": 30, "rows_kept": 30}
+    assert read_clean_table(spark, f"{scratch}/clean").groupBy("day").count().count() == 3
+    plan = rows_to_store(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "FileScan" in plan
