@@ -21,6 +21,15 @@ from postscope.workspace import fresh_dir
 
 #: Below this score a text is too mixed or too unlike the known languages.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Documents that a Python worker gets at once. Spark and the worker each hold several copies of a batch.
+TEXTS_IN_BATCH = 1000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in small batches from now on, as executors keep the memory of the largest."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_IN_BATCH:  # 0 and less: no limit
+        spark.conf.set(name, TEXTS_IN_BATCH)
 
 
 def _row_key() -> Column:
@@ -47,6 +56,7 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
+    _use_small_batches(spark)
     labelled = label_languages(_keyed(docs), fit_languages(docs))
     return _without(docs, labelled.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)), "language-rejects")
 
@@ -59,6 +69,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates, that with the smallest id, and one row of each repeated one."""
+    _use_small_batches(spark)
     rows = docs.select(_row_key().alias("key"), F.col("doc_id").alias("id")).groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = find_classes(_keyed(docs)).groupBy(F.col("doc_id").alias("key")).agg(F.min("class_id").alias("class_id"))
     first = rows.join(classes, "key").groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "copies")).alias("first")).select("first.*")
@@ -78,6 +89,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of token ids with their places in sequences of 2048."""
+    _use_small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=True)
 
 

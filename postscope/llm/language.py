@@ -149,5 +149,6 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0
         for batch in batches:
             langs, scores, spans = zip(*[label_text(t.as_py(), model, penalty) for t in batch["text"]], strict=True) if batch.num_rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, kind)], ["doc_id", "lang_pred", "score", "spans"])
+        pa.default_memory_pool().release_unused()  # workers live on, and later work needs the memory
 
     return docs.select("doc_id", "text").mapInArrow(label, f"{docs.select('doc_id').schema.simpleString()[7:-1].replace(':', ' ')}, {found}")

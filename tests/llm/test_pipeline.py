@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -33,3 +34,20 @@ def test_null_and_repeated_ids(spark, make_docs, scratch):
 def test_empty_table(spark, make_docs, scratch):
     make_docs([(1, "x")]).limit(0).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark, make_docs, scratch):
+    docs = make_docs([(i, "word " * 60, "en") for i in range(3000)]).coalesce(1)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = lambda: [r["n"] for r in docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()]
+    try:
+        for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_one_of_each_class, corpus_pipeline.pack_sequences):
+            spark.conf.set(name, 10_000)
+            stage(spark, docs, scratch)
+            assert max(sizes()) <= corpus_pipeline.TEXTS_IN_BATCH
+            spark.conf.set(name, 100)  # a smaller limit stays
+            stage(spark, docs, scratch)
+            assert max(sizes()) <= 100
+    finally:
+        spark.conf.set(name, before)
