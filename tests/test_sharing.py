@@ -48,3 +48,22 @@ def test_one_file_per_day(spark, data_root, scratch):
     written = Path(current_version(spark, f"{scratch}/copy").removeprefix("file:"))
     files = Counter(file.parent.name for file in written.glob("day=*/*.csv"))
     assert files == {f"day={r.day}": 1 for r in posts.select("day").distinct().collect()}
+
+
+def test_a_day_is_read_by_many_tasks(spark, scratch):
+    # Posts made up for this test.
+    texts = ["plain", 'say "hi"\nand "bye"', "", None, "a,b\n,c", "\n", '"', "  pad  ", "long " * 50]
+    rows = spark.createDataFrame([(i, texts[i % 9], None if i % 7 == 0 else f"2020-10-0{i % 2 + 1}") for i in range(600)], "id int, text string, day string")
+    rows = rows.withColumn("day", rows["day"].cast("date"))
+    sinks.write_daily_csv(rows, f"{scratch}/copy")
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "1000")
+        back = sinks.read_daily_csv(spark, f"{scratch}/copy", rows.schema)
+        assert back.schema == rows.schema and Counter(back.collect()) == Counter(rows.collect())
+        assert back.rdd.getNumPartitions() > 10
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
