@@ -106,3 +106,14 @@ def test_the_sample_is_reused(spark, data_root):
     a = jobs.sample_posts(spark, tables).select("tweet_id", "text")
     b = jobs.sample_posts(spark, tables).select("tweet_id", "text")
     assert a.exceptAll(b).count() == 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tokens_of_a_post_are_worked_out_once(spark):
+    posts = spark.createDataFrame([("1", "one two three four five"), ("2", "one two")], "tweet_id string, text string")
+    corpus = TP.corpus_from_prepared(posts.where("tweet_id is not null"), ["zero"])
+    assert [r["tweet_id"] for r in corpus.collect()] == ["1"]
+    assert _plan(corpus).count("UDF(") == 1
