@@ -112,6 +112,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_examples_read_the_topics_of_the_sample(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    for df in (jobs.top_topic_examples(spark, tables), jobs.top_topics(spark, tables)):
+        assert "UDF(" not in _plan(df)
+
+
 def test_tokens_of_a_post_are_worked_out_once(spark):
     posts = spark.createDataFrame([("1", "one two three four five"), ("2", "one two")], "tweet_id string, text string")
     corpus = TP.corpus_from_prepared(posts.where("tweet_id is not null"), ["zero"])
