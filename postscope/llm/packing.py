@@ -28,17 +28,20 @@ TEXTS_AT_ONCE = 500
 #: this many at least, and more where a group of the commonest length would pass RANKED_AT_ONCE pieces.
 RANK_GROUPS = 64
 RANKED_AT_ONCE = 100_000
+#: Ids wait for their places compressed, as they take more room than the texts they stand for.
+IDS_CODEC = "zstd"
 
 
 def cut_into_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Pieces of the documents' token ids, each document closed by end_id; null texts count as empty.
 
     Only a document longer than capacity is cut, and only its first piece is shorter. ids_crc32 is
-    taken over the ids as little-endian unsigned 32-bit numbers; with_ids adds these as binary.
+    taken over the ids as little-endian unsigned 32-bit numbers; with_ids adds these as compressed
+    binary, which whole_ids restores.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = byte_pair_ids(ranks_path), end_id.to_bytes(4, "little")
+        table, end, codec = byte_pair_ids(ranks_path), end_id.to_bytes(4, "little"), pa.Codec(IDS_CODEC)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -50,7 +53,7 @@ def cut_into_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int
                     for piece, stop in enumerate(range(first, total + 1, capacity)):
                         start = max(0, stop - capacity)
                         own = ids[4 * start : 4 * stop]
-                        out.append((doc_id, piece, start, stop - start, zlib.crc32(own), own))
+                        out.append((doc_id, piece, start, stop - start, zlib.crc32(own), codec.compress(own, asbytes=True) if with_ids else None))
                 columns = list(zip(*out, strict=True))[: 6 if with_ids else 5]
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
@@ -61,6 +64,19 @@ def cut_into_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE + ", ids binary" * with_ids)
 
 
+def whole_ids(pieces: DataFrame) -> DataFrame:
+    """pieces with the ids that cut_into_pieces compressed as little-endian unsigned 32-bit numbers."""
+
+    def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec(IDS_CODEC)
+        for batch in batches:
+            sizes = (4 * n for n in batch["length"].to_pylist())
+            ids = pa.array([codec.decompress(own.as_buffer(), size, asbytes=True) for own, size in zip(batch["ids"], sizes, strict=True)], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
+
+    return pieces.mapInArrow(restore, pieces.schema)
+
+
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Where pieces of each length go: (length, first rank, number, first sequence, offset).
 
@@ -130,4 +146,5 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, with_
     """The documents' pieces with their places in sequences; pieces are written once to the shared folder."""
     path = fresh_dir(docs.sparkSession, "pieces")
     cut_into_pieces(docs, ranks_path, capacity, with_ids=with_ids).write.parquet(path)
-    return pack(docs.sparkSession.read.parquet(path), capacity)
+    packed = pack(docs.sparkSession.read.parquet(path), capacity)
+    return whole_ids(packed) if with_ids else packed

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from postscope.workspace import fresh_dir
 
-#: Of stored tables that whole texts come along in: small ones, as each task holds one.
-ROW_GROUP_BYTES = 32 << 20
+#: How tables are stored that whole texts come along in: in small row groups, as each task holds one, and well compressed.
+WITH_TEXTS = {"parquet.block.size": 32 << 20, "compression": "zstd"}
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive quantifiers and start conditions keep each match linear in the text's length; the
@@ -222,7 +222,7 @@ def personal_spans(docs: DataFrame, least: float = 0.5, also: tuple[str, ...] =
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "pii")
-    find_spans(docs, also).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    find_spans(docs, also).write.options(**WITH_TEXTS).parquet(path)
     found = spark.read.parquet(path)
     fitted = fit_scores(found.select("doc_id", "text_hash", F.inline("proposed")))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")

@@ -14,8 +14,8 @@ from postscope.workspace import fresh_dir
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Of stored tables that whole texts come along in: small ones, as each task holds one.
-ROW_GROUP_BYTES = 32 << 20
+#: How tables are stored that whole texts come along in: in small row groups, as each task holds one, and well compressed.
+WITH_TEXTS = {"parquet.block.size": 32 << 20, "compression": "zstd"}
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -107,7 +107,7 @@ def judge_documents(docs: DataFrame, most_failing: float = 0.5, trusted: float =
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "quality")
-    measure_texts(docs, also).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    measure_texts(docs, also).write.options(**WITH_TEXTS).parquet(path)
     measured = spark.read.parquet(path).withColumn("base_failed", base_failed())
     hosts = measured.where("source is not null").groupBy("source").agg(F.count("*").alias("n"), F.sum(rule_failed().cast("long")).alias("failed"))
     alpha, beta = beta_prior(hosts)
